@@ -75,8 +75,8 @@ def publish_role_views(spark: SparkSession, tables: Mapping[str, DataFrame], tar
     for role, granted in roles.items():
         for table in granted:
             view = role_view(tables, role, table)
-            write_snapshot(view, f"{target_root.rstrip('/')}/{role}/{table}", observe_rows=False)
+            write_snapshot(view, f"{target_root.rstrip('/')}/{role}/{table}", count_rows=False)
             manifest.append((role, table, masked_columns(table, role)))
     df = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
-    write_snapshot(df, f"{target_root.rstrip('/')}/manifest", observe_rows=False)
+    write_snapshot(df, f"{target_root.rstrip('/')}/manifest", count_rows=False)
     return df

@@ -253,13 +253,13 @@ def accrue_penalty_fees(spark, d, payment_date: str = AS_OF):
 def issue_late_penalties(spark, d, as_of: str = AS_OF):
     """Issue missing late-return penalties into a copy of the penalties table."""
     table = work_dir(spark, "penalties")
-    write_snapshot(_t(spark, d, "penalties"), table, observe_rows=False)
+    write_snapshot(_t(spark, d, "penalties"), table, count_rows=False)
     return loads.issue_penalties_job(_t(spark, d, "loans"), table, as_of)
 
 
 def _settle(spark, d, as_of):
     root = work_dir(spark, "settlement")
-    write_snapshot(_t(spark, d, "penalties"), f"{root}/penalties", observe_rows=False)
+    write_snapshot(_t(spark, d, "penalties"), f"{root}/penalties", count_rows=False)
     return loads.settle_job(f"{root}/penalties", _t(spark, d, "penalty_payments"), f"{root}/outcomes", as_of)
 
 
@@ -349,7 +349,7 @@ def widen_phone_column(spark, d, limit: int = 18):
 
 def backfill_user_phones(spark, d, seed: int = PHONE_SEED):
     table = work_dir(spark, "users")
-    write_snapshot(_t(spark, d, "users"), table, observe_rows=False)
+    write_snapshot(_t(spark, d, "users"), table, count_rows=False)
     return loads.backfill_phones_job(spark, table, seed).select("id", "phone")
 
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bibliotheca.operators.reviews import staging_rows
 from bibliotheca.sources import fs
 from bibliotheca.sources.snapshots import write_snapshot
-from bibliotheca.sources.stage import documents_of, parse_bodies, quarantined, staged_files
+from bibliotheca.sources.stage import documents_of, parse_bodies, staged_files
 
 RAW_SCHEMA = ("raw_data variant, _stg_file_name string, _stg_loaded_at timestamp_ntz, "
               "_stg_landed_at timestamp_ntz, _stg_body_sha256 string")
@@ -38,66 +38,102 @@ def read_raw(spark: SparkSession, raw_table: str) -> DataFrame:
     """The raw review table (empty with the right schema when nothing was loaded yet)."""
     if not any(d.startswith("batch=") for d in fs.list_dirs(spark, raw_table)):
         return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.parquet(raw_table).drop("batch")
+    return spark.read.parquet(raw_table).select(*[c.split(" ")[0] for c in RAW_SCHEMA.split(", ")])
 
 
 def raw_rows_with_lineage(parsed: DataFrame, loaded_at) -> DataFrame:
-    docs = (parsed.where(F.col("parse_error").isNull())
-            .select("file_name", "landed_at", "body_sha256", F.explode("documents").alias("raw_data")))
-    return docs.select("raw_data", F.col("file_name").alias("_stg_file_name"),
+    """Raw rows of parsed deliveries plus one marker row per malformed delivery.
+
+    ``explode_outer`` turns each delivery into its documents, or into one
+    row without a document when it is malformed or empty, so documents and
+    errors come out of a single pass over the parsed bodies. ``_kind`` is
+    ``doc``, ``error`` or ``empty``.
+    """
+    rows = parsed.select("file_name", "landed_at", "body_sha256", "parse_error",
+                         F.explode_outer("documents").alias("raw_data"))
+    kind = (F.when(F.col("parse_error").isNotNull(), "error")
+            .when(F.col("raw_data").isNull(), "empty").otherwise("doc"))
+    return rows.select("raw_data", F.col("file_name").alias("_stg_file_name"),
                        F.lit(_ts(loaded_at)).cast("timestamp_ntz").alias("_stg_loaded_at"),
                        F.col("landed_at").alias("_stg_landed_at"),
-                       F.col("body_sha256").alias("_stg_body_sha256"))
+                       F.col("body_sha256").alias("_stg_body_sha256"),
+                       F.col("parse_error").alias("_error"), kind.alias("_kind"))
+
+
+def write_pending(parsed: DataFrame, table: str, loaded_at) -> str:
+    """Parse and write a load once into a hidden folder, split by ``_kind``."""
+    pending = f"{table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
+    (raw_rows_with_lineage(parsed, loaded_at).where(F.col("_kind") != "empty")
+     .write.partitionBy("_kind").parquet(pending))
+    return pending
 
 
-def _commit(spark: SparkSession, pending: str, table: str) -> None:
-    fs.rename(spark, pending, f"{table.rstrip('/')}/batch={uuid.uuid4().hex}")
+def pending_part(spark: SparkSession, pending: str, kind: str) -> DataFrame | None:
+    path = f"{pending}/_kind={kind}"
+    return spark.read.parquet(path) if fs.exists(spark, path) else None
+
+
+def _commit(spark: SparkSession, folder: str, table: str) -> int:
+    """Move a written folder into the table as a new batch; return its rows."""
+    if not fs.exists(spark, folder):
+        return 0
+    rows = spark.read.parquet(folder).count()
+    fs.rename(spark, folder, f"{table.rstrip('/')}/batch={uuid.uuid4().hex}")
+    return rows
 
 
 def _with_hash(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("body_sha256", F.sha2(F.col("body"), 256))
 
 
+def _errors_summary(errors: DataFrame) -> str:
+    first = errors.orderBy("_stg_landed_at", "_stg_file_name").select("_stg_file_name", "_error").first()
+    return f"{errors.count()} malformed delivery(ies), first {first[0]}: {first[1]}"
+
+
 def raw_ingest(deliveries: DataFrame, raw_table: str, loaded_at) -> int:
     """Load every staged file (latest delivery per name); all or nothing.
 
-    Bodies are parsed once, during the write; an observed metric counts the
-    malformed files, and when there is any the pending rows are discarded and
-    :class:`IngestError` is raised, so nothing is appended.
+    Bodies are parsed once, during the write. When any staged file is
+    malformed the pending rows are discarded and :class:`IngestError` is
+    raised, so nothing is appended.
     """
     spark = deliveries.sparkSession
     parsed = parse_bodies(_with_hash(staged_files(deliveries)))
-    obs = Observation(f"ingest_{uuid.uuid4().hex[:8]}")
-    parsed = parsed.observe(obs, F.count_if(F.col("parse_error").isNotNull()).alias("bad"),
-                            F.min(F.when(F.col("parse_error").isNotNull(), F.col("file_name"))).alias("first_bad"))
-    pending = f"{raw_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    out = raw_rows_with_lineage(parsed, loaded_at).observe(rows, F.count(F.lit(1)).alias("n"))
-    out.write.parquet(pending)
-    if obs.get["bad"]:
+    pending = write_pending(parsed, raw_table, loaded_at)
+    errors = pending_part(spark, pending, "error")
+    if errors is not None:
+        message = _errors_summary(errors)
         fs.delete_own(spark, pending)
-        raise IngestError(f"{obs.get['bad']} malformed staged file(s), e.g. {obs.get['first_bad']}; nothing loaded")
-    _commit(spark, pending, raw_table)
-    return int(rows.get["n"])
+        raise IngestError(f"{message}; nothing loaded")
+    rows = _commit(spark, f"{pending}/_kind=doc", raw_table)
+    fs.delete_own(spark, pending)
+    return rows
 
 
 def quarantine_ingest(deliveries: DataFrame, raw_table: str, quarantine_table: str, loaded_at) -> int:
     """Load the well-formed staged files and set malformed ones aside with the reason.
 
-    Every staged file is either loaded or quarantined. The two outputs are
-    written to pending folders and moved into their tables together.
+    Every staged file is either loaded or quarantined. Documents and
+    quarantine rows come out of the same single write.
     """
     spark = deliveries.sparkSession
     parsed = parse_bodies(_with_hash(staged_files(deliveries)))
-    rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    p_raw = f"{raw_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    p_q = f"{quarantine_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    raw_rows_with_lineage(parsed, loaded_at).observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(p_raw)
-    (quarantined(parsed).withColumn("quarantined_at", F.lit(_ts(loaded_at)).cast("timestamp_ntz"))
-     .write.parquet(p_q))
-    _commit(spark, p_raw, raw_table)
-    _commit(spark, p_q, quarantine_table)
-    return int(rows.get["n"])
+    pending = write_pending(parsed, raw_table, loaded_at)
+    rows = _commit(spark, f"{pending}/_kind=doc", raw_table)
+    _commit(spark, f"{pending}/_kind=error", quarantine_table)
+    fs.delete_own(spark, pending)
+    return rows
+
+
+def read_quarantine(spark: SparkSession, quarantine_table: str) -> DataFrame:
+    """Quarantined deliveries: file name, landing time, reason and load time."""
+    schema = "file_name string, landed_at timestamp_ntz, error string, quarantined_at timestamp_ntz"
+    if not any(d.startswith("batch=") for d in fs.list_dirs(spark, quarantine_table)):
+        return spark.createDataFrame([], schema)
+    q = spark.read.parquet(quarantine_table)
+    return q.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_landed_at").alias("landed_at"),
+                    F.col("_error").alias("error"), F.col("_stg_loaded_at").alias("quarantined_at"))
 
 
 def staging_refresh(spark: SparkSession, raw_table: str, staging_table: str, flattened_at) -> int:

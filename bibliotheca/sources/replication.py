@@ -113,7 +113,7 @@ def add_columns(spark: SparkSession, target: str, columns: Iterable[tuple[str, s
         if name.lower() in have:
             raise ValueError(f"column {name} already exists in {target}")
     evolved = evolve(current, cols)
-    write_snapshot(evolved, target, observe_rows=False)
+    write_snapshot(evolved, target, count_rows=False)
     return read_snapshot(spark, target)
 
 

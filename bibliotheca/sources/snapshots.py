@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bibliotheca.sources import fs
 
@@ -42,24 +42,23 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_snapshot(df: DataFrame, table: str, observe_rows: bool = True) -> int | None:
+def write_snapshot(df: DataFrame, table: str, count_rows: bool = True) -> int | None:
     """Replace the contents of ``table`` with ``df``; return the rows written.
 
-    The row count comes from an observed metric of the write itself, so the
-    frame is scanned once.
+    The frame is computed once, by the write. The row count is then read from
+    the new files' Parquet footers, which costs no data scan.
     """
     spark = df.sparkSession
     table = table.rstrip("/")
     pending = f"{table}/_pending-{uuid.uuid4().hex}"
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}") if observe_rows else None
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if obs else df
     try:
-        out.write.mode("errorifexists").parquet(pending)
+        df.write.mode("errorifexists").parquet(pending)
     except Exception:
         fs.delete_own(spark, pending)
         raise
     existing = versions(spark, table)
     last = int(existing[-1][len(_PREFIX):]) if existing else 0
     number = max(last + 1, int(time.time() * 1000))
+    rows = spark.read.parquet(pending).count() if count_rows else None
     fs.rename(spark, pending, f"{table}/{_PREFIX}{number:016d}")
-    return int(obs.get["rows"]) if obs else None
+    return rows

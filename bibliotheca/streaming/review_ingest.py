@@ -13,8 +13,8 @@ sees new landings. Each micro-batch is handled in landing-hour order:
   done, and the job stops with an error. The next run replays it, skips the
   hours already loaded and stops at the same file until it is repaired.
 
-Bodies are parsed once per micro-batch in the common case; only a failing
-micro-batch rewrites its pending rows without the rejected hours.
+Bodies are parsed once per micro-batch; only a failing micro-batch rewrites
+its pending rows without the rejected hours.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bibliotheca.plans.review_ingest import IngestError, _commit, raw_rows_with_lineage, read_raw
+from bibliotheca.plans.review_ingest import IngestError, _commit, pending_part, read_raw, write_pending
 from bibliotheca.sources import fs
 from bibliotheca.sources.stage import parse_bodies
 
@@ -45,26 +45,22 @@ def _process_batch(batch: DataFrame, raw_table: str, loaded_at) -> None:
     first = fresh.groupBy("file_name", "body_sha256").agg(F.min("landed_at").alias("landed_at"))
     fresh = fresh.join(first, ["file_name", "body_sha256", "landed_at"], "left_semi")
     parsed = parse_bodies(fresh)
-    obs = Observation(f"batch_{uuid.uuid4().hex[:8]}")
-    parsed = parsed.observe(obs, F.min(F.when(F.col("parse_error").isNotNull(), F.col("hour"))).alias("bad_hour"),
-                            F.min_by(F.when(F.col("parse_error").isNotNull(),
-                                            F.concat_ws(": ", "file_name", "parse_error")),
-                                     F.when(F.col("parse_error").isNotNull(), F.struct("hour", "file_name")))
-                            .alias("first_error"))
-    rows = raw_rows_with_lineage(parsed, run_time)
-    pending = f"{raw_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    rows.write.parquet(pending)
-    bad_hour = obs.get["bad_hour"]
-    if bad_hour is None:
-        _commit(spark, pending, raw_table)
+    pending = write_pending(parsed, raw_table, run_time)
+    errors = pending_part(spark, pending, "error")
+    if errors is None:
+        _commit(spark, f"{pending}/_kind=doc", raw_table)
+        fs.delete_own(spark, pending)
         return
     # Keep only the hours before the first malformed delivery; the rest of the batch waits.
-    kept = f"{raw_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    (spark.read.parquet(pending).where(F.date_trunc("hour", "_stg_landed_at") < F.lit(bad_hour))
-     .write.parquet(kept))
+    hour = F.date_trunc("hour", "_stg_landed_at")
+    first = errors.orderBy("_stg_landed_at", "_stg_file_name").select(hour.alias("h"), "_stg_file_name", "_error").first()
+    docs = pending_part(spark, pending, "doc")
+    if docs is not None:
+        kept = f"{raw_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
+        docs.where(hour < F.lit(first.h)).write.parquet(kept)
+        _commit(spark, kept, raw_table)
     fs.delete_own(spark, pending)
-    _commit(spark, kept, raw_table)
-    raise IngestError(f"malformed delivery in hour {bad_hour}: {obs.get['first_error']}")
+    raise IngestError(f"malformed delivery in hour {first.h}: {first._stg_file_name}: {first._error}")
 
 
 def incremental_ingest(spark: SparkSession, delivery_log: str, raw_table: str, checkpoint: str,

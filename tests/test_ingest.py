@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bibliotheca.plans.hourly_refresh import hourly_review_job
-from bibliotheca.plans.review_ingest import (IngestError, quarantine_ingest, raw_ingest, read_raw,
-                                             staging_refresh)
+from bibliotheca.plans.review_ingest import (IngestError, quarantine_ingest, raw_ingest, read_quarantine,
+                                             read_raw, staging_refresh)
 from bibliotheca.session import work_dir
 from bibliotheca.sources.snapshots import read_snapshot
 from bibliotheca.streaming.review_ingest import incremental_ingest
@@ -41,7 +41,7 @@ def test_quarantine_loads_the_rest(spark):
     root = work_dir(spark, "q")
     d = land(spark, [("a.json", T0, GOOD), ("b.json", T0, BAD), ("c.json", T0, "[]")])
     assert quarantine_ingest(d, f"{root}/raw", f"{root}/quarantine", "2026-03-02 00:00:00") == 1
-    q = spark.read.parquet(f"{root}/quarantine").collect()
+    q = read_quarantine(spark, f"{root}/quarantine").collect()
     assert [(r.file_name, bool(r.error)) for r in q] == [("b.json", True)]
     staging_refresh(spark, f"{root}/raw", f"{root}/staging", "2026-03-03 00:00:00")
     s = read_snapshot(spark, f"{root}/staging").collect()
