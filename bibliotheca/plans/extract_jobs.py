@@ -109,7 +109,7 @@ def review_raw_ingest(spark, d, loaded_at: str = LOADED_AT):
 
 def review_ingest_quarantine(spark, d, loaded_at: str = LOADED_AT):
     root = work_dir(spark, "review_load")
-    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", f"{root}/quarantine", loaded_at)
+    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", loaded_at)
     return read_raw(spark, f"{root}/raw").select("raw_data", "_stg_file_name", "_stg_loaded_at")
 
 
@@ -127,14 +127,14 @@ def flatten_review_tags(spark, d):
 
 def review_staging_refresh(spark, d, loaded_at: str = LOADED_AT, flattened_at: str = LOADED_AT):
     root = work_dir(spark, "review_staging")
-    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", f"{root}/quarantine", loaded_at)
+    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", loaded_at)
     staging_refresh(spark, f"{root}/raw", f"{root}/staging", flattened_at)
     return read_snapshot(spark, f"{root}/staging")
 
 
 def _raw_and_staging(spark, d):
     root = work_dir(spark, "review_reconcile")
-    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", f"{root}/quarantine", LOADED_AT)
+    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", LOADED_AT)
     staging_refresh(spark, f"{root}/raw", f"{root}/staging", LOADED_AT)
     return read_raw(spark, f"{root}/raw"), read_snapshot(spark, f"{root}/staging")
 

@@ -1,13 +1,21 @@
 """Batch loads of the review stage into the raw review table, and the staging refresh.
 
-The raw review table is an append-only Parquet dataset partitioned by load
-``batch``. A load writes its rows to a hidden pending folder first and moves
-that folder into the table only once the Spark job has committed and the
-load's checks passed, so a failed or refused load leaves no rows behind and a
-reader never sees part of a load.
-
-Columns: ``raw_data`` (VARIANT), ``_stg_file_name``, ``_stg_loaded_at`` and,
-for exact re-delivery detection, ``_stg_landed_at`` and ``_stg_body_sha256``.
+The raw review table is an append-only Parquet dataset. Each load is one
+folder ``batch=<id>`` partitioned by ``kind``:
+
+* ``kind=doc`` - one row per document: ``raw_data`` (VARIANT),
+  ``_stg_file_name``, ``_stg_loaded_at``, plus ``_stg_landed_at`` and
+  ``_stg_body_sha256`` for lineage;
+* ``kind=delivery`` - one marker row per loaded delivery (name, landing time,
+  body hash), so re-deliveries are recognised by reading these small rows
+  instead of every document;
+* ``kind=error`` - one row per malformed delivery with the reason (the
+  quarantine).
+
+A load is written in a single pass into a hidden pending folder and moved
+into the table with one rename once the Spark job has committed and the load's
+checks passed, so a failed or refused load leaves nothing behind and a reader
+never sees part of a load.
 """
 
 from __future__ import annotations
@@ -34,52 +42,87 @@ def _ts(value) -> str:
     return value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
 
 
+RAW_COLUMNS = [c.split(" ")[0] for c in RAW_SCHEMA.split(", ")]
+
+
+def _batches(spark: SparkSession, table: str) -> bool:
+    return any(d.startswith("batch=") for d in fs.list_dirs(spark, table))
+
+
+def _read_kind(spark: SparkSession, table: str, kind: str) -> DataFrame | None:
+    if not _batches(spark, table):
+        return None
+    return spark.read.parquet(table).where(F.col("kind") == kind)
+
+
 def read_raw(spark: SparkSession, raw_table: str) -> DataFrame:
-    """The raw review table (empty with the right schema when nothing was loaded yet)."""
-    if not any(d.startswith("batch=") for d in fs.list_dirs(spark, raw_table)):
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.parquet(raw_table).select(*[c.split(" ")[0] for c in RAW_SCHEMA.split(", ")])
+    """The raw review documents (empty with the right schema when nothing was loaded yet)."""
+    df = _read_kind(spark, raw_table, "doc")
+    return spark.createDataFrame([], RAW_SCHEMA) if df is None else df.select(*RAW_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, raw_table: str) -> DataFrame:
+    """Malformed deliveries set aside by loads: file name, landing time, reason, load time."""
+    df = _read_kind(spark, raw_table, "error")
+    if df is None:
+        return spark.createDataFrame(
+            [], "file_name string, landed_at timestamp_ntz, error string, quarantined_at timestamp_ntz")
+    return df.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_landed_at").alias("landed_at"),
+                     F.col("_error").alias("error"), F.col("_stg_loaded_at").alias("quarantined_at"))
+
+
+def loaded_deliveries(spark: SparkSession, raw_table: str) -> DataFrame:
+    """(file_name, body_sha256) of every delivery loaded so far, from the marker rows only."""
+    df = _read_kind(spark, raw_table, "delivery")
+    if df is None:
+        return spark.createDataFrame([], "file_name string, body_sha256 string")
+    return df.select(F.col("_stg_file_name").alias("file_name"),
+                     F.col("_stg_body_sha256").alias("body_sha256")).distinct()
 
 
 def raw_rows_with_lineage(parsed: DataFrame, loaded_at) -> DataFrame:
-    """Raw rows of parsed deliveries plus one marker row per malformed delivery.
+    """Documents, delivery markers and error markers of parsed deliveries, in one pass.
 
-    ``explode_outer`` turns each delivery into its documents, or into one
-    row without a document when it is malformed or empty, so documents and
-    errors come out of a single pass over the parsed bodies. ``_kind`` is
-    ``doc``, ``error`` or ``empty``.
+    Each well-formed delivery explodes into its documents followed by one
+    NULL element (its delivery marker); a malformed delivery has no
+    documents, so ``explode_outer`` gives it one row, its error marker.
     """
+    marked = F.concat("documents", F.array(F.lit(None).cast("variant")))
     rows = parsed.select("file_name", "landed_at", "body_sha256", "parse_error",
-                         F.explode_outer("documents").alias("raw_data"))
+                         F.explode_outer(marked).alias("raw_data"))
     kind = (F.when(F.col("parse_error").isNotNull(), "error")
-            .when(F.col("raw_data").isNull(), "empty").otherwise("doc"))
+            .when(F.col("raw_data").isNull(), "delivery").otherwise("doc"))
     return rows.select("raw_data", F.col("file_name").alias("_stg_file_name"),
                        F.lit(_ts(loaded_at)).cast("timestamp_ntz").alias("_stg_loaded_at"),
                        F.col("landed_at").alias("_stg_landed_at"),
                        F.col("body_sha256").alias("_stg_body_sha256"),
-                       F.col("parse_error").alias("_error"), kind.alias("_kind"))
+                       F.col("parse_error").alias("_error"), kind.alias("kind"))
+
+
+def pending_folder(table: str) -> str:
+    return f"{table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
 
 
-def write_pending(parsed: DataFrame, table: str, loaded_at) -> str:
-    """Parse and write a load once into a hidden folder, split by ``_kind``."""
-    pending = f"{table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    (raw_rows_with_lineage(parsed, loaded_at).where(F.col("_kind") != "empty")
-     .write.partitionBy("_kind").parquet(pending))
+def write_pending(rows: DataFrame, table: str) -> str:
+    """Write a load's rows into a hidden folder of the table, split by ``kind``."""
+    pending = pending_folder(table)
+    rows.write.partitionBy("kind").parquet(pending)
     return pending
 
 
 def pending_part(spark: SparkSession, pending: str, kind: str) -> DataFrame | None:
-    path = f"{pending}/_kind={kind}"
+    path = f"{pending}/kind={kind}"
     return spark.read.parquet(path) if fs.exists(spark, path) else None
 
 
-def _commit(spark: SparkSession, folder: str, table: str) -> int:
-    """Move a written folder into the table as a new batch; return its rows."""
-    if not fs.exists(spark, folder):
+def commit(spark: SparkSession, pending: str, table: str) -> int:
+    """Move a pending load into the table with one rename; return its documents."""
+    if not fs.exists(spark, pending):
         return 0
-    rows = spark.read.parquet(folder).count()
-    fs.rename(spark, folder, f"{table.rstrip('/')}/batch={uuid.uuid4().hex}")
-    return rows
+    docs = pending_part(spark, pending, "doc")
+    n = docs.count() if docs is not None else 0
+    fs.rename(spark, pending, f"{table.rstrip('/')}/batch={uuid.uuid4().hex}")
+    return n
 
 
 def _with_hash(deliveries: DataFrame) -> DataFrame:
@@ -95,45 +138,29 @@ def raw_ingest(deliveries: DataFrame, raw_table: str, loaded_at) -> int:
     """Load every staged file (latest delivery per name); all or nothing.
 
     Bodies are parsed once, during the write. When any staged file is
-    malformed the pending rows are discarded and :class:`IngestError` is
+    malformed the pending load is discarded and :class:`IngestError` is
     raised, so nothing is appended.
     """
     spark = deliveries.sparkSession
     parsed = parse_bodies(_with_hash(staged_files(deliveries)))
-    pending = write_pending(parsed, raw_table, loaded_at)
+    pending = write_pending(raw_rows_with_lineage(parsed, loaded_at), raw_table)
     errors = pending_part(spark, pending, "error")
     if errors is not None:
         message = _errors_summary(errors)
         fs.delete_own(spark, pending)
         raise IngestError(f"{message}; nothing loaded")
-    rows = _commit(spark, f"{pending}/_kind=doc", raw_table)
-    fs.delete_own(spark, pending)
-    return rows
+    return commit(spark, pending, raw_table)
 
 
-def quarantine_ingest(deliveries: DataFrame, raw_table: str, quarantine_table: str, loaded_at) -> int:
+def quarantine_ingest(deliveries: DataFrame, raw_table: str, loaded_at) -> int:
     """Load the well-formed staged files and set malformed ones aside with the reason.
 
-    Every staged file is either loaded or quarantined. Documents and
-    quarantine rows come out of the same single write.
+    Every staged file is either loaded or quarantined, in the same commit;
+    read the quarantine with :func:`read_quarantine`.
     """
     spark = deliveries.sparkSession
     parsed = parse_bodies(_with_hash(staged_files(deliveries)))
-    pending = write_pending(parsed, raw_table, loaded_at)
-    rows = _commit(spark, f"{pending}/_kind=doc", raw_table)
-    _commit(spark, f"{pending}/_kind=error", quarantine_table)
-    fs.delete_own(spark, pending)
-    return rows
-
-
-def read_quarantine(spark: SparkSession, quarantine_table: str) -> DataFrame:
-    """Quarantined deliveries: file name, landing time, reason and load time."""
-    schema = "file_name string, landed_at timestamp_ntz, error string, quarantined_at timestamp_ntz"
-    if not any(d.startswith("batch=") for d in fs.list_dirs(spark, quarantine_table)):
-        return spark.createDataFrame([], schema)
-    q = spark.read.parquet(quarantine_table)
-    return q.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_landed_at").alias("landed_at"),
-                    F.col("_error").alias("error"), F.col("_stg_loaded_at").alias("quarantined_at"))
+    return commit(spark, write_pending(raw_rows_with_lineage(parsed, loaded_at), raw_table), raw_table)
 
 
 def staging_refresh(spark: SparkSession, raw_table: str, staging_table: str, flattened_at) -> int:

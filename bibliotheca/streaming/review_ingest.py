@@ -24,7 +24,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bibliotheca.plans.review_ingest import IngestError, _commit, pending_part, read_raw, write_pending
+from bibliotheca.plans.review_ingest import (IngestError, commit, loaded_deliveries, pending_part,
+                                             raw_rows_with_lineage, write_pending)
 from bibliotheca.sources import fs
 from bibliotheca.sources.stage import parse_bodies
 
@@ -35,32 +36,25 @@ def _process_batch(batch: DataFrame, raw_table: str, loaded_at) -> None:
     spark = batch.sparkSession
     run_time = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     d = (batch.select("file_name", "landed_at", "size_bytes", "body")
-         .withColumn("body_sha256", F.sha2("body", 256))
-         .withColumn("hour", F.date_trunc("hour", "landed_at")))
-    loaded = (read_raw(spark, raw_table)
-              .select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_body_sha256").alias("body_sha256"))
-              .distinct())
-    fresh = d.join(loaded, ["file_name", "body_sha256"], "left_anti")
+         .withColumn("body_sha256", F.sha2("body", 256)))
+    fresh = d.join(loaded_deliveries(spark, raw_table), ["file_name", "body_sha256"], "left_anti")
     # Within the micro-batch, a same-name same-body landing after the first is a re-delivery.
     first = fresh.groupBy("file_name", "body_sha256").agg(F.min("landed_at").alias("landed_at"))
     fresh = fresh.join(first, ["file_name", "body_sha256", "landed_at"], "left_semi")
-    parsed = parse_bodies(fresh)
-    pending = write_pending(parsed, raw_table, run_time)
+    pending = write_pending(raw_rows_with_lineage(parse_bodies(fresh), run_time), raw_table)
     errors = pending_part(spark, pending, "error")
     if errors is None:
-        _commit(spark, f"{pending}/_kind=doc", raw_table)
-        fs.delete_own(spark, pending)
+        commit(spark, pending, raw_table)
         return
     # Keep only the hours before the first malformed delivery; the rest of the batch waits.
     hour = F.date_trunc("hour", "_stg_landed_at")
-    first = errors.orderBy("_stg_landed_at", "_stg_file_name").select(hour.alias("h"), "_stg_file_name", "_error").first()
-    docs = pending_part(spark, pending, "doc")
-    if docs is not None:
-        kept = f"{raw_table.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-        docs.where(hour < F.lit(first.h)).write.parquet(kept)
-        _commit(spark, kept, raw_table)
+    bad = errors.orderBy("_stg_landed_at", "_stg_file_name").select(
+        hour.alias("h"), "_stg_file_name", "_error").first()
+    kept = spark.read.parquet(pending).where((hour < F.lit(bad.h)) & (F.col("kind") != "error"))
+    kept_pending = write_pending(kept, raw_table)
     fs.delete_own(spark, pending)
-    raise IngestError(f"malformed delivery in hour {first.h}: {first._stg_file_name}: {first._error}")
+    commit(spark, kept_pending, raw_table)
+    raise IngestError(f"malformed delivery in hour {bad.h}: {bad._stg_file_name}: {bad._error}")
 
 
 def incremental_ingest(spark: SparkSession, delivery_log: str, raw_table: str, checkpoint: str,

@@ -40,8 +40,8 @@ def test_raw_ingest_is_all_or_nothing(spark):
 def test_quarantine_loads_the_rest(spark):
     root = work_dir(spark, "q")
     d = land(spark, [("a.json", T0, GOOD), ("b.json", T0, BAD), ("c.json", T0, "[]")])
-    assert quarantine_ingest(d, f"{root}/raw", f"{root}/quarantine", "2026-03-02 00:00:00") == 1
-    q = read_quarantine(spark, f"{root}/quarantine").collect()
+    assert quarantine_ingest(d, f"{root}/raw", "2026-03-02 00:00:00") == 1
+    q = read_quarantine(spark, f"{root}/raw").collect()
     assert [(r.file_name, bool(r.error)) for r in q] == [("b.json", True)]
     staging_refresh(spark, f"{root}/raw", f"{root}/staging", "2026-03-03 00:00:00")
     s = read_snapshot(spark, f"{root}/staging").collect()
