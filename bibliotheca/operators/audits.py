@@ -150,3 +150,18 @@ def constraint_audit_all(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.col("child_table").alias("table"), F.concat(F.lit("foreign_key:"), "child_column").alias("rule"),
         F.col("missing_id").cast("string").alias("key"), "rows")
     return per_row.unionByName(uniq).unionByName(fks)
+
+
+def widen_column(table: str, df: DataFrame, column: str, limit: int,
+                 contract: TableContract | None = None) -> tuple[TableContract, DataFrame]:
+    """Raise a text column's length limit without touching any value.
+
+    Returns the contract with the new limit and the rows (``id``, value,
+    ``length``) that still break it; nothing is cast or truncated.
+    """
+    c = (contract or CONTRACTS[table]).with_width(column, limit)
+    broken = (row_violations(table, df.select("id", column), {"width"}, c)
+              .where(F.col("column") == column).select("id").distinct())
+    rows = (broken.join(df.select("id", column), "id")
+            .select("id", column, F.length(column).alias("length")))
+    return c, rows

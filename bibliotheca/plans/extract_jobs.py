@@ -339,12 +339,8 @@ def email_case_duplicates(spark, d):
 
 def widen_phone_column(spark, d, limit: int = 18):
     """Phones that still break the users.phone limit once it is widened (old limit 10)."""
-    contract = CONTRACTS["users"].with_width("phone", limit)
-    users = _t(spark, d, "users")
-    too_long = audits.row_violations("users", users.select("id", "phone"), {"width"}, contract)
-    return (too_long.where(F.col("column") == "phone").select("id").distinct()
-            .join(users.select("id", "phone"), "id")
-            .select("id", "phone", F.length("phone").alias("length")))
+    _contract, rows = audits.widen_column("users", _t(spark, d, "users"), "phone", limit)
+    return rows
 
 
 def backfill_user_phones(spark, d, seed: int = PHONE_SEED):

@@ -7,10 +7,12 @@ table completely or not at all.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bibliotheca.contracts import CONTRACTS
-from bibliotheca.operators.audits import constraint_audit_all
+from bibliotheca.contracts import CONTRACTS, TableContract
+from bibliotheca.operators.audits import constraint_audit_all, row_violations
 from bibliotheca.operators.identity import apply_defaults, backfill_phones, max_id
 from bibliotheca.operators.penalties import issue_late_penalties, settle_outcomes, settled_penalties
 from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
@@ -20,49 +22,62 @@ class BatchRejected(ValueError):
     """A batch broke a rule; nothing was written."""
 
 
-LOAN_BATCH_RULES = "rule string, position bigint"
-
+def batch_violations(table: str, batch: DataFrame, parents: dict[str, DataFrame],
+                     contract: TableContract | None = None) -> DataFrame:
+    """Rows of a new batch that break the table's declared rules: ``rule, position``.
 
-def loan_batch_violations(batch: DataFrame, copies: DataFrame, users: DataFrame,
-                          librarians: DataFrame) -> DataFrame:
-    """Rows of a new loans batch that break a rule: ``rule, position``."""
-    checks = []
-    for col in ("copy_id", "user_id", "librarian_id", "loan_date", "due_date"):
-        checks.append(batch.where(F.col(col).isNull()).select(F.lit(f"not_null:{col}").alias("rule"), "position"))
-    for col, parent in (("copy_id", copies), ("user_id", users), ("librarian_id", librarians)):
-        ids = parent.select(F.col("id").alias(col))
-        checks.append(batch.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
+    Per-row rules (NOT NULL except the identity column, allowed values, row
+    checks, widths and amounts) come from one scan; each reference is an
+    anti-join of the batch's distinct values against the parent's ids.
+    """
+    c = contract or CONTRACTS[table]
+    c = replace(c, not_null=tuple(x for x in c.not_null if x != "id"))
+    per_row = (row_violations(table, batch.withColumnRenamed("position", "id"), {"not_null", "domain", "check",
+                                                                                  "width"}, c)
+               .select("rule", F.col("id").alias("position")))
+    frames = [per_row]
+    for col, parent in c.foreign_keys:
+        if col not in batch.columns or parent not in parents:
+            continue
+        ids = parents[parent].select(F.col("id").alias(col))
+        frames.append(batch.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
                       .select(F.lit(f"foreign_key:{col}").alias("rule"), "position"))
-    checks.append(batch.where(F.col("due_date") < F.col("loan_date"))
-                  .select(F.lit("check:due_after_loan").alias("rule"), "position"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
 
 
-def bulk_append_loans(loans_table: str, batch: DataFrame, copies: DataFrame, users: DataFrame,
-                      librarians: DataFrame, as_of) -> DataFrame:
-    """Append a batch of new loans given without ids; all rows or none.
+def bulk_append(table: str, table_path: str, batch: DataFrame, parents: dict[str, DataFrame], as_of,
+                contract: TableContract | None = None) -> DataFrame:
+    """Append a batch given without ids to a snapshot table; all rows or none.
 
-    ``batch`` carries ``position`` (1..n) and the loan columns; ``loan_date``
-    may be absent (then it is ``as_of``; an explicit NULL stays NULL). New ids
-    are the table's largest id plus the position. Returns the new snapshot.
+    ``batch`` carries ``position`` (1..n, the insertion order) and some of the
+    table's columns. Omitted columns get their defaults (an explicit NULL
+    stays NULL), ids continue after the table's largest id in position order,
+    and the whole batch is refused, with its violations listed, if any row
+    breaks a declared rule. Returns the new snapshot.
     """
     spark = batch.sparkSession
-    contract = CONTRACTS["loans"]
-    filled = apply_defaults(batch, [("position", "bigint")] + [c for c in contract.columns if c[0] != "id"],
-                            dict(contract.defaults), as_of)
-    violations = loan_batch_violations(filled, copies, users, librarians)
-    found = violations.orderBy("position", "rule").limit(20).collect()
+    c = contract or CONTRACTS[table]
+    filled = apply_defaults(batch, [("position", "bigint")] + [x for x in c.columns if x[0] != "id"],
+                            dict(c.defaults), as_of)
+    found = batch_violations(table, filled, parents, c).orderBy("position", "rule").limit(20).collect()
     if found:
         listed = ", ".join(f"{r.rule}@{r.position}" for r in found)
-        raise BatchRejected(f"loans batch rejected, nothing written; violations include: {listed}")
-    current = read_snapshot(spark, loans_table)
-    new_rows = filled.select((max_id(current) + F.col("position")).alias("id"),
-                             *[c for c in contract.column_names if c != "id"])
-    write_snapshot(current.unionByName(new_rows), loans_table)
-    return read_snapshot(spark, loans_table)
+        raise BatchRejected(f"{table} batch rejected, nothing written; violations include: {listed}")
+    current = read_snapshot(spark, table_path)
+    new_rows = filled.select((max_id(current) + F.col("position")).cast("bigint").alias("id"),
+                             *[x for x in c.column_names if x != "id"])
+    write_snapshot(current.unionByName(new_rows), table_path)
+    return read_snapshot(spark, table_path)
+
+
+def bulk_append_loans(loans_table: str, batch: DataFrame, copies: DataFrame, users: DataFrame,
+                      librarians: DataFrame, as_of) -> DataFrame:
+    """Append new loans (``loan_date`` defaults to ``as_of``) checked against copies, users and librarians."""
+    return bulk_append("loans", loans_table, batch,
+                       {"copies": copies, "users": users, "librarians": librarians}, as_of)
 
 
 def issue_penalties_job(loans: DataFrame, penalties_table: str, as_of) -> DataFrame:

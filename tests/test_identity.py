@@ -43,3 +43,34 @@ def test_backfill_phones(spark):
     assert {p[4:7] for p in filled} == {"300", "310", "315", "321"}
     other = {r.id: r.phone for r in backfill_phones(users, 12).collect()}
     assert other != a
+
+
+def test_bulk_append_all_or_nothing(spark):
+    import pytest
+    from bibliotheca.plans.loads import BatchRejected, bulk_append_loans
+    from bibliotheca.session import work_dir
+    from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
+
+    d = dt.date(2026, 1, 1)
+    loans = spark.createDataFrame([(5, 1, 1, 1, d, d, None)], "id bigint, copy_id bigint, user_id bigint, "
+                                  "librarian_id bigint, loan_date date, due_date date, returned_at date")
+    table = work_dir(spark, "loans")
+    write_snapshot(loans, table)
+    parents = {n: spark.createDataFrame([(1,)], "id bigint") for n in ("copies", "users", "librarians")}
+    good = spark.createDataFrame([(1, 1, 1, 1, dt.date(2027, 1, 14), None), (2, 1, 1, 1, dt.date(2027, 1, 14), None)],
+                                 "position bigint, copy_id bigint, user_id bigint, librarian_id bigint, "
+                                 "due_date date, returned_at date")
+    bad = spark.createDataFrame([(1, 1, 1, None, dt.date(2027, 1, 14), None), (2, 9, 1, 1, dt.date(2026, 1, 1), None)],
+                                "position bigint, copy_id bigint, user_id bigint, librarian_id bigint, "
+                                "due_date date, returned_at date")
+    with pytest.raises(BatchRejected) as err:
+        bulk_append_loans(table, bad, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
+    assert "not_null:librarian_id@1" in str(err.value) and "foreign_key:copy_id@2" in str(err.value)
+    assert "check:due_after_loan@2" in str(err.value)
+    assert read_snapshot(spark, table).count() == 1
+    out = bulk_append_loans(table, good, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
+    rows = {r.id: r for r in out.collect()}
+    assert sorted(rows) == [5, 6, 7] and rows[6].loan_date == dt.date(2026, 12, 31)
+    explicit = good.withColumn("loan_date", F.lit(None).cast("date"))
+    with pytest.raises(BatchRejected):                    # an explicit NULL loan_date stays NULL and is refused
+        bulk_append_loans(table, explicit, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
