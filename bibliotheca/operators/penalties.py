@@ -162,6 +162,21 @@ def unpenalized_late_returns(loans: DataFrame, penalties: DataFrame, cutoff) ->
                     F.datediff("returned_at", "due_date").alias("days_late")))
 
 
-__all__ = ["accrue_penalty_fees", "issue_late_penalties", "settle_outcomes", "settled_penalties",
+def penalty_issue_backlog(loans: DataFrame, penalties: DataFrame) -> DataFrame:
+    """Late returns per return month, and how many still lack a 'late return' penalty.
+
+    Watches the monthly issuing runs: a month whose backlog does not fall to
+    zero after its run points at a run that failed or skipped loans.
+    """
+    issued = (penalties.where(F.lower(F.trim("reason")) == LATE_REASON)
+              .select(F.col("loan_id").alias("id")).distinct().withColumn("_has", F.lit(True)))
+    late = (unique_loans(loans).where(F.col("returned_at") > F.col("due_date"))
+            .join(issued, "id", "left"))
+    return (late.groupBy(F.trunc("returned_at", "month").alias("month"))
+            .agg(F.count("*").alias("late_returns"),
+                 F.count_if(F.col("_has").isNull()).alias("without_penalty")))
+
+
+__all__ = ["penalty_issue_backlog", "accrue_penalty_fees", "issue_late_penalties", "settle_outcomes", "settled_penalties",
            "penalty_total_recheck", "outstanding_fees_by_user", "penalty_aging", "fee_overflow_report",
            "overdue_replacement_exposure", "unpenalized_late_returns", "interest_weeks"]

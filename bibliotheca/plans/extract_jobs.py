@@ -17,7 +17,7 @@ from bibliotheca.contracts import CONTRACTS
 from bibliotheca.operators import audits, catalog, loans as L, penalties as P, reviews as R, risk, tasks
 from bibliotheca.plans import access, loads
 from bibliotheca.plans.review_ingest import (IngestError, documents_for_reports, quarantine_ingest, raw_ingest,
-                                             raw_documents_with_lineage, read_raw, staging_refresh)
+                                             read_quarantine, read_raw, staging_refresh)
 from bibliotheca.session import work_dir
 from bibliotheca.sources.extract import LIBRARY_TABLES, read_table, table_path
 from bibliotheca.sources.extract import table_extract as _table_extract
@@ -97,6 +97,13 @@ def review_stage_listing(spark, d):
     return _stage_listing(_deliveries(spark, d))
 
 
+def review_quarantine_report(spark, d, loaded_at: str = LOADED_AT):
+    """Malformed staged files set aside by the quarantine load, with the reason."""
+    root = work_dir(spark, "review_load")
+    quarantine_ingest(_deliveries(spark, d), f"{root}/raw", loaded_at)
+    return read_quarantine(spark, f"{root}/raw")
+
+
 def review_raw_ingest(spark, d, loaded_at: str = LOADED_AT):
     """All-or-nothing load; on the extract's malformed files it loads nothing."""
     raw = work_dir(spark, "raw_reviews")
@@ -292,6 +299,10 @@ def overdue_replacement_exposure(spark, d, as_of: str = AS_OF):
     return P.overdue_replacement_exposure(t["loans"], t["copies"], t["editions"], as_of)
 
 
+def penalty_issue_backlog(spark, d):
+    return P.penalty_issue_backlog(_t(spark, d, "loans"), _t(spark, d, "penalties"))
+
+
 def unpenalized_late_returns(spark, d, cutoff: str = ISSUE_CUTOFF):
     return P.unpenalized_late_returns(_t(spark, d, "loans"), _t(spark, d, "penalties"), cutoff)
 

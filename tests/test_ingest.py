@@ -89,3 +89,17 @@ def test_hourly_job_logs_and_skips(spark):
     assert [(x.name, x.state) for x in r] == [("TASK_INGEST_REVIEWS", "SUCCEEDED"), ("TASK_FLATTEN_REVIEWS", "SUCCEEDED"),
                                               ("TASK_INGEST_REVIEWS", "FAILED"), ("TASK_FLATTEN_REVIEWS", "SKIPPED")]
     assert r[3].completed_time is None and r[2].error_message
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_quarantine_report_matches_python_reading(spark, scale):
+    import pyarrow.parquet as pq
+
+    from bibliotheca.plans import extract_jobs
+    from tests import review_reference as ref
+    from tests.helpers import data_dir
+
+    rows = pq.read_table(f"{data_dir(scale)}/review_files.parquet").to_pylist()
+    want = sorted((d["file_name"], d["landed_at"]) for d in ref.staged(rows) if ref.documents(d["body"]) is None)
+    got = extract_jobs.review_quarantine_report(spark, data_dir(scale)).collect()
+    assert sorted((r.file_name, r.landed_at) for r in got) == want and all(r.error for r in got)
