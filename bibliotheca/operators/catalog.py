@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from bibliotheca.functions.text import strip_ws
 from bibliotheca.session import ensure_checkpoint_dir
 
 
@@ -39,7 +40,7 @@ def author_bibliography(authors: DataFrame, book_authors: DataFrame, books: Data
                   .agg(F.count("*").alias("books"),
                        F.coalesce(F.sum("editions"), F.lit(0)).alias("editions"),
                        F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")))
-    return (authors.select(F.col("id").alias("author_id"), F.trim("name").alias("name"))
+    return (authors.select(F.col("id").alias("author_id"), strip_ws("name").alias("name"))
             .join(per_author, "author_id", "left")
             .select("author_id", "name",
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("books", "editions", "copies")]))
@@ -53,7 +54,7 @@ def catalog_book_details(books: DataFrame, book_authors: DataFrame, authors: Dat
     languages, never by the size of the tables.
     """
     names = (book_authors.select("book_id", "author_id").distinct()
-             .join(authors.select(F.col("id").alias("author_id"), F.trim("name").alias("name")), "author_id")
+             .join(authors.select(F.col("id").alias("author_id"), strip_ws("name").alias("name")), "author_id")
              .groupBy("book_id").agg(F.array_sort(F.collect_set("name")).alias("authors")))
     empty_str = F.array().cast("array<string>")
     return (books.select(F.col("id").alias("book_id"), "title", "isbn")

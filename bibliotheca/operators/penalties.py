@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from bibliotheca.functions.text import fold_case, strip_ws
 from bibliotheca.functions.fees import STORED_FEE_MAX, fee_overflows, interest_weeks, penalty_fee
 from bibliotheca.operators.identity import assign_identity, max_id
 from bibliotheca.operators.loans import unique_loans
@@ -39,7 +40,7 @@ def issue_late_penalties(loans: DataFrame, penalties: DataFrame, as_of) -> DataF
 
     Ids continue after the largest existing penalty id in loan_id order.
     """
-    already = (penalties.where(F.lower(F.trim("reason")) == LATE_REASON)
+    already = (penalties.where(fold_case(strip_ws("reason")) == LATE_REASON)
                .select(F.col("loan_id").alias("id")))
     late = (unique_loans(loans).where(F.col("returned_at") > F.col("due_date"))
             .join(already, "id", "left_anti")
@@ -168,7 +169,7 @@ def penalty_issue_backlog(loans: DataFrame, penalties: DataFrame) -> DataFrame:
     Watches the monthly issuing runs: a month whose backlog does not fall to
     zero after its run points at a run that failed or skipped loans.
     """
-    issued = (penalties.where(F.lower(F.trim("reason")) == LATE_REASON)
+    issued = (penalties.where(fold_case(strip_ws("reason")) == LATE_REASON)
               .select(F.col("loan_id").alias("id")).distinct().withColumn("_has", F.lit(True)))
     late = (unique_loans(loans).where(F.col("returned_at") > F.col("due_date"))
             .join(issued, "id", "left"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from bibliotheca.functions.text import fold_case, strip_ws
 from bibliotheca.contracts import CONTRACTS
 from bibliotheca.operators import audits, catalog, loans as L, penalties as P, reviews as R, risk, tasks
 from bibliotheca.plans import access, loads
@@ -341,7 +342,7 @@ def constraint_audit_all(spark, d):
 
 def email_case_duplicates(spark, d):
     users = _t(spark, d, "users")
-    key = F.lower(F.trim("email"))
+    key = fold_case(strip_ws("email"))
     return (users.where(F.col("email").isNotNull())
             .groupBy(key.alias("email_key"))
             .agg(F.count("*").alias("users"), F.array_sort(F.collect_list("id")).alias("user_ids"))

@@ -3,6 +3,6 @@ x AS (SELECT ba.author_id, count(DISTINCT ba.book_id) AS books, count(DISTINCT e
              count(DISTINCT c.id) AS copies
       FROM ba LEFT JOIN editions e ON e.book_id = ba.book_id LEFT JOIN copies c ON c.edition_id = e.id
       GROUP BY ba.author_id)
-SELECT a.id AS author_id, trim(a.name) AS name, coalesce(x.books, 0) AS books,
+SELECT a.id AS author_id, regexp_replace(a.name, '^\s+|\s+$', '', 'g') AS name, coalesce(x.books, 0) AS books,
        coalesce(x.editions, 0) AS editions, coalesce(x.copies, 0) AS copies
 FROM authors a LEFT JOIN x ON x.author_id = a.id

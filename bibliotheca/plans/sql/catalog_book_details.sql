@@ -1,4 +1,4 @@
-WITH names AS (SELECT ba.book_id, list_sort(list(DISTINCT trim(a.name))) AS authors
+WITH names AS (SELECT ba.book_id, list_sort(list(DISTINCT regexp_replace(a.name, '^\s+|\s+$', '', 'g'))) AS authors
                FROM (SELECT DISTINCT book_id, author_id FROM book_authors) ba JOIN authors a ON a.id = ba.author_id
                GROUP BY ba.book_id),
 ed AS (SELECT e.book_id, count(DISTINCT e.id) AS editions,

@@ -121,3 +121,66 @@ def test_reports(spark):
     recheck = P.penalty_total_recheck(pen).collect()
     # paid 30 days after issue: three weeks of interest, so 5.79 was due, not 5.00
     assert [(r.id, r.expected) for r in recheck] == [(3, Decimal("5.79"))]
+
+
+def test_penalty_jobs_match_sequential_python(spark):
+    """Settlement and fee reports agree with a one-request-at-a-time reading in exact decimals."""
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from tests.helpers import data_dir
+
+    folder = data_dir("sf0.01")
+    pens = pq.read_table(f"{folder}/penalties.parquet").to_pylist()
+    pays = pq.read_table(f"{folder}/penalty_payments.parquet").to_pylist()
+    loans = pq.read_table(f"{folder}/loans.parquet").to_pylist()
+    pen_df = spark.read.parquet(f"{folder}/penalties.parquet")
+    pay_df = spark.read.parquet(f"{folder}/penalty_payments.parquet")
+    loan_df = spark.read.parquet(f"{folder}/loans.parquet")
+
+    def fee(p, day):
+        return exact_fee(p["base_fee"], (day - p["issued_at"]).days)
+
+    limit = Decimal("999999.99")
+    as_of = dt.date(2027, 1, 10)
+    state = {p["id"]: dict(p) for p in pens}
+    want = {}
+    for r in sorted(pays, key=lambda r: r["request_id"]):
+        pid = r["penalty_id"]
+        p = state.get(pid) if pid is not None else None
+        if p is None:
+            want[r["request_id"]] = ("not_found", None, None)
+        elif p["paid"]:
+            want[r["request_id"]] = ("already_paid", p["base_fee"], None)
+        else:
+            f = fee(p, as_of)
+            if f is None or f > limit:
+                want[r["request_id"]] = ("overflow", p["base_fee"], f)
+            else:
+                want[r["request_id"]] = ("paid", p["base_fee"], f)
+                p.update(paid=True, total_fee=f, paid_at=as_of)
+    outcomes = P.settle_outcomes(pen_df, pay_df, str(as_of))
+    got = {r.request_id: (r.outcome, r.base_fee, r.total_fee) for r in outcomes.collect()}
+    assert got == want
+    assert {o for o, _, _ in want.values()} == {"paid", "not_found", "already_paid", "overflow"}
+    snap = {r.id: (r.total_fee, r.paid, r.paid_at) for r in P.settled_penalties(pen_df, outcomes, str(as_of)).collect()}
+    assert snap == {i: (p["total_fee"], p["paid"], p["paid_at"]) for i, p in state.items()}
+
+    day = dt.date(2026, 12, 31)
+    accrued = {r.id: (r.fee, r.overflow) for r in P.accrue_penalty_fees(pen_df, str(day)).collect()}
+    assert accrued == {p["id"]: (fee(p, day), fee(p, day) is None or fee(p, day) > limit) for p in pens}
+    over = {r.id for r in P.fee_overflow_report(pen_df, str(day)).collect()}
+    assert over == {p["id"] for p in pens if not p["paid"] and (fee(p, day) is None or fee(p, day) > limit)}
+    owner = {l["id"]: l["user_id"] for l in loans}
+    due = defaultdict(lambda: [0, Decimal(0)])
+    for p in pens:
+        if not p["paid"]:
+            u = owner.get(p["loan_id"])
+            due[u][0] += 1
+            due[u][1] += fee(p, day) or 0
+    got = {r.user_id: (r.unpaid_penalties, r.amount_due) for r in P.outstanding_fees_by_user(pen_df, loan_df, str(day)).collect()}
+    assert got == {u: (n, a) for u, (n, a) in due.items()}
+    recheck = {r.id: r.expected for r in P.penalty_total_recheck(pen_df).collect()}
+    assert recheck == {p["id"]: fee(p, p["paid_at"]) for p in pens
+                       if p["paid"] and p["paid_at"] is not None and p["total_fee"] != fee(p, p["paid_at"])}
