@@ -10,7 +10,7 @@ evolution helpers record changes here (a new column, a wider limit).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)

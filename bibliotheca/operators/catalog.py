@@ -87,14 +87,15 @@ def coauthor_components(book_authors: DataFrame, max_rounds: int = 100) -> DataF
         book_label = edges.join(labels, "author_id").groupBy("book_id").agg(F.min("label").alias("bl"))
         via_books = edges.join(book_label, "book_id").groupBy("author_id").agg(F.min("bl").alias("nl"))
         stepped = (labels.join(via_books, "author_id", "left")
-                   .select("author_id", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                   .select("author_id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nl", "label")).alias("label")))
         jump = stepped.select(F.col("author_id").alias("label"), F.col("label").alias("ll"))
         new = (stepped.join(jump, "label", "left")
-               .select("author_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
+               .select("author_id", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
                .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "author_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        # The previous label travels with each row, so spotting a change is a scan of the checkpoint.
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("author_id", "label")
         if changed == 0:
             break
     else:

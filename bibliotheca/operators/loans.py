@@ -11,8 +11,6 @@ task before the shuffle instead of landing whole on one reducer.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 

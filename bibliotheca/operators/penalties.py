@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bibliotheca.functions.text import fold_case, strip_ws
-from bibliotheca.functions.fees import STORED_FEE_MAX, fee_overflows, interest_weeks, penalty_fee
+from bibliotheca.functions.fees import STORED_FEE_MAX, fee_overflows, penalty_fee
 from bibliotheca.operators.identity import assign_identity, max_id
 from bibliotheca.operators.loans import unique_loans
 
@@ -113,9 +113,6 @@ def outstanding_fees_by_user(penalties: DataFrame, loans: DataFrame, as_of) -> D
                  F.sum("fee").cast("decimal(28,2)").alias("amount_due")))
 
 
-AGE_BUCKETS = (("0-30", 30), ("31-90", 90), ("91-365", 365), ("366+", None))
-
-
 def penalty_aging(penalties: DataFrame, as_of) -> DataFrame:
     age = F.datediff(_date(as_of), F.col("issued_at"))
     bucket = F.when(age <= 30, "0-30").when(age <= 90, "31-90").when(age <= 365, "91-365").otherwise("366+")
@@ -177,7 +174,3 @@ def penalty_issue_backlog(loans: DataFrame, penalties: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("late_returns"),
                  F.count_if(F.col("_has").isNull()).alias("without_penalty")))
 
-
-__all__ = ["penalty_issue_backlog", "accrue_penalty_fees", "issue_late_penalties", "settle_outcomes", "settled_penalties",
-           "penalty_total_recheck", "outstanding_fees_by_user", "penalty_aging", "fee_overflow_report",
-           "overdue_replacement_exposure", "unpenalized_late_returns", "interest_weeks"]

@@ -14,17 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bibliotheca.functions.text import fold_case, strip_ws
-from bibliotheca.contracts import CONTRACTS
 from bibliotheca.operators import audits, catalog, loans as L, penalties as P, reviews as R, risk, tasks
 from bibliotheca.plans import access, loads
 from bibliotheca.plans.review_ingest import (IngestError, documents_for_reports, quarantine_ingest, raw_ingest,
                                              read_quarantine, read_raw, staging_refresh)
 from bibliotheca.session import work_dir
-from bibliotheca.sources.extract import LIBRARY_TABLES, read_table, table_path
+from bibliotheca.sources.extract import LIBRARY_TABLES, read_table
 from bibliotheca.sources.extract import table_extract as _table_extract
 from bibliotheca.sources.replication import replicate_tables as _replicate
 from bibliotheca.sources.replication import snapshot_load as _snapshot_load
-from bibliotheca.sources.snapshots import read_snapshot, snapshot_exists, write_snapshot
+from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
 from bibliotheca.sources.stage import stage_listing as _stage_listing
 
 AS_OF = "2026-12-31"

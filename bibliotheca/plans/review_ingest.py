@@ -173,11 +173,6 @@ def staging_refresh(spark: SparkSession, raw_table: str, staging_table: str, fla
     return write_snapshot(staging_rows(raw, _ts(flattened_at)), staging_table)
 
 
-def raw_documents_with_lineage(raw: DataFrame) -> DataFrame:
-    """Raw rows renamed to the (raw_data, file_name, landed_at) shape the review reports take."""
-    return raw.select("raw_data", F.col("_stg_file_name").alias("file_name"),
-                      F.col("_stg_landed_at").alias("landed_at"))
-
 
 def documents_for_reports(deliveries: DataFrame) -> DataFrame:
     """Documents as the quarantine load would load them, without writing them."""

@@ -20,7 +20,6 @@ its pending rows without the rejected hours.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 

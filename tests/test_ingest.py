@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bibliotheca.plans.hourly_refresh import hourly_review_job
 from bibliotheca.plans.review_ingest import (IngestError, quarantine_ingest, raw_ingest, read_quarantine,

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
-import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bibliotheca.session import work_dir
 from bibliotheca.sources import replication as rep
-from bibliotheca.sources.extract import LIBRARY_TABLES, read_table, table_extract
+from bibliotheca.sources.extract import read_table, table_extract
 from bibliotheca.sources.snapshots import read_snapshot, versions, write_snapshot
 from tests.helpers import data_dir, normalise
 
