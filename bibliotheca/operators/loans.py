@@ -138,7 +138,9 @@ def overlapping_copy_loans(loans: DataFrame) -> DataFrame:
             .where(F.col("returned_at").isNull() | (F.col("returned_at") >= F.col("loan_date")))
             .select(F.col("id"), "copy_id", F.col("loan_date").alias("s"), F.col("returned_at").alias("e")))
     epoch = F.lit("1970-01-01").cast("date")
-    last_start = base.select(F.max("s")).scalar()
+    # Repeated extract rows cannot change a maximum, so it is taken straight from the scan.
+    last_start = (loans.where(F.col("returned_at").isNull() | (F.col("returned_at") >= F.col("loan_date")))
+                  .select(F.max("loan_date")).scalar())
     day = lambda c: F.datediff(c, epoch)
     held_to = F.coalesce(F.col("e"), F.date_add(last_start, 1))
     holders = (base.where(held_to > F.col("s"))
