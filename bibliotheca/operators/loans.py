@@ -163,17 +163,44 @@ def overlapping_copy_loans(loans: DataFrame) -> DataFrame:
                     F.greatest("a_s", "b_s").alias("overlap_start")))
 
 
+# Renewal chains are computed per (user, copy, block of days) and stitched
+# across blocks, so one pair with a huge share of all loans is still spread
+# over many tasks; the stitching tables hold one row per non-empty block.
+CHAIN_BLOCK_DAYS = 91
+
+
 def loan_renewal_chains(loans: DataFrame) -> DataFrame:
-    """Back-to-back loans of one copy by one user (next loan on the return day or the day after)."""
-    w = Window.partitionBy("user_id", "copy_id").orderBy("loan_date", "id")
-    l = (unique_loans(loans)
-         .withColumn("_prev_ret", F.lag("returned_at").over(w))
-         .withColumn("_cont", F.col("_prev_ret").isNotNull()
-                     & F.datediff("loan_date", "_prev_ret").between(0, 1))
-         .withColumn("_chain", F.sum(F.when(F.col("_cont"), 0).otherwise(1))
-                     .over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    """Back-to-back loans of one copy by one user (next loan on the return day or the day after).
+
+    Within a (user, copy) pair, loans are ordered by (loan_date, id); a loan
+    continues the chain when the previous loan has a return and this loan
+    starts on that day or the next. The previous loan of a block's first row
+    is the last loan of the pair's previous non-empty block; chain numbers
+    are the breaks of earlier blocks plus the running breaks in the block.
+    """
+    key = ["user_id", "copy_id"]
+    epoch = F.lit("1970-01-01").cast("date")
+    l = (unique_loans(loans).select("id", "user_id", "copy_id", "loan_date", "returned_at")
+         .withColumn("_blk", F.floor(F.datediff("loan_date", epoch) / CHAIN_BLOCK_DAYS)))
     order = F.struct("loan_date", "id")
-    return (l.groupBy("user_id", "copy_id", "_chain")
+    w_in = Window.partitionBy(*key, "_blk").orderBy("loan_date", "id")
+    w_blk = Window.partitionBy(*key).orderBy("_blk")
+    l = (l.withColumn("_prev_ret", F.lag("returned_at").over(w_in))
+         .withColumn("_first", F.row_number().over(w_in) == 1))
+    blocks = (l.groupBy(*key, "_blk").agg(F.max_by("returned_at", order).alias("_last_ret"))
+              .withColumn("_prev_blk_ret", F.lag("_last_ret").over(w_blk))
+              .drop("_last_ret"))
+    prev = F.when(F.col("_first"), F.col("_prev_blk_ret")).otherwise(F.col("_prev_ret"))
+    cont = prev.isNotNull() & F.datediff("loan_date", prev).between(0, 1)
+    l = (l.join(blocks, [*key, "_blk"])
+         .withColumn("_brk", F.when(cont, 0).otherwise(1))
+         .withColumn("_run", F.sum("_brk").over(w_in.rowsBetween(Window.unboundedPreceding, 0))))
+    offsets = (l.groupBy(*key, "_blk").agg(F.sum("_brk").alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)))
+               .drop("_n"))
+    chains = l.join(offsets, [*key, "_blk"]).withColumn("_chain", F.col("_before") + F.col("_run"))
+    return (chains.groupBy(*key, "_chain")
             .agg(F.min_by("id", order).alias("first_loan_id"),
                  F.count("*").alias("loans"),
                  F.min("loan_date").alias("start_date"),

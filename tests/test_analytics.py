@@ -90,3 +90,12 @@ def test_risk_scores_rank_held_out_loans(spark):
                 .select("late_probability", (F.col("returned_at") > F.col("due_date")).cast("double").alias("label")))
     auc = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="label").evaluate(labelled)
     assert auc >= 0.65, auc
+
+
+def test_renewal_chains_do_not_depend_on_blocks(spark, monkeypatch):
+    loans = spark.read.parquet(f"{data_dir('sf0.01')}/loans.parquet")
+    monkeypatch.setattr(L, "CHAIN_BLOCK_DAYS", 100_000)
+    whole = {tuple(r) for r in L.loan_renewal_chains(loans).collect()}
+    monkeypatch.setattr(L, "CHAIN_BLOCK_DAYS", 2)
+    split = {tuple(r) for r in L.loan_renewal_chains(loans).collect()}
+    assert whole == split and len(whole) > 0
