@@ -56,17 +56,47 @@ def _process_batch(batch: DataFrame, raw_table: str, loaded_at) -> None:
     raise IngestError(f"malformed delivery in hour {bad.h}: {bad._stg_file_name}: {bad._error}")
 
 
-def incremental_ingest(spark: SparkSession, delivery_log: str, raw_table: str, checkpoint: str,
-                       loaded_at: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Load all deliveries landed since the last run, then stop.
+def stage_folder_stream(spark: SparkSession, stage_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed JSON files of a stage folder as a stream of deliveries.
 
-    Raises :class:`IngestError` (after committing the hours before it) when a
-    malformed delivery is met.
+    Each file is read whole (``wholetext``) and becomes one delivery; its
+    path, modification time and size come from the file source's
+    ``_metadata`` column.
     """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.text(stage_path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                    F.col("_metadata.file_size").alias("size_bytes"),
+                    F.col("value").alias("body")))
+
+
+def delivery_log_stream(spark: SparkSession, delivery_log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New rows of a delivery log (a Parquet folder growing by appended files) as a stream."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(delivery_log)
+    return reader.parquet(delivery_log)
+
+
+def incremental_ingest(spark: SparkSession, source: str, raw_table: str, checkpoint: str,
+                       loaded_at: dt.datetime | None = None, max_files_per_trigger: int | None = None,
+                       source_format: str = "delivery_log") -> None:
+    """Load all deliveries landed since the last run, then stop.
+
+    ``source`` is a delivery log (``source_format="delivery_log"``) or a stage
+    folder of JSON files (``source_format="stage_folder"``). Raises
+    :class:`IngestError` (after committing the hours before it) when a
+    malformed delivery is met.
+    """
+    if source_format == "stage_folder":
+        stream = stage_folder_stream(spark, source, max_files_per_trigger)
+    elif source_format == "delivery_log":
+        stream = delivery_log_stream(spark, source, max_files_per_trigger)
+    else:
+        raise ValueError(f"unknown source format {source_format!r}")
     query = (stream.writeStream
              .foreachBatch(lambda df, _id: _process_batch(df, raw_table, loaded_at))
              .option("checkpointLocation", checkpoint)

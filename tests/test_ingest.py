@@ -102,3 +102,22 @@ def test_quarantine_report_matches_python_reading(spark, scale):
     want = sorted((d["file_name"], d["landed_at"]) for d in ref.staged(rows) if ref.documents(d["body"]) is None)
     got = extract_jobs.review_quarantine_report(spark, data_dir(scale)).collect()
     assert sorted((r.file_name, r.landed_at) for r in got) == want and all(r.error for r in got)
+
+
+def test_stage_folder_stream_and_batch_read(spark, tmp_path):
+    from bibliotheca.sources.stage import read_stage_folder, stage_listing
+
+    stage = tmp_path / "stage" / "book_reviews" / "2026" / "03"
+    stage.mkdir(parents=True)
+    (stage / "reviews_1.json").write_text(GOOD)
+    root = work_dir(spark, "folder")
+    incremental_ingest(spark, str(tmp_path / "stage"), f"{root}/raw", f"{root}/ck", source_format="stage_folder")
+    assert read_raw(spark, f"{root}/raw").count() == 1
+    (stage / "reviews_2.json").write_text(GOOD2)
+    incremental_ingest(spark, str(tmp_path / "stage"), f"{root}/raw", f"{root}/ck", source_format="stage_folder")
+    incremental_ingest(spark, str(tmp_path / "stage"), f"{root}/raw", f"{root}/ck", source_format="stage_folder")
+    names = sorted(r._stg_file_name.rsplit("/", 1)[-1] for r in read_raw(spark, f"{root}/raw").collect())
+    assert names == ["reviews_1.json", "reviews_2.json"]
+    listing = stage_listing(read_stage_folder(spark, str(tmp_path / "stage"))).collect()
+    assert sorted((r.name.rsplit("/", 1)[-1], r.size) for r in listing) == [
+        ("reviews_1.json", len(GOOD)), ("reviews_2.json", len(GOOD2))]
