@@ -174,32 +174,35 @@ def loan_renewal_chains(loans: DataFrame) -> DataFrame:
 
     Within a (user, copy) pair, loans are ordered by (loan_date, id); a loan
     continues the chain when the previous loan has a return and this loan
-    starts on that day or the next. The previous loan of a block's first row
-    is the last loan of the pair's previous non-empty block; chain numbers
-    are the breaks of earlier blocks plus the running breaks in the block.
+    starts on that day or the next. Each block's rows are numbered assuming
+    its first loan starts a chain; a table with one row per block then finds,
+    from the previous block's last return, whether that first loan really
+    continues a chain, and how many chains the earlier blocks started. One
+    join applies both corrections.
     """
     key = ["user_id", "copy_id"]
     epoch = F.lit("1970-01-01").cast("date")
-    l = (unique_loans(loans).select("id", "user_id", "copy_id", "loan_date", "returned_at")
-         .withColumn("_blk", F.floor(F.datediff("loan_date", epoch) / CHAIN_BLOCK_DAYS)))
     order = F.struct("loan_date", "id")
     w_in = Window.partitionBy(*key, "_blk").orderBy("loan_date", "id")
     w_blk = Window.partitionBy(*key).orderBy("_blk")
-    l = (l.withColumn("_prev_ret", F.lag("returned_at").over(w_in))
-         .withColumn("_first", F.row_number().over(w_in) == 1))
-    blocks = (l.groupBy(*key, "_blk").agg(F.max_by("returned_at", order).alias("_last_ret"))
-              .withColumn("_prev_blk_ret", F.lag("_last_ret").over(w_blk))
-              .drop("_last_ret"))
-    prev = F.when(F.col("_first"), F.col("_prev_blk_ret")).otherwise(F.col("_prev_ret"))
-    cont = prev.isNotNull() & F.datediff("loan_date", prev).between(0, 1)
-    l = (l.join(blocks, [*key, "_blk"])
-         .withColumn("_brk", F.when(cont, 0).otherwise(1))
+    l = (unique_loans(loans).select("id", "user_id", "copy_id", "loan_date", "returned_at")
+         .withColumn("_blk", F.floor(F.datediff("loan_date", epoch) / CHAIN_BLOCK_DAYS))
+         .withColumn("_prev_ret", F.lag("returned_at").over(w_in)))
+    cont = F.col("_prev_ret").isNotNull() & F.datediff("loan_date", "_prev_ret").between(0, 1)
+    l = (l.withColumn("_brk", F.when(cont, 0).otherwise(1))
          .withColumn("_run", F.sum("_brk").over(w_in.rowsBetween(Window.unboundedPreceding, 0))))
-    offsets = (l.groupBy(*key, "_blk").agg(F.sum("_brk").alias("_n"))
-               .withColumn("_before", F.coalesce(F.sum("_n").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)),
-                                                 F.lit(0)))
-               .drop("_n"))
-    chains = l.join(offsets, [*key, "_blk"]).withColumn("_chain", F.col("_before") + F.col("_run"))
+    prev_last = F.lag("_last_ret").over(w_blk)
+    blocks = (l.groupBy(*key, "_blk")
+              .agg(F.max_by("returned_at", order).alias("_last_ret"), F.min("loan_date").alias("_first_day"),
+                   F.sum("_brk").alias("_n"))
+              .withColumn("_cont_first", (prev_last.isNotNull()
+                                          & F.datediff("_first_day", prev_last).between(0, 1)).cast("int"))
+              .withColumn("_before", F.coalesce(
+                  F.sum(F.col("_n") - F.col("_cont_first")).over(w_blk.rowsBetween(Window.unboundedPreceding, -1)),
+                  F.lit(0)))
+              .select(*key, "_blk", "_before", "_cont_first"))
+    chains = (l.join(blocks, [*key, "_blk"])
+              .withColumn("_chain", F.col("_before") + F.col("_run") - F.col("_cont_first")))
     return (chains.groupBy(*key, "_chain")
             .agg(F.min_by("id", order).alias("first_loan_id"),
                  F.count("*").alias("loans"),
