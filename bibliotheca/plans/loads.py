@@ -122,3 +122,15 @@ def audit_job(tables: dict[str, DataFrame], violations_table: str) -> tuple[Data
     spark = next(iter(tables.values())).sparkSession
     n = write_snapshot(constraint_audit_all(tables), violations_table)
     return read_snapshot(spark, violations_table), n == 0
+
+
+def pay_penalty(spark: SparkSession, penalties_table: str, outcomes_table: str, penalty_id: int, as_of):
+    """Settle one penalty at ``as_of``, refusing an unknown, already paid or overflowing one.
+
+    The one-request case of :func:`settle_job` in strict mode: nothing is
+    written when the request would not be paid. Returns the outcome row
+    (base fee and total charged).
+    """
+    request = spark.createDataFrame([(1, penalty_id)], "request_id bigint, penalty_id bigint")
+    outcomes, _ = settle_job(penalties_table, request, outcomes_table, as_of, strict=True)
+    return outcomes.first()

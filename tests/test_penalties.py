@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -183,3 +184,21 @@ def test_penalty_jobs_match_sequential_python(spark):
     recheck = {r.id: r.expected for r in P.penalty_total_recheck(pen_df).collect()}
     assert recheck == {p["id"]: fee(p, p["paid_at"]) for p in pens
                        if p["paid"] and p["paid_at"] is not None and p["total_fee"] != fee(p, p["paid_at"])}
+
+
+def test_pay_one_penalty(spark):
+    from bibliotheca.plans.loads import BatchRejected, pay_penalty
+    from bibliotheca.session import work_dir
+    from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
+
+    issued = dt.date(2026, 12, 1)
+    root = work_dir(spark, "pay")
+    write_snapshot(penalties_df(spark, [(1, 1, "late return", issued, Decimal("5.00"), None, False, None)]),
+                   f"{root}/penalties")
+    row = pay_penalty(spark, f"{root}/penalties", f"{root}/outcomes", 1, "2026-12-20")
+    assert (row.outcome, row.total_fee) == ("paid", Decimal("5.25"))
+    for pid in (1, 99):                                   # already paid, then unknown: refused, nothing written
+        with pytest.raises(BatchRejected):
+            pay_penalty(spark, f"{root}/penalties", f"{root}/outcomes", pid, "2026-12-21")
+    (p,) = read_snapshot(spark, f"{root}/penalties").collect()
+    assert p.paid and p.paid_at == dt.date(2026, 12, 20) and p.total_fee == Decimal("5.25")
