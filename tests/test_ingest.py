@@ -88,6 +88,11 @@ def test_hourly_job_logs_and_skips(spark):
     assert [(x.name, x.state) for x in r] == [("TASK_INGEST_REVIEWS", "SUCCEEDED"), ("TASK_FLATTEN_REVIEWS", "SUCCEEDED"),
                                               ("TASK_INGEST_REVIEWS", "FAILED"), ("TASK_FLATTEN_REVIEWS", "SKIPPED")]
     assert r[3].completed_time is None and r[2].error_message
+    from bibliotheca.operators.tasks import run_history_by_name, run_history_latest
+    latest = run_history_latest(spark.read.parquet(runs), 3).collect()
+    assert [(x.rank, x.name, x.state) for x in latest] == [
+        (1, "TASK_FLATTEN_REVIEWS", "SKIPPED"), (2, "TASK_INGEST_REVIEWS", "FAILED"), (3, "TASK_FLATTEN_REVIEWS", "SUCCEEDED")]
+    assert run_history_by_name(spark.read.parquet(runs), ["TASK_INGEST_REVIEWS"]).count() == 2
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
