@@ -46,40 +46,49 @@ def _tables(spark: SparkSession, d: str, names=LIBRARY_TABLES) -> dict[str, Data
 # ------------------------------------------------------------------ masking
 
 def masked_users_engineer(spark, d):
+    """Users' names, e-mails and phones as the data engineer sees them: in clear, by name."""
     return access.masked_users(_t(spark, d, "users"), "data engineer")
 
 
 def masked_users_analyst(spark, d):
+    """Users' contact data as the data analyst sees it: phone partly hidden, e-mail hidden."""
     return access.masked_users(_t(spark, d, "users"), "data analyst")
 
 
 def masked_users_manager(spark, d):
+    """Users' contact data as the business manager sees it: phone and e-mail fully hidden."""
     return access.masked_users(_t(spark, d, "users"), "business manager")
 
 
 def masked_users_unnamed_role(spark, d, role: str = "intern"):
+    """Users' contact data for a role no policy names: fully hidden."""
     return access.masked_users(_t(spark, d, "users"), role)
 
 
 def publish_role_views(spark, d):
+    """Write each role's granted tables, masked for the role, and return the manifest."""
     return access.publish_role_views(spark, _tables(spark, d), work_dir(spark, "role_views"))
 
 
 # ------------------------------------------------------------------ task runs
 
 def run_history_latest(spark, d, k: int = 10):
+    """The latest task runs of the run log, newest first, ranked."""
     return tasks.run_history_latest(_t(spark, d, "task_runs"), k)
 
 
 def run_history_by_name(spark, d, names=REVIEW_TASKS, k: int = 20):
+    """The latest runs of the named review tasks together, newest first, ranked."""
     return tasks.run_history_by_name(_t(spark, d, "task_runs"), list(names), k)
 
 
 def task_failure_summary(spark, d):
+    """Task runs per task and month by final state, with the month's last error."""
     return tasks.task_failure_summary(_t(spark, d, "task_runs"))
 
 
 def task_run_durations(spark, d):
+    """Seconds from schedule to completion of each task's completed runs."""
     return tasks.task_run_durations(_t(spark, d, "task_runs"))
 
 
@@ -94,6 +103,7 @@ def _docs(spark, d):
 
 
 def review_stage_listing(spark, d):
+    """Staged review files: latest landing time and size per file name."""
     return _stage_listing(_deliveries(spark, d))
 
 
@@ -115,24 +125,29 @@ def review_raw_ingest(spark, d, loaded_at: str = LOADED_AT):
 
 
 def review_ingest_quarantine(spark, d, loaded_at: str = LOADED_AT):
+    """Load the well-formed staged review files into a new raw table; malformed ones are set aside."""
     root = work_dir(spark, "review_load")
     quarantine_ingest(_deliveries(spark, d), f"{root}/raw", loaded_at)
     return read_raw(spark, f"{root}/raw").select("raw_data", "_stg_file_name", "_stg_loaded_at")
 
 
 def variant_project_reviews(spark, d):
+    """Typed top-level fields of each staged review document, reviews left nested."""
     return R.variant_project(_docs(spark, d))
 
 
 def flatten_reviews(spark, d):
+    """One row per review of each staged document, tags left nested."""
     return R.flatten_reviews(_docs(spark, d))
 
 
 def flatten_review_tags(spark, d):
+    """One typed row per (document, review, tag) of the staged documents, untagged reviews kept."""
     return R.flatten_review_tags(_docs(spark, d))
 
 
 def review_staging_refresh(spark, d, loaded_at: str = LOADED_AT, flattened_at: str = LOADED_AT):
+    """Quarantine-load the staged files, then rebuild the staging table from all raw documents."""
     root = work_dir(spark, "review_staging")
     quarantine_ingest(_deliveries(spark, d), f"{root}/raw", loaded_at)
     staging_refresh(spark, f"{root}/raw", f"{root}/staging", flattened_at)
@@ -147,113 +162,138 @@ def _raw_and_staging(spark, d):
 
 
 def load_reconciliation_counts(spark, d):
+    """Raw documents, distinct reviews and staging rows of a quarantine load and refresh."""
     raw, staging = _raw_and_staging(spark, d)
     return R.load_reconciliation_counts(raw, staging)
 
 
 def load_reconciliation_untagged_sample(spark, d):
+    """Up to five staging rows without a tag, by review id."""
     _, staging = _raw_and_staging(spark, d)
     return R.untagged_sample(staging)
 
 
 def book_rating_summary(spark, d):
+    """Per book: distinct reviews and their rating statistics, each review counted once."""
     return R.book_rating_summary(_docs(spark, d))
 
 
 def top_rated_books(spark, d, min_reviews: int = 5, k: int = 20):
+    """Books ranked by average rating among those with enough rated reviews."""
     return R.top_rated_books(R.book_rating_summary(_docs(spark, d)), _t(spark, d, "books"), min_reviews, k)
 
 
 def tag_frequency(spark, d):
+    """Distinct reviews and books carrying each review tag."""
     return R.tag_frequency(R.flatten_review_tags(_docs(spark, d)))
 
 
 def repeated_review_deliveries(spark, d):
+    """Reviews delivered more than once, and whether their content changed."""
     return R.repeated_review_deliveries(_deliveries(spark, d))
 
 
 def review_isbn_mismatch(spark, d):
+    """Review documents whose ISBN disagrees with the catalog, or whose book is unknown."""
     return R.review_isbn_mismatch(_docs(spark, d), _t(spark, d, "books"))
 
 
 def batch_arrival_lateness(spark, d):
+    """Per export batch: deliveries, documents, landing span and worst lag in days."""
     return R.batch_arrival_lateness(_deliveries(spark, d))
 
 
 def approx_distinct_reviewers_per_book(spark, d):
+    """Estimated distinct reviewer names per book (HyperLogLog++)."""
     return R.approx_distinct_reviewers(_docs(spark, d))
 
 
 # ------------------------------------------------------------------ catalog
 
 def author_bibliography(spark, d):
+    """Per author: books, editions and copies in the catalog, zero when none."""
     t = _tables(spark, d)
     return catalog.author_bibliography(t["authors"], t["book_authors"], t["books"], t["editions"], t["copies"])
 
 
 def catalog_book_details(spark, d):
+    """One denormalised row per book: authors, editions, languages and copies."""
     t = _tables(spark, d)
     return catalog.catalog_book_details(t["books"], t["book_authors"], t["authors"], t["editions"], t["copies"])
 
 
 def coauthor_components(spark, d):
+    """Clusters of authors connected by shared books, labelled by the smallest author id."""
     return catalog.coauthor_components(_t(spark, d, "book_authors"))
 
 
 # ------------------------------------------------------------------ loans
 
 def user_loan_summary(spark, d):
+    """Per borrower: loans, returns, late returns, open loans, first and last loan."""
     return L.user_loan_summary(_t(spark, d, "loans"))
 
 
 def monthly_loan_activity(spark, d):
+    """Per month: loans, late returns, still open, returned on the due date, distinct users and copies."""
     return L.monthly_loan_activity(_t(spark, d, "loans"))
 
 
 def librarian_workload(spark, d):
+    """Per librarian id: loans handled, late returns and distinct borrowers."""
     return L.librarian_workload(_t(spark, d, "loans"), _t(spark, d, "librarians"))
 
 
 def top_books_by_loans(spark, d, k: int = 20):
+    """Books ranked by loans of all copies of all their editions."""
     t = _tables(spark, d)
     return L.top_books_by_loans(t["loans"], t["copies"], t["editions"], t["books"], k)
 
 
 def overdue_open_loans(spark, d, as_of: str = AS_OF):
+    """Loans still out after their due date at the run date, with days overdue."""
     return L.overdue_open_loans(_t(spark, d, "loans"), as_of)
 
 
 def loans_before_registration(spark, d):
+    """Loans dated before the borrower registered."""
     return L.loans_before_registration(_t(spark, d, "loans"), _t(spark, d, "users"))
 
 
 def copy_status_mismatch(spark, d):
+    """Copies whose status disagrees with their open loans."""
     return L.copy_status_mismatch(_t(spark, d, "copies"), _t(spark, d, "loans"))
 
 
 def overlapping_copy_loans(spark, d):
+    """Pairs of loans holding the same copy at the same time."""
     return L.overlapping_copy_loans(_t(spark, d, "loans"))
 
 
 def loan_renewal_chains(spark, d):
+    """Back-to-back loans of one copy by one user, grouped into renewal chains."""
     return L.loan_renewal_chains(_t(spark, d, "loans"))
 
 
 def copy_utilization(spark, d, period_start: str = PERIOD[0], period_end: str = PERIOD[1]):
+    """Per copy: loans and distinct days on loan within the period."""
     return L.copy_utilization(_t(spark, d, "loans"), _t(spark, d, "copies"), period_start, period_end)
 
 
 def loan_duration_percentiles(spark, d):
+    """Per year of lending: returned loans and approximate 50th, 90th and 99th duration percentiles."""
     return L.loan_duration_percentiles(_t(spark, d, "loans"))
 
 
 def late_return_risk_scores(spark, d, as_of: str = AS_OF):
+    """Probability of a late return for recent and open loans, learned from earlier returns."""
     return risk.late_return_risk_scores(_t(spark, d, "loans"), _t(spark, d, "users"), as_of)
 
 
 # ------------------------------------------------------------------ penalties
 
 def accrue_penalty_fees(spark, d, payment_date: str = AS_OF):
+    """Every penalty priced at the payment date, with the overflow flag."""
     return P.accrue_penalty_fees(_t(spark, d, "penalties"), payment_date)
 
 
@@ -271,75 +311,92 @@ def _settle(spark, d, as_of):
 
 
 def settle_penalty_outcomes(spark, d, as_of: str = SETTLEMENT_DATE):
+    """Outcome of each payment request of the settlement batch."""
     return _settle(spark, d, as_of)[0]
 
 
 def settle_penalties_snapshot(spark, d, as_of: str = SETTLEMENT_DATE):
+    """The penalties table after the settlement batch."""
     return _settle(spark, d, as_of)[1]
 
 
 def penalty_total_recheck(spark, d):
+    """Paid penalties whose recorded total differs from the fee rule."""
     return P.penalty_total_recheck(_t(spark, d, "penalties"))
 
 
 def outstanding_fees_by_user(spark, d, as_of: str = AS_OF):
+    """Per user: unpaid penalties and the amount due at the run date."""
     return P.outstanding_fees_by_user(_t(spark, d, "penalties"), _t(spark, d, "loans"), as_of)
 
 
 def penalty_aging(spark, d, as_of: str = AS_OF):
+    """Unpaid penalties by age bucket: counts, base amounts and accrued amounts."""
     return P.penalty_aging(_t(spark, d, "penalties"), as_of)
 
 
 def fee_overflow_report(spark, d, as_of: str = AS_OF):
+    """Unpaid penalties whose fee at the run date no longer fits DECIMAL(8,2)."""
     return P.fee_overflow_report(_t(spark, d, "penalties"), as_of)
 
 
 def overdue_replacement_exposure(spark, d, as_of: str = AS_OF):
+    """Per user with overdue open loans: count and replacement cost of the copies held."""
     t = _tables(spark, d, ("loans", "copies", "editions"))
     return P.overdue_replacement_exposure(t["loans"], t["copies"], t["editions"], as_of)
 
 
 def penalty_issue_backlog(spark, d):
+    """Per return month: late returns and those still without a late-return penalty."""
     return P.penalty_issue_backlog(_t(spark, d, "loans"), _t(spark, d, "penalties"))
 
 
 def unpenalized_late_returns(spark, d, cutoff: str = ISSUE_CUTOFF):
+    """Late returns before the cutoff that carry no penalty of any reason."""
     return P.unpenalized_late_returns(_t(spark, d, "loans"), _t(spark, d, "penalties"), cutoff)
 
 
 # ------------------------------------------------------------------ audits
 
 def not_null_audit(spark, d):
+    """Rows whose required column is NULL."""
     return audits.not_null_audit(_tables(spark, d))
 
 
 def unique_key_audit(spark, d):
+    """Values repeated in a primary key or unique column."""
     return audits.unique_key_audit(_tables(spark, d))
 
 
 def foreign_key_audit(spark, d):
+    """Child values that reference a missing parent id."""
     return audits.foreign_key_audit(_tables(spark, d))
 
 
 def domain_audit(spark, d):
+    """Status values outside their allowed lists."""
     return audits.domain_audit(_tables(spark, d, ("copies", "users", "librarians")))
 
 
 def row_check_audit(spark, d):
+    """Loans due before they start, paid penalties without payment date or total."""
     return audits.row_check_audit(_tables(spark, d, ("loans", "penalties")))
 
 
 def width_audit(spark, d):
+    """Text longer than its declared width and amounts too large for DECIMAL(8,2)."""
     return audits.width_audit(_tables(spark, d, ("authors", "books", "editions", "copies", "users",
                                                  "librarians", "penalties")))
 
 
 def constraint_audit_all(spark, d):
+    """Every declared rule of every table in one job; writes the violations table."""
     violations, _ok = loads.audit_job(_tables(spark, d), work_dir(spark, "violations"))
     return violations
 
 
 def email_case_duplicates(spark, d):
+    """User e-mails that repeat once case and surrounding white space are ignored."""
     users = _t(spark, d, "users")
     key = fold_case(strip_ws("email"))
     return (users.where(F.col("email").isNotNull())
@@ -355,6 +412,7 @@ def widen_phone_column(spark, d, limit: int = 18):
 
 
 def backfill_user_phones(spark, d, seed: int = PHONE_SEED):
+    """Fill missing user phones with repeatable made-up mobile numbers; writes the users snapshot."""
     table = work_dir(spark, "users")
     write_snapshot(_t(spark, d, "users"), table, count_rows=False)
     return loads.backfill_phones_job(spark, table, seed).select("id", "phone")
@@ -363,14 +421,17 @@ def backfill_user_phones(spark, d, seed: int = PHONE_SEED):
 # ------------------------------------------------------------------ replication
 
 def table_extract(spark, d, table: str = "loans"):
+    """One source table whole, with upper-cased column names."""
     return _table_extract(spark, d, table)
 
 
 def snapshot_load(spark, d, table: str = "loans"):
+    """Replace a raw snapshot with a table's extract; returns the rows written."""
     rows = _snapshot_load(_table_extract(spark, d, table), work_dir(spark, f"raw_{table}"))
     return spark.createDataFrame([(rows,)], "rows bigint")
 
 
 def replicate_tables(spark, d):
+    """Copy the operational tables to a new raw layer in order; report each table's outcome."""
     report, _ok = _replicate(spark, d, work_dir(spark, "raw_layer"))
     return report
