@@ -183,3 +183,65 @@ def test_reconciliation_and_sample(spark):
                                                   .withColumn("landed_at", F.lit(T0))),
                             spark.createDataFrame([(7, "T")], "id bigint, title string"), min_reviews=1, k=5)
     assert [(r.rank, r.book_id, r.title, r.rated) for r in top.collect()] == [(1, 7, "T", 4)]
+
+
+def test_document_reports_match_python_reading(spark):
+    import json
+
+    scale = "sf0.01"
+    rows = _extract(scale)
+    d = spark.read.parquet(f"{data_dir(scale)}/review_files.parquet")
+    staged_docs = [doc for _, _, doc in ref.doc_rows(ref.staged(rows))]
+    spark_docs = documents_of(parse_bodies(staged_files(d)))
+
+    def head(doc):
+        ga = ref.get(doc, "generated_at")
+        return (ref.whole(ref.get(doc, "book_id")), ref.text(ref.get(doc, "isbn")), ref.text(ref.get(doc, "title")),
+                ref.text(ref.get(doc, "export_batch_id")), dt.datetime.fromisoformat(ga) if ga else None)
+
+    got = R.variant_project(spark_docs).drop("reviews_array").collect()
+    assert normalise(got) == normalise([head(doc) for doc in staged_docs])
+
+    books = spark.read.parquet(f"{data_dir(scale)}/books.parquet")
+    catalog = {r.id: r.isbn for r in books.collect()}
+    norm = lambda x: None if x is None else x.replace("-", "").replace(" ", "")
+    mism = defaultdict(int)
+    for doc in staged_docs:
+        b, isbn = head(doc)[:2]
+        if b not in catalog or (catalog[b] is not None and norm(isbn) != norm(catalog[b])):
+            mism[(b, isbn, catalog.get(b))] += 1
+    want = [(b, i, c, n) for (b, i, c), n in mism.items()]
+    assert normalise(R.review_isbn_mismatch(spark_docs, books).collect()) == normalise(want)
+
+    # every well-formed delivery, not only the latest per name
+    all_docs = ref.doc_rows(rows)
+    occ = defaultdict(list)
+    for fn, la, doc in all_docs:
+        for r in ref.reviews_of(doc):
+            rid = ref.text(ref.get(r, "review_id"))
+            if rid is not None:
+                occ[rid].append((fn, la, json.dumps(r, sort_keys=True)))
+    want = []
+    for rid, xs in occ.items():
+        deliveries = {(fn, la) for fn, la, _ in xs}
+        if len(deliveries) > 1:
+            want.append((rid, len(deliveries), len({fn for fn, _, _ in xs}), min(la for _, la, _ in xs),
+                         max(la for _, la, _ in xs), len({c for _, _, c in xs}) > 1))
+    assert normalise(R.repeated_review_deliveries(d).collect()) == normalise(want)
+
+    per = defaultdict(lambda: [0, None])
+    for fn, la, doc in all_docs:
+        h = head(doc)
+        k = (fn, la, h[3])
+        per[k][0] += 1
+        if h[4] is not None and (per[k][1] is None or h[4] < per[k][1]):
+            per[k][1] = h[4]
+    batches = defaultdict(list)
+    for (fn, la, b), (n, gen) in per.items():
+        batches[b].append((la, n, None if gen is None else (la - gen)))
+    want = []
+    for b, xs in batches.items():
+        lags = [x[2] for x in xs if x[2] is not None]
+        want.append((b, len(xs), sum(x[1] for x in xs), min(x[0] for x in xs), max(x[0] for x in xs),
+                     (max(lags) // dt.timedelta(days=1)) if lags else None))
+    assert normalise(R.batch_arrival_lateness(d).collect()) == normalise(want)
