@@ -18,7 +18,7 @@ def test_job_matches_reference_sql(spark, name, scale):
 
 def test_odd_rows(spark):
     """The small extract with nulls, repeated rows and repeated keys gives the same answers."""
-    folder = data_dir("sf0.001").replace("sf0.001", "odd")
+    folder = data_dir("odd")
     con = duck(folder)
     bad = []
     for name in sorted(REFERENCE_SQL):
