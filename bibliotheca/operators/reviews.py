@@ -204,11 +204,14 @@ def batch_arrival_lateness(deliveries: DataFrame) -> DataFrame:
                     F.floor(F.col("_max_lag") / F.lit(86_400_000_000)).cast("int").alias("max_lag_days")))
 
 
-def approx_distinct_reviewers(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers(raw: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewer names per book.
 
     Sketches are merged map-side, so a book with millions of reviews costs one
-    fixed-size sketch per task in the shuffle.
+    fixed-size sketch per task in the shuffle. A relative error of 0.02 keeps
+    4,096 registers per book (0.01 would keep 16,384, four times the memory
+    per book in every task) and still puts about 95% of estimates within 4%
+    of the exact count; small counts are corrected by linear counting.
     """
     return (flatten_reviews(raw).where(F.col("reviewer_name").isNotNull())
             .groupBy("book_id")
