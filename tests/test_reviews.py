@@ -245,3 +245,19 @@ def test_document_reports_match_python_reading(spark):
         want.append((b, len(xs), sum(x[1] for x in xs), min(x[0] for x in xs), max(x[0] for x in xs),
                      (max(lags) // dt.timedelta(days=1)) if lags else None))
     assert normalise(R.batch_arrival_lateness(d).collect()) == normalise(want)
+
+
+def test_reviewer_estimate_accuracy_at_large_counts(spark):
+    # Made-up reviews: 200 books with 1,000 to 10,950 distinct reviewer names each.
+    n = F.col("id")
+    book = (n % 200).alias("book_id")
+    rows = spark.range(0, 1_200_000).select(book, F.concat(F.lit("name-"), (n % 11_000).cast("string")).alias("r"))
+    rows = rows.where((F.col("r").substr(6, 10).cast("int")) < 1_000 + F.col("book_id") * 50)
+    docs = rows.select(F.parse_json(F.to_json(F.struct(
+        F.col("book_id"), F.array(F.struct(F.col("r").alias("reviewer_name"))).alias("reviews")))).alias("raw_data"))
+    est = {r.book_id: r.reviewers_estimate for r in R.approx_distinct_reviewers(docs).collect()}
+    exact = {r.book_id: r.n for r in rows.groupBy("book_id").agg(F.countDistinct("r").alias("n")).collect()}
+    assert set(est) == set(exact)
+    close = sum(abs(est[b] - exact[b]) <= max(1, 0.05 * exact[b]) for b in exact)
+    assert close >= 0.95 * len(exact)
+    assert all(abs(est[b] - exact[b]) <= max(2, 0.2 * exact[b]) for b in exact)
