@@ -173,7 +173,6 @@ def staging_refresh(spark: SparkSession, raw_table: str, staging_table: str, fla
     return write_snapshot(staging_rows(raw, _ts(flattened_at)), staging_table)
 
 
-
 def documents_for_reports(deliveries: DataFrame) -> DataFrame:
     """Documents as the quarantine load would load them, without writing them."""
     return documents_of(parse_bodies(staged_files(deliveries)))

@@ -78,19 +78,19 @@ def parse_bodies(deliveries: DataFrame) -> DataFrame:
         "_split", split_json_values_udf(F.when(~F.col("_single"), F.col("body"))))
     root = F.expr("try_variant_get(_wrapped, '$[0]', 'variant')")
     single_docs = F.coalesce(F.try_variant_get(root, "$", "array<variant>"), F.array(root))
-    roots = F.expr("transform(_split.values, x -> try_parse_json(x))")
-    multi_docs = F.expr(
-        "flatten(transform(transform(_split.values, x -> try_parse_json(x)), "
-        "r -> coalesce(try_variant_get(r, '$', 'array<variant>'), array(r))))")
-    bad_value = F.exists(roots, lambda r: r.isNull())
+    # Rare path: each top-level value found by the splitter, parsed once.
+    parsed = parsed.withColumn("_roots", F.expr("transform(_split.values, x -> try_parse_json(x))"))
+    multi_docs = F.flatten(F.transform(
+        "_roots", lambda r: F.coalesce(F.try_variant_get(r, "$", "array<variant>"), F.array(r))))
+    bad_value = F.exists("_roots", lambda r: r.isNull())
     error = (F.when(F.col("_single"), F.lit(None).cast("string"))
              .when(F.col("_split.error").isNotNull(), F.col("_split.error"))
              .when(bad_value, F.lit("malformed JSON: a value Spark cannot parse (duplicate key?)")))
     documents = F.when(F.col("_single"), single_docs).when(error.isNull(), multi_docs)
-    return (parsed
-            .withColumn("parse_error", error)
-            .withColumn("documents", documents)
-            .drop("_wrapped", "_single", "_split"))
+    # A second one-row generator keeps filters on the outcome above the Python
+    # step, so the splitter runs once per body rather than once per predicate.
+    outcome = F.inline(F.array(F.struct(error.alias("parse_error"), documents.alias("documents"))))
+    return parsed.select(*deliveries.columns, outcome)
 
 
 def documents_of(parsed: DataFrame) -> DataFrame:
