@@ -71,29 +71,34 @@ def catalog_book_details(books: DataFrame, book_authors: DataFrame, authors: Dat
 def coauthor_components(book_authors: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Clusters of authors connected through shared books.
 
-    Authors and books form a bipartite graph; a component's label is its
-    smallest author id. Each round every book takes the smallest label of its
-    authors and every author the smallest label of its books (both map-side
-    combined ``min`` aggregates, so no pairs of co-authors are ever built),
-    then labels jump to their label's label, which roughly halves the
-    remaining distance. Rounds repeat until no label changes; each round's
-    labels are checkpointed to cut the lineage.
+    Each book links its authors to the book's smallest author id (a star,
+    never all pairs of co-authors), which connects exactly the authors that
+    share books. A component's label is its smallest author id. Each round
+    every author takes the smallest label among itself and its star
+    neighbours (one join and one map-side combined ``min``), then labels jump
+    to their label's label, which roughly halves the remaining distance.
+    Rounds repeat until no label changes; each round's labels are
+    checkpointed to cut the lineage, and the previous label travels with each
+    row so spotting a change is a scan of the checkpoint.
     """
     spark = book_authors.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = book_authors.select("book_id", "author_id").distinct().checkpoint()
-    labels = edges.select("author_id").distinct().withColumn("label", F.col("author_id")).checkpoint()
+    pairs = book_authors.select("book_id", "author_id").distinct()
+    hubs = pairs.groupBy("book_id").agg(F.min("author_id").alias("hub"))
+    star = (pairs.join(hubs, "book_id").where(F.col("author_id") != F.col("hub"))
+            .select(F.col("author_id").alias("a"), F.col("hub").alias("b")))
+    links = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = pairs.select("author_id").distinct().withColumn("label", F.col("author_id")).checkpoint()
     for _ in range(max_rounds):
-        book_label = edges.join(labels, "author_id").groupBy("book_id").agg(F.min("label").alias("bl"))
-        via_books = edges.join(book_label, "book_id").groupBy("author_id").agg(F.min("bl").alias("nl"))
-        stepped = (labels.join(via_books, "author_id", "left")
+        seen = (links.join(labels.select(F.col("author_id").alias("b"), "label"), "b")
+                .groupBy("a").agg(F.min("label").alias("nl")))
+        stepped = (labels.join(seen.withColumnRenamed("a", "author_id"), "author_id", "left")
                    .select("author_id", F.col("label").alias("old"),
                            F.least("label", F.coalesce("nl", "label")).alias("label")))
         jump = stepped.select(F.col("author_id").alias("label"), F.col("label").alias("ll"))
         new = (stepped.join(jump, "label", "left")
                .select("author_id", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
                .checkpoint())
-        # The previous label travels with each row, so spotting a change is a scan of the checkpoint.
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("author_id", "label")
         if changed == 0:
