@@ -44,8 +44,14 @@ def _factors(first: int, last: int, places: int) -> list[str]:
 
 
 def _factor_array(first: int, last: int, decimal_type: str) -> Column:
+    """The factors as one literal array; each text is cast exactly to the decimal type.
+
+    Built as a single SQL expression: one call into the JVM instead of one
+    per element, and a single literal for the optimizer to fold.
+    """
     places = int(decimal_type.split(",")[1].rstrip(")"))
-    return F.array(*[F.lit(v).cast(decimal_type) for v in _factors(first, last, places)])
+    texts = ", ".join(f"'{v}'" for v in _factors(first, last, places))
+    return F.expr(f"CAST(ARRAY({texts}) AS ARRAY<{decimal_type.upper()}>)")
 
 
 _FINE = None
