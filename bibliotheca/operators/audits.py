@@ -58,8 +58,10 @@ def row_violations(table: str, df: DataFrame, kinds: set[str],
     if not rules:
         return df.sparkSession.createDataFrame(
             [], f"table string, kind string, rule string, column string, id bigint")
-    broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
-    return (df.select(idc.alias("id"), F.explode(broken).alias("v"))
+    # Exploding every rule slot and dropping the empty ones afterwards stays in
+    # generated code; a lambda filter over the array would be interpreted.
+    return (df.select(idc.alias("id"), F.explode(F.array(*rules)).alias("v"))
+            .where(F.col("v").isNotNull())
             .select(F.lit(table).alias("table"), "v.kind", "v.rule", "v.column", "id"))
 
 
@@ -100,42 +102,69 @@ def _key_text(cols: tuple[str, ...]) -> Column:
     return F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
 
 
-def key_repeats(table: str, df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Values of a key held by more than one row (NULL keys never count)."""
-    nonnull = F.lit(True)
+def _all_present(cols: tuple[str, ...]) -> Column:
+    out = F.lit(True)
     for col in cols:
-        nonnull = nonnull & F.col(col).isNotNull()
-    return (df.where(nonnull).groupBy(*cols).agg(F.count("*").alias("rows"))
-            .where(F.col("rows") > 1)
-            .select(F.lit(table).alias("table"), F.lit(",".join(cols)).alias("key_columns"),
-                    _key_text(cols).alias("value"), "rows"))
+        out = out & F.col(col).isNotNull()
+    return out
 
 
-def unique_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+def key_repeats(table: str, df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Values of one key held by more than one row (NULL keys never count)."""
+    return unique_key_audit({table: df}, keys={table: [cols]})
+
+
+def unique_key_audit(tables: Mapping[str, DataFrame],
+                     keys: Mapping[str, list[tuple[str, ...]]] | None = None) -> DataFrame:
+    """Values repeated in a primary key or unique column: ``table, key_columns, value, rows``.
+
+    Every key of every table becomes ``(table, key_columns, value)`` rows in
+    one union, counted by a single map-side combined aggregation, so the
+    whole audit costs one shuffle however many keys there are.
+    """
     frames = []
     for t, df in tables.items():
-        c = CONTRACTS[t]
-        frames.append(key_repeats(t, df, c.primary_key))
-        for col in c.unique:
-            frames.append(key_repeats(t, df, (col,)))
-    return _union(frames)
+        ks = keys[t] if keys else [CONTRACTS[t].primary_key] + [(c,) for c in CONTRACTS[t].unique]
+        values = [F.when(_all_present(k), F.struct(F.lit(",".join(k)).alias("key_columns"),
+                                                  _key_text(k).alias("value"))) for k in ks]
+        frames.append(df.select(F.lit(t).alias("table"), F.explode(F.array(*values)).alias("k"))
+                      .where(F.col("k").isNotNull())
+                      .select("table", "k.key_columns", "k.value"))
+    return (_union(frames).groupBy("table", "key_columns", "value").agg(F.count("*").alias("rows"))
+            .where(F.col("rows") > 1))
 
 
 def missing_parents(child_table: str, child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """Non-NULL child values without a parent id, with the number of child rows carrying each."""
-    per_value = (child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows")))
-    parents = parent.select(F.col("id").alias(column))
-    return (per_value.join(parents, column, "left_anti")
-            .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-                    F.col(column).cast("bigint").alias("missing_id"), "rows"))
+    return _missing([(child_table, child, column, "parent", parent)])
+
+
+def _missing(refs: list[tuple[str, DataFrame, str, str, DataFrame]]) -> DataFrame:
+    """References ``(child table, child, column, parent name, parent)`` checked together.
+
+    Child values are counted per (table, column, value) in one aggregation;
+    parents contribute their ids tagged with their name; one anti-join on
+    (parent, id) finds the values with no parent. Both sides hold one row
+    per distinct value, so a value carried by many child rows costs nothing
+    extra in the join.
+    """
+    children, parents, seen = [], [], set()
+    for child_table, child, column, parent_name, parent in refs:
+        children.append(child.where(F.col(column).isNotNull())
+                        .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
+                                F.lit(parent_name).alias("parent"), F.col(column).cast("bigint").alias("id")))
+        if parent_name not in seen:
+            seen.add(parent_name)
+            parents.append(parent.select(F.lit(parent_name).alias("parent"), F.col("id").cast("bigint").alias("id")))
+    counted = _union(children).groupBy("child_table", "child_column", "parent", "id").agg(F.count("*").alias("rows"))
+    return (counted.join(_union(parents).distinct(), ["parent", "id"], "left_anti")
+            .select("child_table", "child_column", F.col("id").alias("missing_id"), "rows"))
 
 
 def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    frames = []
-    for t, df in tables.items():
-        for col, parent in CONTRACTS[t].foreign_keys:
-            frames.append(missing_parents(t, df, col, tables[parent]))
-    return _union(frames)
+    refs = [(t, df, col, parent, tables[parent])
+            for t, df in tables.items() for col, parent in CONTRACTS[t].foreign_keys]
+    return _missing(refs)
 
 
 def constraint_audit_all(tables: Mapping[str, DataFrame]) -> DataFrame:
