@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from bibliotheca.functions.text import strip_ws
-from bibliotheca.session import ensure_checkpoint_dir
+from bibliotheca.operators.components import connected_components
 
 
 def _links(book_authors: DataFrame, books: DataFrame) -> DataFrame:
@@ -68,43 +68,19 @@ def catalog_book_details(books: DataFrame, book_authors: DataFrame, authors: Dat
                     F.coalesce("available_copies", F.lit(0)).cast("bigint").alias("available_copies")))
 
 
-def coauthor_components(book_authors: DataFrame, max_rounds: int = 100) -> DataFrame:
+def coauthor_components(book_authors: DataFrame) -> DataFrame:
     """Clusters of authors connected through shared books.
 
     Each book links its authors to the book's smallest author id (a star,
     never all pairs of co-authors), which connects exactly the authors that
-    share books. A component's label is its smallest author id. Each round
-    every author takes the smallest label among itself and its star
-    neighbours (one join and one map-side combined ``min``), then labels jump
-    to their label's label, which roughly halves the remaining distance.
-    Rounds repeat until no label changes; each round's labels are
-    checkpointed to cut the lineage, and the previous label travels with each
-    row so spotting a change is a scan of the checkpoint.
+    share books. A component's label is its smallest author id; an author
+    without co-authors is a component of one.
     """
-    spark = book_authors.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = book_authors.select("book_id", "author_id").distinct()
     hubs = pairs.groupBy("book_id").agg(F.min("author_id").alias("hub"))
-    star = (pairs.join(hubs, "book_id").where(F.col("author_id") != F.col("hub"))
-            .select(F.col("author_id").alias("a"), F.col("hub").alias("b")))
-    links = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = pairs.select("author_id").distinct().withColumn("label", F.col("author_id")).checkpoint()
-    for _ in range(max_rounds):
-        seen = (links.join(labels.select(F.col("author_id").alias("b"), "label"), "b")
-                .groupBy("a").agg(F.min("label").alias("nl")))
-        stepped = (labels.join(seen.withColumnRenamed("a", "author_id"), "author_id", "left")
-                   .select("author_id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = stepped.select(F.col("author_id").alias("label"), F.col("label").alias("ll"))
-        new = (stepped.join(jump, "label", "left")
-               .select("author_id", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-               .checkpoint())
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("author_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("author_id", F.col("label").alias("component_id"), "component_size"))
+    labels = connected_components(pairs.join(hubs, "book_id"), "author_id", "hub")
+    own = F.coalesce("component", "author_id").alias("component_id")
+    members = (pairs.select("author_id").distinct()
+               .join(labels.withColumnRenamed("node", "author_id"), "author_id", "left").select("author_id", own))
+    sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return members.join(sizes, "component_id").select("author_id", "component_id", "component_size")
