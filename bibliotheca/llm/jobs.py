@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bibliotheca.llm.decontamination import contamination
 from bibliotheca.llm.language import fit_languages, identify_language
+from bibliotheca.llm.mixing import mixed
 from bibliotheca.llm.near_duplicates import near_duplicate_classes
+from bibliotheca.llm.ngram_model import fit_bigrams, score_texts
+from bibliotheca.llm.repeated_lines import without_repeated_lines
+from bibliotheca.llm.sharding import shuffled_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +48,34 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 def is_contaminated(n_hit: str, n_words: str) -> Column:
     """Whether a twentieth of the words or more are part of benchmark items."""
     return (F.col(n_hit) > 0) & (20 * F.col(n_hit) >= F.col(n_words))
+
+
+def shard_report(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle, with equal counts."""
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shuffled_shards(rows, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources to their target weights takes."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    return mixed(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents or lines hold already."""
+    return (without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_lines", "n_removed", "text"))
+
+
+def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    out = held_out("doc_id", 7, 2)
+    model = fit_bigrams(docs.where(~out))
+    return (score_texts(docs.select("doc_id", out.alias("held_out"), "text"), model)
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    "base_score", "score", "perplexity"))
