@@ -9,6 +9,8 @@ from bibliotheca.llm.language import fit_languages, identify_language
 from bibliotheca.llm.mixing import mixed
 from bibliotheca.llm.near_duplicates import near_duplicate_classes
 from bibliotheca.llm.ngram_model import fit_bigrams, score_texts
+from bibliotheca.llm.page_text import extract_main_text, fit_classifier
+from bibliotheca.llm.personal_data import KINDS, personal_data
 from bibliotheca.llm.repeated_lines import without_repeated_lines
 from bibliotheca.llm.sharding import shuffled_shards
 
@@ -79,3 +81,22 @@ def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
     return (score_texts(docs.select("doc_id", out.alias("held_out"), "text"), model)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                     "base_score", "score", "perplexity"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the places of it and of words that reveal it."""
+    found = personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    names = F.array(*[F.lit(k) for k in KINDS])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(i).alias(f"n_{KINDS[i]}") for i in range(4)],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return (extract_main_text(pages.select("page_id", "url", "html"), fit_classifier(pages))
+            .select("page_id", "url", "text", "n_chars"))
