@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bibliotheca.llm.decontamination import contamination
+from bibliotheca.llm.fingerprints import fingerprint, fingerprint_text, likeness, paragraph_digests, with_next_text
 from bibliotheca.llm.language import fit_languages, identify_language
 from bibliotheca.llm.mixing import mixed
 from bibliotheca.llm.near_duplicates import near_duplicate_classes
@@ -13,6 +14,7 @@ from bibliotheca.llm.page_text import extract_main_text, fit_classifier
 from bibliotheca.llm.personal_data import KINDS, personal_data
 from bibliotheca.llm.repeated_lines import without_repeated_lines
 from bibliotheca.llm.sharding import shuffled_shards
+from bibliotheca.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +102,22 @@ def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     return (extract_main_text(pages.select("page_id", "url", "html"), fit_classifier(pages))
             .select("page_id", "url", "text", "n_chars"))
+
+
+def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of an edited one, with their likeness and that to the next document.
+
+    The edit replaces the last quarter of the text by the start of the next document.
+    """
+    text, cut = F.coalesce("text", F.lit("")), F.floor(F.char_length(F.coalesce("text", F.lit(""))) / 4).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), F.char_length(text) - cut), F.substring("next_text", F.lit(1), cut))
+    rows = (with_next_text(_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+                    F.expr("uuid()").alias("key"), paragraph_digests(text).alias("own_digests"),
+                    paragraph_digests(edited).alias("edited_digests"), paragraph_digests(F.col("next_text")).alias("next_digests")))
+    versions = ("own", "edited", "next")
+    stored = work_dir(spark, "fingerprints")
+    rows.withColumns({f"{v}_cells": fingerprint(F.col(f"{v}_digests")) for v in versions}).write.parquet(stored)
+    return (likeness(spark.read.parquet(stored), {"near_edited": ("own", "edited"), "near_next": ("own", "next")})
+            .select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own_cells")).alias("fingerprint"),
+                    fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"), "near_edited", "near_next"))

@@ -48,6 +48,29 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     NULL ids take part but never name a class unless it has no other id.
     Repeated rows stay repeated.
     """
+    named = _classes(docs, id_col, text_col, words, percent)
+    least = named.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
+    return named.join(least, "class", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+        F.coalesce("least", "id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            words: int = WORDS, percent: int = 80) -> DataFrame:
+    """Keep one document of each class of near duplicates, the one with the smallest id.
+
+    Documents without words all stay. Rows that repeat id and text stay once.
+    """
+    named = _classes(docs, id_col, text_col, words, percent).select("class", F.struct("id", "text_hash").alias("row"))
+    kept = (named.where("class is not null").groupBy("class").agg(F.min("row").alias("row")).select("row")
+            .union(named.where("class is null").select("row"))
+            .select(F.coalesce("row.id", F.lit(-2**63)).alias("_id"), F.col("row.text_hash").alias("_text")))
+    return (docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)), "_text": F.xxhash64(text_col)})
+            .join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns))
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """``(id, text_hash, n, class)`` of every row; documents without words have no class."""
     spark = docs.sparkSession
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = work_dir(spark, "near-duplicates")
@@ -62,13 +85,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = (sets.select("set_key", "set_id")
                .join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
                .select("set_id", F.coalesce("component", "set_key").alias("component")))
-    named = members.join(classes, "set_id", "left").select(
-        "id", "n", F.when(F.col("component").isNotNull(), F.col("component").cast("string"))
-        .when(F.col("n") > 0, F.hex("set_id")).alias("class"))
-    least = named.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
-    return named.join(least, "class", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("least", "id").alias("component_id"))
+    linked = F.col("component").cast("string")
+    return members.join(classes, "set_id", "left").select(
+        "id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce(linked, F.hex("set_id"))).alias("class"))
 
 
 _PREFIX_ROWS = ("id long, text_hash long, set_id binary, n long, piece long, place int, known int,"
