@@ -16,10 +16,10 @@ from bibliotheca.session import ensure_checkpoint_dir
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Label every linked node with the smallest node of its component.
+    """Label linked nodes with the smallest node of their component.
 
-    Returns ``(node, component)``, one row per node that has a link to another
-    node. Links may repeat, come in either direction or join a node to itself;
+    Returns ``(node, component)``, one row per node that links connect to a
+    smaller one; the smallest node of a component has no row of its own. Links may repeat, come in either direction or join a node to itself;
     links with a NULL end are ignored.
     """
     ensure_checkpoint_dir(links.sparkSession)
