@@ -5,17 +5,21 @@ A grouped prefix join in four steps, each exact:
 1. *Who can match at all.* In any fixed order, two sets similar enough share
    more than ``excess`` of their first ``prefix`` shingles. Tasks send those
    shingles, packed and with repeats inside a task sent once, to the task that
-   owns their hash range; documents with too few shared ones drop out. That is
-   nearly the whole corpus, so only the rest is looked at closely.
+   owns their hash range; documents with too few shared ones drop out. The
+   rest do the same once more with all their shingles. That leaves documents
+   which share nearly all they have, and only they are looked at closely.
 2. *Groups.* The rest order their shingles rarest first. Documents with the
    same prefix and size form one group, which is indexed once.
 3. *Lists.* Groups that share a prefix shingle form a list. Lists of the same
    groups are kept once, since near copies share hundreds of shingles.
 4. *Members.* Lists expand to their documents, cut into blocks of bounded
    size, and each pair of blocks is verified exactly as one matrix product.
-   Long lists first connect members inside blocks; then only documents
-   outside the list's largest component meet the others, so a group of
-   thousands of near copies needs no pass over all of its pairs.
+   At first every document goes to its longest list alone and meets its block.
+   Then only lists whose documents aren't all connected are left, and only
+   documents outside a list's largest component meet the others, so a group
+   of thousands of near copies needs no pass over all of its pairs. They meet
+   as bitmaps, which can only understate how much two sets differ; the few
+   pairs these leave are compared exactly.
 
 Documents with equal sets are one set throughout.
 """
@@ -23,6 +27,7 @@ Documents with equal sets are one set throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,6 +40,7 @@ from bibliotheca.operators.components import connected_components
 from bibliotheca.session import work_dir
 
 BLOCK = 256
+_BITS = 2048
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -71,16 +77,12 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """``(id, text_hash, n, class)`` of every row; documents without words have no class."""
-    spark = docs.sparkSession
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = work_dir(spark, "near-duplicates")
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                 F.col(text_col).cast("binary").alias("text"))
-     .mapInArrow(lambda batches: _prefixes(batches, words, percent, shards), _PREFIX_ROWS)
-     .write.parquet(folder))
-    rows = spark.read.parquet(folder)
-    members = rows.where("shard is null").select("id", "text_hash", "set_id", "n", "piece", "place", "known")
-    sets = _candidate_sets(docs, rows.where("shard is not null"), members, id_col, text_col, words, percent)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                        F.col(text_col).cast("binary").alias("text"),
+                        F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("row_key"))
+    members, chosen = _may_match(texts, words, percent)
+    _, chosen = _may_match(texts, words, percent, _bitmap(chosen))
+    sets = _full_sets(texts, words, _bitmap(chosen))
     links = _links(sets, percent)
     classes = (sets.select("set_key", "set_id")
                .join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -90,8 +92,33 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
         "id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce(linked, F.hex("set_id"))).alias("class"))
 
 
-_PREFIX_ROWS = ("id long, text_hash long, set_id binary, n long, piece long, place int, known int,"
+def _may_match(texts: DataFrame, words: int, percent: int, among: Bitmap | None = None) -> tuple[DataFrame, DataFrame]:
+    """All documents, and the row keys of those that share enough shingles with others to match any.
+
+    Looks at the leading shingles of every document, or at all shingles of the
+    documents marked in ``among``.
+    """
+    spark = texts.sparkSession
+    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = work_dir(spark, "near-duplicates")
+    texts.mapInArrow(lambda batches: _packed(batches, words, percent, shards, among), _PACKED_ROWS).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    members = rows.where("shard is null").select("id", "text_hash", "row_key", "set_id", "n", "piece", "place", "known")
+    shared = (rows.where("shard is not null").select("shard", "piece", "shingles", "places").groupBy("shard")
+              .applyInPandas(_shared, "piece long, place int, shared int")
+              .groupBy("piece", "place").agg(F.sum("shared").alias("shared")))
+    # prefixes have a tenth more than must hold one shared shingle, so they share a tenth of the smaller set more
+    needed = _least_shared(percent) if among else 1 + F.floor(_least_shared(percent) / 10)
+    chosen = (members.where("n > 0").join(shared, ["piece", "place"], "left")
+              .where(F.col("known") + F.coalesce("shared", F.lit(0)) >= needed)
+              .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key").checkpoint())
+    return members, chosen
+
+
+_PACKED_ROWS = ("id long, text_hash long, row_key long, set_id binary, n long, piece long, place int, known int,"
                 " shard int, shingles binary, places binary")
+#: Stands for the place of a shingle that several documents of a piece hold.
+_MANY = 65535
 
 
 def _least_shared(percent: int) -> Column:
@@ -99,19 +126,21 @@ def _least_shared(percent: int) -> Column:
     return F.ceil(F.col("n") * percent / 100)
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and for each piece of the input and shard a row of packed prefix shingles."""
-    schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("set_id", pa.binary()), ("n", pa.int64()),
+def _packed(batches: Iterator[pa.RecordBatch], words: int, percent: int, shards: int,
+            among: Bitmap | None) -> Iterator[pa.RecordBatch]:
+    """A row for each document, and for each piece of the input and shard a row of packed shingles."""
+    schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("row_key", pa.int64()), ("set_id", pa.binary()), ("n", pa.int64()),
                         ("piece", pa.int64()), ("place", pa.int32()), ("known", pa.int32()),
                         ("shard", pa.int32()), ("shingles", pa.binary()), ("places", pa.binary())])
-    for batch in pieces(batches, "text"):
+    for batch in pieces(_marked(batches, among), "text"):
         sets = shingle_sets(batch.column("text"), words)
         digests = [set_digest(s) for s in sets]
         first = {d: i for i, d in reversed(list(enumerate(digests)))}
         # names the piece by what is in it: a task that runs again gives the same rows
-        piece = int.from_bytes(set_digest(np.frombuffer(b"".join(digests) + batch.column("text_hash").to_numpy()
+        piece = int.from_bytes(set_digest(np.frombuffer(b"".join(digests) + batch.column("row_key").to_numpy()
                                                         .tobytes(), np.uint8))[:8], "big", signed=True)
-        heads = [s[:len(s) * (100 - percent) // 100 + 1 + len(s) // 10] if first[d] == i else s[:0]
+        length = lambda n: n if among else n * (100 - percent) // 100 + 1 + n // 10
+        heads = [s[:length(len(s))] if first[d] == i else s[:0]
                  for i, (s, d) in enumerate(zip(sets, digests))]
         shingles = np.concatenate(heads)
         owner = np.repeat(np.arange(len(heads), dtype=np.int32), [len(h) for h in heads])
@@ -120,10 +149,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, shard
         new = np.append(shingles[1:] != shingles[:-1], True) if len(shingles) else np.empty(0, bool)
         alone = new & np.append(True, new[:-1])[:len(new)]
         known = np.bincount(owner[~alone], minlength=len(sets)).astype(np.int32)
-        owner = np.where(alone, owner, -1)[new]
+        owner = np.where(alone, owner, _MANY)[new].astype(np.uint16)
         shingles = shingles[new]
         yield pa.RecordBatch.from_arrays([
-            batch.column("id"), batch.column("text_hash"), pa.array(digests, pa.binary()),
+            *[batch.column(c) for c in ("id", "text_hash", "row_key")], pa.array(digests, pa.binary()),
             pa.array([len(s) for s in sets], pa.int64()), pa.array(np.full(len(sets), piece)),
             pa.array(np.arange(len(sets), dtype=np.int32)), pa.array(known),
             pa.nulls(len(sets), pa.int32()), *[pa.nulls(len(sets), pa.binary())] * 2], schema=schema)
@@ -135,7 +164,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, shard
         if parts:
             empty = [pa.nulls(len(parts), f.type) for f in schema]
             yield pa.RecordBatch.from_arrays(
-                [*empty[:4], pa.array(np.full(len(parts), piece)), *empty[5:7],
+                [*empty[:5], pa.array(np.full(len(parts), piece)), *empty[6:8],
                  pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary()),
                  pa.array([p[2] for p in parts], pa.binary())], schema=schema)
 
@@ -144,41 +173,57 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     """Count, for each document of one shard, the prefix shingles that other rows hold too."""
     shingles = [np.frombuffer(x, np.uint32) for x in group["shingles"]]
     piece = np.repeat(group["piece"].to_numpy(), [len(x) for x in shingles])
-    place = np.concatenate([np.frombuffer(x, np.int32) for x in group["places"]])
+    place = np.concatenate([np.frombuffer(x, np.uint16) for x in group["places"]]).astype(np.int32)
     shingles = np.concatenate(shingles)
     order = np.argsort(shingles, kind="stable")
     ordered = shingles[order]
     same = ordered[1:] == ordered[:-1]
     found = order[np.append(same, False) | np.append(False, same)]
-    found = found[place[found] >= 0]
+    found = found[place[found] != _MANY]
     return (pd.DataFrame({"piece": piece[found], "place": place[found]})
             .value_counts().rename("shared").reset_index().astype({"shared": "int32"}))
 
 
-def _candidate_sets(docs: DataFrame, packed: DataFrame, members: DataFrame, id_col: str, text_col: str,
-                    words: int, percent: int) -> DataFrame:
-    """The full sets of all documents that may match another: one row per set."""
-    shared = (packed.select("shard", "piece", "shingles", "places").groupBy("shard")
-              .applyInPandas(_shared, "piece long, place int, shared int")
-              .groupBy("piece", "place").agg(F.sum("shared").alias("shared")))
-    # prefixes have a tenth more than must hold one shared shingle, so they share a tenth of the smaller set more
-    needed = 1 + F.floor(_least_shared(percent) / 10)
-    chosen = (members.where("n > 0").join(shared, ["piece", "place"], "left")
-              .where(F.col("known") + F.coalesce("shared", F.lit(0)) >= needed)
-              .groupBy("set_id").agg(F.min(F.struct(F.coalesce("id", F.lit(0)).alias("id"), "text_hash")).alias("one"))
-              .select("one.*"))
+class Bitmap(NamedTuple):
+    """Marked row keys. Keys that share a mark by chance are looked at in vain, so its size bears on speed alone."""
+
+    bits: int
+    words: np.ndarray
+
+
+def _bitmap(rows: DataFrame) -> Bitmap:
+    """Mark the row keys in a bitmap of 32 MB at most."""
+    bits = 1 << min(28, max(16, (8 * rows.count()).bit_length()))
+    place = F.col("row_key").bitwiseAND(bits - 1)
+    marks = rows.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))).alias("mark")).toPandas()
+    words = np.zeros(bits // 64, np.int64)
+    words[marks["word"]] = marks["mark"]
+    return Bitmap(bits, words.view(np.uint64))
+
+
+def _marked(batches: Iterator[pa.RecordBatch], among: Bitmap | None) -> Iterator[pa.RecordBatch]:
+    """The marked rows of each batch, or all."""
+    for batch in batches:
+        if among:
+            place = batch.column("row_key").to_numpy().view(np.uint64) & np.uint64(among.bits - 1)
+            mark = among.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
+            batch = batch.filter(pa.array(mark == 1))
+        if len(batch):
+            yield batch
+
+
+def _full_sets(texts: DataFrame, words: int, among: Bitmap) -> DataFrame:
+    """The full sets of the marked documents, one row per set."""
 
     def full(batches):
-        for batch in pieces(batches, "text"):
+        for batch in pieces(_marked(batches, among), "text"):
             sets = shingle_sets(batch.column("text"), words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_digest(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "n", "shingles"])
 
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"), F.col(text_col).cast("binary").alias("text"),
-                        F.xxhash64(text_col).alias("text_hash"))
-    return (texts.join(chosen, ["id", "text_hash"], "left_semi").select("text")
-            .mapInArrow(full, "set_id binary, n long, shingles array<long>")
+    return (texts.select("text", "row_key").mapInArrow(full, "set_id binary, n long, shingles array<long>").where("n > 0")
             .select(F.xxhash64("set_id").alias("set_key"), "set_id", "n", "shingles").dropDuplicates(["set_key"]).checkpoint())
 
 
@@ -202,18 +247,20 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .where("size > 1").groupBy("size", "x", "y").agg(F.min("list").alias("list")).select("list", "size"))
     listed = (postings.join(lists, "list").join(indexed.select("group", "set_key"), "group")
               .select("list", "size", "set_key").checkpoint())
+    longest = listed.groupBy("set_key").agg(F.max(F.struct("size", "list")).alias("longest")).select("set_key", "longest.*")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", "list"), blocks).cast("int").alias("block")
-    near = _verified(listed.select("list", block, F.lit(0).alias("other"), F.lit(True).alias("asks"),
-                                   F.lit(0).cast("long").alias("component"), "set_key"), sets, percent).checkpoint()
-    long_lists = listed.where(F.col("size") > BLOCK)
-    if long_lists.isEmpty():
-        return near
-    return near.union(_verified(_across(long_lists, connected_components(near)), sets, percent))
+    near = _verified(longest.select("list", block, F.lit(0).alias("other"), F.lit(True).alias("asks"),
+                                    F.lit(0).cast("long").alias("component"), "set_key"), sets, percent).checkpoint()
+    close = _maybe_close(_across(listed, connected_components(near)), sets, percent)
+    one, two = (sets.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
+    shared, both = F.size(F.array_intersect("a_shingles", "b_shingles")), F.size("a_shingles") + F.size("b_shingles")
+    exact = close.join(one, "a").join(two, "b").where(100 * shared >= percent * (both - shared)).select("a", "b")
+    return near.union(exact)
 
 
 def _across(listed: DataFrame, components: DataFrame) -> DataFrame:
-    """Pair the blocks of each long list's odd members with the blocks of all its members.
+    """Pair the blocks of each list's odd members with the blocks of all its members.
 
     Odd members are those outside the list's largest component; every pair
     of members that aren't connected yet holds at least one of them.
@@ -238,6 +285,31 @@ def _across(listed: DataFrame, components: DataFrame) -> DataFrame:
             .select("list", "role.*", "component", "set_key"))
 
 
+def _maybe_close(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of unconnected members of two blocks that their bitmaps don't rule out.
+
+    Each shingle flips one bit, so two sets differ in at least as many shingles
+    as their bitmaps do in bits.
+    """
+
+    @F.pandas_udf("binary")
+    def bitmap(shingles: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(np.bincount(s & (_BITS - 1), minlength=_BITS) & 1).tobytes() for s in shingles])
+
+    def pairs(group: pd.DataFrame) -> pd.DataFrame:
+        flipped = 1 - 2 * np.unpackbits(np.frombuffer(b"".join(group["bitmap"]), np.uint8)).reshape(-1, _BITS).astype(np.float32)
+        keys, size, component = (group[c].to_numpy() for c in ("set_key", "n", "component"))
+        ask = np.flatnonzero(group["asks"])
+        differing = (_BITS - flipped[ask] @ flipped.T) / 2
+        i, j = np.nonzero(((100 + percent) * differing <= (100 - percent) * (size[ask][:, None] + size[None, :]))
+                          & (component[ask][:, None] != component[None, :]))
+        a, b = keys[ask[i]], keys[j]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+    sketches = sets.select("set_key", "n", bitmap("shingles").alias("bitmap")).checkpoint()
+    return (rows.join(sketches, "set_key").groupBy("list", "block", "other").applyInPandas(pairs, "a long, b long").distinct())
+
+
 def _verified(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the asking members of each pair of blocks with all others in it."""
 

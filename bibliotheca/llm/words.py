@@ -103,10 +103,10 @@ def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose ``column`` holds about ``size`` bytes (one row at least)."""
+    """Cut batches into runs of rows whose ``column`` holds about ``size`` bytes (1 to 50,000 rows)."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(lengths, dtype=np.int64) // size
+        group = np.cumsum(lengths + size // 50_000 + 1, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(lengths)]
         for lo, hi in zip(edges, edges[1:]):
             if hi > lo:
