@@ -19,7 +19,11 @@ def _date(d) -> Column:
 
 
 def unique_loans(loans: DataFrame) -> DataFrame:
-    """One row per loan id (repeated extract rows are exact copies)."""
+    """One row per loan id (repeated extract rows are exact copies).
+
+    Filter loans before this, not after: copies pass or fail together, and only
+    a filter below the aggregate reaches the Parquet scan.
+    """
     return loans.dropDuplicates(["id"])
 
 
@@ -75,14 +79,14 @@ def top_books_by_loans(loans: DataFrame, copies: DataFrame, editions: DataFrame,
 
 def overdue_open_loans(loans: DataFrame, as_of) -> DataFrame:
     a = _date(as_of)
-    return (unique_loans(loans)
-            .where(F.col("returned_at").isNull() & (F.col("due_date") < a))
+    return (unique_loans(loans.where(F.col("returned_at").isNull() & (F.col("due_date") < a)))
             .select(F.col("id").alias("loan_id"), "copy_id", "user_id", "due_date",
                     F.datediff(a, F.col("due_date")).alias("days_overdue")))
 
 
 def loans_before_registration(loans: DataFrame, users: DataFrame) -> DataFrame:
-    reg = users.select(F.col("id").alias("user_id"), "registered_at").dropDuplicates(["user_id"])
+    # user ids are unique; without an aggregate on them the join can split a hot borrower
+    reg = users.select(F.col("id").alias("user_id"), "registered_at")
     return (unique_loans(loans).join(reg, "user_id")
             .where(F.col("loan_date") < F.col("registered_at"))
             .select(F.col("id").alias("loan_id"), "user_id", "loan_date", "registered_at",
@@ -91,7 +95,7 @@ def loans_before_registration(loans: DataFrame, users: DataFrame) -> DataFrame:
 
 def open_loans(loans: DataFrame) -> DataFrame:
     """Loans not yet returned, read from the loans themselves (never from copy status)."""
-    return unique_loans(loans).where(F.col("returned_at").isNull())
+    return unique_loans(loans.where(F.col("returned_at").isNull()))
 
 
 def open_loans_by_copy(loans: DataFrame, copy_ids: DataFrame) -> DataFrame:
@@ -221,7 +225,8 @@ def copy_utilization(loans: DataFrame, copies: DataFrame, period_start, period_e
     """
     ps, pe = _date(period_start), _date(period_end)
     length = F.datediff(pe, ps) + 1
-    l = unique_loans(loans).where(F.col("returned_at").isNull() | (F.col("returned_at") >= F.col("loan_date")))
+    l = unique_loans(loans.where((F.col("returned_at").isNull() | (F.col("returned_at") >= F.col("loan_date")))
+                                 & (F.col("loan_date") <= pe) & (F.col("returned_at").isNull() | (F.col("returned_at") >= ps))))
     counts = (l.where(F.col("loan_date").between(ps, pe))
               .groupBy("copy_id").agg(F.count("*").alias("loans")))
     # Occupied days as offsets from the period start, inclusive, clipped to the period.

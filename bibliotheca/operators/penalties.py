@@ -42,7 +42,7 @@ def issue_late_penalties(loans: DataFrame, penalties: DataFrame, as_of) -> DataF
     """
     already = (penalties.where(fold_case(strip_ws("reason")) == LATE_REASON)
                .select(F.col("loan_id").alias("id")))
-    late = (unique_loans(loans).where(F.col("returned_at") > F.col("due_date"))
+    late = (unique_loans(loans.where(F.col("returned_at") > F.col("due_date")))
             .join(already, "id", "left_anti")
             .select(F.col("id").alias("loan_id")))
     numbered = assign_identity(late, "loan_id", max_id(penalties))
@@ -137,8 +137,7 @@ def fee_overflow_report(penalties: DataFrame, as_of) -> DataFrame:
 
 def overdue_replacement_exposure(loans: DataFrame, copies: DataFrame, editions: DataFrame, as_of) -> DataFrame:
     a = _date(as_of)
-    overdue = (unique_loans(loans)
-               .where(F.col("returned_at").isNull() & (F.col("due_date") < a))
+    overdue = (unique_loans(loans.where(F.col("returned_at").isNull() & (F.col("due_date") < a)))
                .select("user_id", "copy_id"))
     cost = (copies.select(F.col("id").alias("copy_id"), "edition_id")
             .join(editions.select(F.col("id").alias("edition_id"), "replacement_cost"), "edition_id")
@@ -153,8 +152,7 @@ def overdue_replacement_exposure(loans: DataFrame, copies: DataFrame, editions:
 def unpenalized_late_returns(loans: DataFrame, penalties: DataFrame, cutoff) -> DataFrame:
     c = _date(cutoff)
     penalized = penalties.select(F.col("loan_id").alias("id"))
-    return (unique_loans(loans)
-            .where((F.col("returned_at") > F.col("due_date")) & (F.col("returned_at") < c))
+    return (unique_loans(loans.where((F.col("returned_at") > F.col("due_date")) & (F.col("returned_at") < c)))
             .join(penalized, "id", "left_anti")
             .select(F.col("id").alias("loan_id"), "user_id", "due_date", "returned_at",
                     F.datediff("returned_at", "due_date").alias("days_late")))
@@ -168,7 +166,7 @@ def penalty_issue_backlog(loans: DataFrame, penalties: DataFrame) -> DataFrame:
     """
     issued = (penalties.where(fold_case(strip_ws("reason")) == LATE_REASON)
               .select(F.col("loan_id").alias("id")).distinct().withColumn("_has", F.lit(True)))
-    late = (unique_loans(loans).where(F.col("returned_at") > F.col("due_date"))
+    late = (unique_loans(loans.where(F.col("returned_at") > F.col("due_date")))
             .join(issued, "id", "left"))
     return (late.groupBy(F.trunc("returned_at", "month").alias("month"))
             .agg(F.count("*").alias("late_returns"),

@@ -3,10 +3,13 @@
 import datetime as dt
 from collections import defaultdict
 
+import re
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from bibliotheca.operators.penalties import unpenalized_late_returns
 from bibliotheca.operators import catalog, loans as L, risk
 from tests.helpers import data_dir
 
@@ -99,3 +102,13 @@ def test_renewal_chains_do_not_depend_on_blocks(spark, monkeypatch):
     monkeypatch.setattr(L, "CHAIN_BLOCK_DAYS", 2)
     split = {tuple(r) for r in L.loan_renewal_chains(loans).collect()}
     assert whole == split and len(whole) > 0
+
+
+@pytest.mark.parametrize("report", ["overdue", "open", "late"])
+def test_loan_filters_reach_the_scan(spark, report):
+    loans = spark.read.parquet(f"{data_dir('sf0.001')}/loans.parquet")
+    keys = loans.select("copy_id").limit(3)
+    df = {"overdue": lambda: L.overdue_open_loans(loans, "2026-12-31"), "open": lambda: L.open_loans_by_copy(loans, keys),
+          "late": lambda: unpenalized_late_returns(loans, spark.createDataFrame([], "loan_id long"), "2026-12-31")}[report]()
+    plan = df._jdf.queryExecution().simpleString()
+    assert re.search(r"PushedFilters: \[[^\]]*returned_at", plan)
