@@ -116,8 +116,12 @@ def pending_part(spark: SparkSession, pending: str, kind: str) -> DataFrame | No
 
 
 def commit(spark: SparkSession, pending: str, table: str) -> int:
-    """Move a pending load into the table with one rename; return its documents."""
-    if not fs.exists(spark, pending):
+    """Move a pending load into the table with one rename; return its documents.
+
+    A load without rows is left out: a batch folder without data files could
+    not be read.
+    """
+    if not fs.exists(spark, pending) or not any(d.startswith("kind=") for d in fs.list_dirs(spark, pending)):
         return 0
     docs = pending_part(spark, pending, "doc")
     n = docs.count() if docs is not None else 0

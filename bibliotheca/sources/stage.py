@@ -13,6 +13,8 @@ contributes itself, and ``[]`` contributes none.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bibliotheca.functions.json_values import split_json_values_udf
@@ -67,16 +69,20 @@ def parse_bodies(deliveries: DataFrame) -> DataFrame:
     value is parsed once, in the JVM; only bodies that fail that test go
     through :func:`split_json_values_udf`.
     """
-    wrapped = F.expr("try_parse_json(concat('[', body, ']'))")
+    # The parser ignores what follows a complete value. The key after the body
+    # is only read if the body closes no bracket but its own; no body can hold it.
+    end = f"end_{uuid.uuid4().hex}"
+    wrapped = F.try_parse_json(F.concat(F.lit('{"values":['), "body", F.lit(f'],"{end}":1}}')))
     # The parse runs inside a one-row generator: later filters on the parse
     # result cannot be pushed below a Generate, so the optimizer never copies
     # the parse into several predicates and each body is parsed exactly once.
     parsed = deliveries.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
-    arr = F.expr("try_variant_get(_wrapped, '$', 'array<variant>')")
-    parsed = parsed.withColumn("_single", arr.isNotNull() & (F.size(arr) == 1))
+    arr = F.try_variant_get("_wrapped", "$.values", "array<variant>")
+    whole = F.try_variant_get("_wrapped", f"$.{end}", "int").isNotNull()
+    parsed = parsed.withColumn("_single", F.coalesce(whole & (F.size(arr) == 1), F.lit(False)))
     parsed = parsed.withColumn(
         "_split", split_json_values_udf(F.when(~F.col("_single"), F.col("body"))))
-    root = F.expr("try_variant_get(_wrapped, '$[0]', 'variant')")
+    root = F.expr("try_variant_get(_wrapped, '$.values[0]', 'variant')")
     single_docs = F.coalesce(F.try_variant_get(root, "$", "array<variant>"), F.array(root))
     # Rare path: each top-level value found by the splitter, parsed once.
     parsed = parsed.withColumn("_roots", F.expr("transform(_split.values, x -> try_parse_json(x))"))
