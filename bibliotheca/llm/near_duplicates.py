@@ -15,11 +15,13 @@ A grouped prefix join in four steps, each exact:
 4. *Members.* Lists expand to their documents, cut into blocks of bounded
    size, and each pair of blocks is verified exactly as one matrix product.
    At first every document goes to its longest list alone and meets its block.
-   Then only lists whose documents aren't all connected are left, and only
-   documents outside a list's largest component meet the others, so a group
-   of thousands of near copies needs no pass over all of its pairs. They meet
-   as bitmaps, which can only understate how much two sets differ; the few
-   pairs these leave are compared exactly.
+   Then only lists whose documents aren't all connected are left. Documents go
+   on meeting one block a turn, in lists drawn anew, as long as that connects
+   many: a group of thousands of near copies becomes one component without a
+   pass over all of its pairs. At last all documents outside a list's largest
+   component meet the others. From the second turn on they meet as bitmaps,
+   which can only understate how much two sets differ; the few pairs these
+   leave are compared exactly.
 
 Documents with equal sets are one set throughout.
 """
@@ -33,6 +35,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import BinaryType
 
 from bibliotheca.llm.shingles import WORDS, set_digest, shingle_sets
 from bibliotheca.llm.words import pieces
@@ -252,21 +255,53 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("set_key", "list"), blocks).cast("int").alias("block")
     near = _verified(longest.select("list", block, F.lit(0).alias("other"), F.lit(True).alias("asks"),
                                     F.lit(0).cast("long").alias("component"), "set_key"), sets, percent).checkpoint()
-    close = _maybe_close(_across(listed, connected_components(near)), sets, percent)
+    sketches = sets.select("set_key", "n", _bits("shingles").alias("bits")).checkpoint()
+    labelled, turn, many = _labelled(listed, near), 0, True
+    while many:
+        turn += 1
+        meetings = _meetings(labelled, turn)
+        found = _exact(_candidates(meetings, sketches, percent, fewest=True), sets, percent).checkpoint()
+        many = 50 * found.count() > meetings.count()
+        near = near.union(found)
+        labelled = _labelled(listed, near)
+    return near.union(_exact(_candidates(_across(labelled), sketches, percent, fewest=False).distinct(), sets, percent))
+
+
+def _exact(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of some pairs."""
     one, two = (sets.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
     shared, both = F.size(F.array_intersect("a_shingles", "b_shingles")), F.size("a_shingles") + F.size("b_shingles")
-    exact = close.join(one, "a").join(two, "b").where(100 * shared >= percent * (both - shared)).select("a", "b")
-    return near.union(exact)
+    return pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (both - shared)).select("a", "b")
 
 
-def _across(listed: DataFrame, components: DataFrame) -> DataFrame:
+def _labelled(listed: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose members aren't all connected yet, with the component of each member."""
+    labelled = (listed.join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
+                .withColumn("component", F.coalesce("component", "set_key")))
+    still_open = (labelled.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low < high").select("list"))
+    return labelled.join(still_open, "list", "left_semi").checkpoint()
+
+
+def _meetings(labelled: DataFrame, turn: int) -> DataFrame:
+    """Send every document to one block of one of its lists.
+
+    All documents prefer lists in the same order, drawn anew each turn, so near
+    copies mostly choose the same one although each lacks some lists.
+    """
+    chosen = (labelled.groupBy("set_key", "component")
+              .agg(F.min(F.struct(F.xxhash64(F.lit(turn), "list").alias("draw"), "list", "size")).alias("chosen")))
+    block = F.pmod(F.xxhash64(F.lit(turn), "set_key"), F.ceil(F.col("chosen.size") / BLOCK)).cast("int")
+    return chosen.select("chosen.list", block.alias("block"), F.lit(0).alias("other"), F.lit(True).alias("asks"),
+                         "component", "set_key")
+
+
+def _across(labelled: DataFrame) -> DataFrame:
     """Pair the blocks of each list's odd members with the blocks of all its members.
 
     Odd members are those outside the list's largest component; every pair
     of members that aren't connected yet holds at least one of them.
     """
-    labelled = (listed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-                .withColumn("component", F.coalesce("component", "set_key")))
     sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("held"))
     largest = sizes.groupBy("list").agg(F.max(F.struct("held", "component")).alias("largest"),
                                         F.sum("held").alias("all"))
@@ -285,29 +320,65 @@ def _across(listed: DataFrame, components: DataFrame) -> DataFrame:
             .select("list", "role.*", "component", "set_key"))
 
 
-def _maybe_close(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+@F.pandas_udf(BinaryType())
+def _bits(shingles: pd.Series) -> pd.Series:
+    """A bitmap in which each shingle flips one bit."""
+    return pd.Series([np.packbits(np.bincount(s & (_BITS - 1), minlength=_BITS) & 1).tobytes() for s in shingles])
+
+
+def _candidates(rows: DataFrame, sketches: DataFrame, percent: int, fewest: bool) -> DataFrame:
     """Pairs of unconnected members of two blocks that their bitmaps don't rule out.
 
-    Each shingle flips one bit, so two sets differ in at least as many shingles
-    as their bitmaps do in bits.
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    With ``fewest``, only the closest pairs that would connect the components
+    the block's pairs connect, so at most one per member.
     """
 
-    @F.pandas_udf("binary")
-    def bitmap(shingles: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(np.bincount(s & (_BITS - 1), minlength=_BITS) & 1).tobytes() for s in shingles])
-
     def pairs(group: pd.DataFrame) -> pd.DataFrame:
-        flipped = 1 - 2 * np.unpackbits(np.frombuffer(b"".join(group["bitmap"]), np.uint8)).reshape(-1, _BITS).astype(np.float32)
+        flipped = 1 - 2 * np.unpackbits(np.frombuffer(b"".join(group["bits"]), np.uint8)).reshape(-1, _BITS).astype(np.float32)
         keys, size, component = (group[c].to_numpy() for c in ("set_key", "n", "component"))
         ask = np.flatnonzero(group["asks"])
         differing = (_BITS - flipped[ask] @ flipped.T) / 2
         i, j = np.nonzero(((100 + percent) * differing <= (100 - percent) * (size[ask][:, None] + size[None, :]))
                           & (component[ask][:, None] != component[None, :]))
+        if fewest:
+            nearest = np.argsort(differing[i, j], kind="stable")
+            i, j = i[nearest], j[nearest]
+            kept = _spanning(component[ask[i]], component[j])
+            i, j = i[kept], j[kept]
         a, b = keys[ask[i]], keys[j]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
-    sketches = sets.select("set_key", "n", bitmap("shingles").alias("bitmap")).checkpoint()
-    return (rows.join(sketches, "set_key").groupBy("list", "block", "other").applyInPandas(pairs, "a long, b long").distinct())
+    return rows.join(sketches, "set_key").groupBy("list", "block", "other").applyInPandas(pairs, "a long, b long")
+
+
+def _spanning(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """The places of the links that connect something the earlier ones don't."""
+    forest, kept = Forest(), []
+    for place, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        if forest.join(x, y):
+            kept.append(place)
+    return kept
+
+
+class Forest:
+    """Sets of connected nodes."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def top(self, node: int) -> int:
+        parent = self.parent
+        while (up := parent.get(node, node)) != node:
+            parent[node] = parent.get(up, up)
+            node = up
+        return node
+
+    def join(self, a: int, b: int) -> bool:
+        """Connect two nodes; False if they were connected."""
+        a, b = self.top(a), self.top(b)
+        self.parent[a] = b
+        return a != b
 
 
 def _verified(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -344,18 +415,7 @@ def similar_links(keys: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, co
         shared += held[ask] @ held.T
     union = size[ask][:, None] + size[None, :] - shared
     close = (100 * shared.astype(np.float64) >= percent * union.astype(np.float64))
-    root = np.arange(len(sets))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    links = []
-    for i, j in zip(*np.nonzero(close)):
-        i = ask[i]
-        if keys[i] != keys[j] and (a := top(i)) != (b := top(j)):
-            root[a] = b
-            links.append((int(keys[i]), int(keys[j])))
-    return links
+    i, j = np.nonzero(close)
+    a, b = keys[ask[i]], keys[j]
+    kept = _spanning(a, b)
+    return list(zip(a[kept].tolist(), b[kept].tolist()))

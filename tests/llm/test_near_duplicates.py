@@ -69,3 +69,15 @@ def test_repeated_rows_null_ids_and_no_rows(make_docs):
     got = sorted(map(tuple, near_duplicate_classes(make_docs(rows)).collect()), key=str)
     assert got == sorted([(3, 2, 3), (3, 2, 3), (None, 2, 3), (9, 2, 3), (None, 1, None), (4, 0, 4)], key=str)
     assert near_duplicate_classes(make_docs([])).collect() == []
+
+
+def test_a_large_group_needs_few_candidate_pairs(make_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    draw = random.Random(3)
+    base = [f"b{i}" for i in range(150)]
+    rows = [(i, " ".join(edited(draw, base, 1))) for i in range(200)]
+    asked = []
+    exact = near_duplicates._exact
+    monkeypatch.setattr(near_duplicates, "_exact", lambda pairs, *rest: asked.append(pairs.count()) or exact(pairs, *rest))
+    got = {r.component_id for r in near_duplicate_classes(make_docs(rows)).collect()}
+    assert got == {0} and sum(asked) < 2 * len(rows)
