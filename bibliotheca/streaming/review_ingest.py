@@ -97,17 +97,25 @@ def incremental_ingest(spark: SparkSession, source: str, raw_table: str, checkpo
         stream = delivery_log_stream(spark, source, max_files_per_trigger)
     else:
         raise ValueError(f"unknown source format {source_format!r}")
+    refused: list[IngestError] = []
+
+    def load(deliveries: DataFrame, _batch_id: int) -> None:
+        try:
+            _process_batch(deliveries, raw_table, loaded_at)
+        except IngestError as exc:
+            refused.append(exc)  # the stream's own error holds only a traceback as text
+            raise
+
     query = (stream.writeStream
-             .foreachBatch(lambda df, _id: _process_batch(df, raw_table, loaded_at))
+             .foreachBatch(load)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     try:
         query.awaitTermination()
     except Exception as exc:
-        message = str(exc)
-        if "IngestError" in message or "malformed" in message:
-            raise IngestError(message.splitlines()[0][:2000]) from exc
+        if refused:
+            raise refused[0] from exc
         raise
     finally:
         if query.isActive:

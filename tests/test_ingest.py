@@ -87,7 +87,7 @@ def test_hourly_job_logs_and_skips(spark):
     r = spark.read.parquet(runs).orderBy("run_id").collect()
     assert [(x.name, x.state) for x in r] == [("TASK_INGEST_REVIEWS", "SUCCEEDED"), ("TASK_FLATTEN_REVIEWS", "SUCCEEDED"),
                                               ("TASK_INGEST_REVIEWS", "FAILED"), ("TASK_FLATTEN_REVIEWS", "SKIPPED")]
-    assert r[3].completed_time is None and r[2].error_message
+    assert r[3].completed_time is None and "b.json" in r[2].error_message
     from bibliotheca.operators.tasks import run_history_by_name, run_history_latest
     latest = run_history_latest(spark.read.parquet(runs), 3).collect()
     assert [(x.rank, x.name, x.state) for x in latest] == [
@@ -95,6 +95,17 @@ def test_hourly_job_logs_and_skips(spark):
     assert run_history_by_name(spark.read.parquet(runs), ["TASK_INGEST_REVIEWS"]).count() == 2
 
 
+def test_hourly_job_logs_every_run_after_a_malformed_first_hour(spark):
+    root = work_dir(spark, "first-hour")
+    log, raw, stg, ck, runs = (f"{root}/{x}" for x in ("log", "raw", "staging", "ck", "runs"))
+    land(spark, [("a.json", T0, BAD)]).write.parquet(log)
+    for hour in (10, 11):
+        assert not hourly_review_job(spark, log, raw, stg, ck, runs, scheduled_time=dt.datetime(2026, 3, 1, hour))
+    assert read_raw(spark, raw).count() == 0
+    failed = spark.read.parquet(runs).where("state = 'FAILED'").collect()
+    assert len(failed) == 2 and all("a.json" in r.error_message for r in failed)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_quarantine_report_matches_python_reading(spark, scale):
     import pyarrow.parquet as pq
