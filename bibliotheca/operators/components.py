@@ -12,24 +12,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from bibliotheca.session import ensure_checkpoint_dir
+from bibliotheca.session import stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label linked nodes with the smallest node of their component.
 
     Returns ``(node, component)``, one row per node that links connect to a
-    smaller one; the smallest node of a component has no row of its own. Links may repeat, come in either direction or join a node to itself;
-    links with a NULL end are ignored.
+    smaller one; the smallest node of a component has no row of its own. Links
+    may repeat, come in either direction or join a node to itself; links with a
+    NULL end are ignored.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    stars = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-             .distinct().checkpoint())
+    stars = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+                   .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+                   .distinct(), "components")
     before = None
     while (now := _fingerprint(stars)) != before:
         before = now
-        stars = _hand_down(_hand_up(stars)).checkpoint()
+        stars = stored(_hand_down(_hand_up(stars)), "components")
     return stars
 
 
