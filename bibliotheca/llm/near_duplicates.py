@@ -40,7 +40,7 @@ from pyspark.sql.types import BinaryType
 from bibliotheca.llm.shingles import WORDS, set_digest, shingle_sets
 from bibliotheca.llm.words import pieces
 from bibliotheca.operators.components import connected_components
-from bibliotheca.session import work_dir
+from bibliotheca.session import stored, work_dir
 
 BLOCK = 256
 _BITS = 2048
@@ -112,9 +112,9 @@ def _may_match(texts: DataFrame, words: int, percent: int, among: Bitmap | None
               .groupBy("piece", "place").agg(F.sum("shared").alias("shared")))
     # prefixes have a tenth more than must hold one shared shingle, so they share a tenth of the smaller set more
     needed = _least_shared(percent) if among else 1 + F.floor(_least_shared(percent) / 10)
-    chosen = (members.where("n > 0").join(shared, ["piece", "place"], "left")
-              .where(F.col("known") + F.coalesce("shared", F.lit(0)) >= needed)
-              .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key").checkpoint())
+    chosen = stored(members.where("n > 0").join(shared, ["piece", "place"], "left")
+                    .where(F.col("known") + F.coalesce("shared", F.lit(0)) >= needed)
+                    .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key"), "may-match")
     return members, chosen
 
 
@@ -226,8 +226,8 @@ def _full_sets(texts: DataFrame, words: int, among: Bitmap) -> DataFrame:
                 [pa.array([set_digest(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "n", "shingles"])
 
-    return (texts.select("text", "row_key").mapInArrow(full, "set_id binary, n long, shingles array<long>").where("n > 0")
-            .select(F.xxhash64("set_id").alias("set_key"), "set_id", "n", "shingles").dropDuplicates(["set_key"]).checkpoint())
+    return stored(texts.select("text", "row_key").mapInArrow(full, "set_id binary, n long, shingles array<long>").where("n > 0")
+                  .select(F.xxhash64("set_id").alias("set_key"), "set_id", "n", "shingles").dropDuplicates(["set_key"]), "sets")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -237,34 +237,41 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     # shingles that nobody else holds come first in the order and fill the prefix without matching anything
     prefix = F.slice(F.array_sort("common"), F.lit(1),
                      (F.size("common") + 1 - _least_shared(percent)).cast("int"))
-    indexed = (rows.join(counts, "shingle").groupBy("set_key", "n")
-               .agg(F.collect_list(F.struct("held_by", "shingle")).alias("common"))
-               .where(F.size("common") >= _least_shared(percent))
-               .select("set_key", "n", prefix.getField("shingle").alias("prefix"))
-               .withColumn("group", F.xxhash64("n", "prefix")).checkpoint())
+    indexed = stored(rows.join(counts, "shingle").groupBy("set_key", "n")
+                     .agg(F.collect_list(F.struct("held_by", "shingle")).alias("common"))
+                     .where(F.size("common") >= _least_shared(percent))
+                     .select("set_key", "n", prefix.getField("shingle").alias("prefix"))
+                     .withColumn("group", F.xxhash64("n", "prefix")), "prefixes")
     groups = indexed.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     postings = groups.select("group", "members", F.explode("prefix").alias("list"))
     lists = (postings.groupBy("list").agg(
         F.sum("members").alias("size"), F.bit_xor(F.xxhash64("group")).alias("x"),
         F.bit_xor(F.xxhash64(F.lit(1), "group")).alias("y"))
         .where("size > 1").groupBy("size", "x", "y").agg(F.min("list").alias("list")).select("list", "size"))
-    listed = (postings.join(lists, "list").join(indexed.select("group", "set_key"), "group")
-              .select("list", "size", "set_key").checkpoint())
+    listed = stored(postings.join(lists, "list").join(indexed.select("group", "set_key"), "group")
+                    .select("list", "size", "set_key"), "lists")
     longest = listed.groupBy("set_key").agg(F.max(F.struct("size", "list")).alias("longest")).select("set_key", "longest.*")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", "list"), blocks).cast("int").alias("block")
     near = _verified(longest.select("list", block, F.lit(0).alias("other"), F.lit(True).alias("asks"),
-                                    F.lit(0).cast("long").alias("component"), "set_key"), sets, percent).checkpoint()
-    sketches = sets.select("set_key", "n", _bits("shingles").alias("bits")).checkpoint()
-    labelled, turn, many = _labelled(listed, near), 0, True
+                                    F.lit(0).cast("long").alias("component"), "set_key"), sets, percent)
+    sketches = stored(sets.select("set_key", "n", _bits("shingles").alias("bits")), "sketches")
+    stars = connected_components(near)
+    labelled, turn, many = _labelled(listed, stars), 0, True
     while many:
         turn += 1
-        meetings = _meetings(labelled, turn)
-        found = _exact(_candidates(meetings, sketches, percent, fewest=True), sets, percent).checkpoint()
-        many = 50 * found.count() > meetings.count()
-        near = near.union(found)
-        labelled = _labelled(listed, near)
-    return near.union(_exact(_candidates(_across(labelled), sketches, percent, fewest=False).distinct(), sets, percent))
+        meetings = stored(_meetings(labelled, turn), "meetings")
+        found = stored(_exact(_candidates(meetings, sketches, percent, fewest=True), sets, percent), "links")
+        n_found = found.count()
+        many = 50 * n_found > meetings.count()
+        if n_found:
+            stars = connected_components(_as_links(stars).union(found))
+            labelled = _labelled(listed, stars)
+    return _as_links(stars).union(_exact(_candidates(_across(labelled), sketches, percent, fewest=False).distinct(), sets, percent))
+
+
+def _as_links(stars: DataFrame) -> DataFrame:
+    return stars.select(F.col("component").alias("a"), F.col("node").alias("b"))
 
 
 def _exact(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -274,13 +281,13 @@ def _exact(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (both - shared)).select("a", "b")
 
 
-def _labelled(listed: DataFrame, links: DataFrame) -> DataFrame:
+def _labelled(listed: DataFrame, stars: DataFrame) -> DataFrame:
     """The lists whose members aren't all connected yet, with the component of each member."""
-    labelled = (listed.join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
+    labelled = (listed.join(stars.withColumnRenamed("node", "set_key"), "set_key", "left")
                 .withColumn("component", F.coalesce("component", "set_key")))
     still_open = (labelled.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("list"))
-    return labelled.join(still_open, "list", "left_semi").checkpoint()
+    return stored(labelled.join(still_open, "list", "left_semi"), "open-lists")
 
 
 def _meetings(labelled: DataFrame, turn: int) -> DataFrame:
