@@ -1,8 +1,8 @@
 """The hourly review job: incremental ingest, then a staging rebuild, both logged.
 
-The staging rebuild runs only when the ingest succeeded, so a failed ingest
-leaves both the raw and the staging table as they were. Each run appends two
-rows to the run log (ingest, then flatten; the flatten is SKIPPED with no
+A run takes all pending hours before the first one with a malformed file. That
+hour is then a run of its own, which fails and leaves both the raw and the
+staging table as they were. Each run appends two rows to the run log (ingest, then flatten; the flatten is SKIPPED with no
 completion time when the ingest failed), in the same shape as the task run
 extract so the run-history reports read either.
 """
@@ -38,22 +38,23 @@ def append_runs(spark: SparkSession, run_log: str, runs: list[tuple]) -> None:
 
 def hourly_review_job(spark: SparkSession, delivery_log: str, raw_table: str, staging_table: str,
                       checkpoint: str, run_log: str, scheduled_time: dt.datetime | None = None) -> bool:
-    """Run one hourly cycle; returns whether both steps succeeded."""
+    """Load and rebuild until nothing is pending or a run fails; returns whether all runs succeeded."""
     scheduled = scheduled_time or _now().replace(minute=0, second=0)
-    ingest_state, ingest_error = "SUCCEEDED", None
+    failure, loaded = None, True
     try:
         incremental_ingest(spark, delivery_log, raw_table, checkpoint, loaded_at=_now())
-    except IngestError as exc:
-        ingest_state, ingest_error = "FAILED", str(exc)
+    except Exception as exc:
+        failure, loaded = str(exc)[:2000], isinstance(exc, IngestError) and exc.loaded_before
     ingest_done = _now()
-    runs = [(INGEST_TASK, ingest_state, scheduled, ingest_done, ingest_error)]
-    if ingest_state == "SUCCEEDED":
+    runs = []
+    if loaded:
+        runs.append((INGEST_TASK, "SUCCEEDED", scheduled, ingest_done, None))
         try:
             staging_refresh(spark, raw_table, staging_table, flattened_at=_now())
             runs.append((FLATTEN_TASK, "SUCCEEDED", scheduled, _now(), None))
         except Exception as exc:
             runs.append((FLATTEN_TASK, "FAILED", scheduled, _now(), str(exc)[:2000]))
-    else:
-        runs.append((FLATTEN_TASK, "SKIPPED", scheduled, None, None))
+    if failure:
+        runs += [(INGEST_TASK, "FAILED", scheduled, ingest_done, failure), (FLATTEN_TASK, "SKIPPED", scheduled, None, None)]
     append_runs(spark, run_log, runs)
     return all(r[1] == "SUCCEEDED" for r in runs)

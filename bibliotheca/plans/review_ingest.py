@@ -35,7 +35,12 @@ RAW_SCHEMA = ("raw_data variant, _stg_file_name string, _stg_loaded_at timestamp
 
 
 class IngestError(RuntimeError):
-    """A load was aborted because a staged file is malformed."""
+    """A load was aborted because a staged file is malformed.
+
+    ``loaded_before`` says whether the load added the hours before that file.
+    """
+
+    loaded_before = False
 
 
 def _ts(value) -> str:

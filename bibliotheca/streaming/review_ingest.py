@@ -52,8 +52,10 @@ def _process_batch(batch: DataFrame, raw_table: str, loaded_at) -> None:
     kept = spark.read.parquet(pending).where((hour < F.lit(bad.h)) & (F.col("kind") != "error"))
     kept_pending = write_pending(kept, raw_table)
     fs.delete_own(spark, pending)
+    refused = IngestError(f"malformed delivery in hour {bad.h}: {bad._stg_file_name}: {bad._error}")
+    refused.loaded_before = any(d.startswith("kind=") for d in fs.list_dirs(spark, kept_pending))
     commit(spark, kept_pending, raw_table)
-    raise IngestError(f"malformed delivery in hour {bad.h}: {bad._stg_file_name}: {bad._error}")
+    raise refused
 
 
 def stage_folder_stream(spark: SparkSession, stage_path: str, max_files_per_trigger: int | None = None) -> DataFrame:

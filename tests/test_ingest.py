@@ -106,6 +106,16 @@ def test_hourly_job_logs_every_run_after_a_malformed_first_hour(spark):
     assert len(failed) == 2 and all("a.json" in r.error_message for r in failed)
 
 
+def test_hours_before_a_malformed_one_are_a_run_of_their_own(spark):
+    root = work_dir(spark, "good-then-bad")
+    log, raw, stg, ck, runs = (f"{root}/{x}" for x in ("log", "raw", "staging", "ck", "runs"))
+    land(spark, [("a.json", T0, GOOD), ("b.json", T0 + dt.timedelta(hours=1), BAD)]).write.parquet(log)
+    assert not hourly_review_job(spark, log, raw, stg, ck, runs)
+    assert read_raw(spark, raw).count() == 1 and read_snapshot(spark, stg).count() == 1
+    assert [r.state for r in spark.read.parquet(runs).orderBy("run_id").collect()] == [
+        "SUCCEEDED", "SUCCEEDED", "FAILED", "SKIPPED"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_quarantine_report_matches_python_reading(spark, scale):
     import pyarrow.parquet as pq
