@@ -4,9 +4,14 @@
     python -m bibliotheca run user_loan_summary /data/extract --show 20
     python -m bibliotheca run flatten_review_tags /data/extract --out /data/staging/reviews
 
+    python -m bibliotheca run replicate_tables /data/extract --target /data/raw
+
 ``--out`` writes the result as Parquet (replacing the folder); otherwise the
-first rows are shown. Job parameters keep their defaults; call the functions
-in ``bibliotheca.plans.extract_jobs`` to set them.
+first rows are shown. ``--target`` names the lasting table or layer that a
+writing job changes; without it the job works on a new copy. Other parameters
+keep their defaults; call the functions in ``bibliotheca.plans.extract_jobs``
+to set them. The exit code is 1 if a load is refused, a table has drifted or an
+audit finds violations.
 """
 
 from __future__ import annotations
@@ -16,6 +21,10 @@ import inspect
 import sys
 
 from bibliotheca.plans import extract_jobs
+from bibliotheca.plans.review_ingest import IngestError
+
+#: Jobs whose result can say that the run failed, and the rows that say so.
+FAILED_ROWS = {"constraint_audit_all": "true", "replicate_tables": "status != 'loaded'"}
 
 
 def job_names() -> list[str]:
@@ -32,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("extract_dir")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    run.add_argument("--target", help="the lasting table or layer that a writing job changes")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in job_names():
@@ -40,13 +50,24 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from bibliotheca.session import build_session
 
+    job = getattr(extract_jobs, args.job)
+    takes = inspect.signature(job).parameters
+    if args.target and "target" not in takes:
+        parser.error(f"{args.job} changes no table, so it takes no --target")
+    options = {"target": args.target} if args.target else {}
+    if "strict" in takes:
+        options["strict"] = True
     spark = build_session(f"bibliotheca-{args.job}")
-    df = getattr(extract_jobs, args.job)(spark, args.extract_dir)
+    try:
+        df = job(spark, args.extract_dir, **options)
+    except IngestError as refused:
+        print(refused, file=sys.stderr)
+        return 1
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    return 0
+    return int(args.job in FAILED_ROWS and not df.where(FAILED_ROWS[args.job]).isEmpty())
 
 
 if __name__ == "__main__":

@@ -23,7 +23,7 @@ from bibliotheca.sources.extract import LIBRARY_TABLES, read_table
 from bibliotheca.sources.extract import table_extract as _table_extract
 from bibliotheca.sources.replication import replicate_tables as _replicate
 from bibliotheca.sources.replication import snapshot_load as _snapshot_load
-from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
+from bibliotheca.sources.snapshots import read_snapshot, snapshot_exists, write_snapshot
 from bibliotheca.sources.stage import stage_listing as _stage_listing
 
 AS_OF = "2026-12-31"
@@ -114,13 +114,14 @@ def review_quarantine_report(spark, d, loaded_at: str = LOADED_AT):
     return read_quarantine(spark, f"{root}/raw")
 
 
-def review_raw_ingest(spark, d, loaded_at: str = LOADED_AT):
-    """All-or-nothing load; on the extract's malformed files it loads nothing."""
+def review_raw_ingest(spark, d, loaded_at: str = LOADED_AT, strict: bool = False):
+    """All-or-nothing load: a malformed file leaves the raw table empty, or raises if strict."""
     raw = work_dir(spark, "raw_reviews")
     try:
         raw_ingest(_deliveries(spark, d), raw, loaded_at)
     except IngestError:
-        pass
+        if strict:
+            raise
     return read_raw(spark, raw).select("raw_data", "_stg_file_name", "_stg_loaded_at")
 
 
@@ -287,7 +288,7 @@ def loan_duration_percentiles(spark, d):
 
 def late_return_risk_scores(spark, d, as_of: str = AS_OF):
     """Probability of a late return for recent and open loans, learned from earlier returns."""
-    return risk.late_return_risk_scores(_t(spark, d, "loans"), _t(spark, d, "users"), as_of)
+    return risk.late_return_risk_scores(_t(spark, d, "loans"), _t(spark, d, "users"), _t(spark, d, "copies"), as_of)
 
 
 # ------------------------------------------------------------------ penalties
@@ -297,27 +298,33 @@ def accrue_penalty_fees(spark, d, payment_date: str = AS_OF):
     return P.accrue_penalty_fees(_t(spark, d, "penalties"), payment_date)
 
 
-def issue_late_penalties(spark, d, as_of: str = AS_OF):
-    """Issue missing late-return penalties into a copy of the penalties table."""
-    table = work_dir(spark, "penalties")
-    write_snapshot(_t(spark, d, "penalties"), table, count_rows=False)
+def _snapshot_of(spark, d, name: str, target: str | None) -> str:
+    """The snapshot that a job changes: ``target``, or a new folder. One that is missing starts as the extract's table."""
+    target = target or work_dir(spark, name)
+    if not snapshot_exists(spark, target):
+        write_snapshot(_t(spark, d, name), target, count_rows=False)
+    return target
+
+
+def issue_late_penalties(spark, d, as_of: str = AS_OF, target: str | None = None):
+    """Issue missing late-return penalties into the penalties snapshot; returns the new ones."""
+    table = _snapshot_of(spark, d, "penalties", target)
     return loads.issue_penalties_job(_t(spark, d, "loans"), table, as_of)
 
 
-def _settle(spark, d, as_of):
-    root = work_dir(spark, "settlement")
-    write_snapshot(_t(spark, d, "penalties"), f"{root}/penalties", count_rows=False)
-    return loads.settle_job(f"{root}/penalties", _t(spark, d, "penalty_payments"), f"{root}/outcomes", as_of)
+def _settle(spark, d, as_of, target):
+    return loads.settle_job(_snapshot_of(spark, d, "penalties", target), _t(spark, d, "penalty_payments"),
+                            work_dir(spark, "outcomes"), as_of)
 
 
-def settle_penalty_outcomes(spark, d, as_of: str = SETTLEMENT_DATE):
+def settle_penalty_outcomes(spark, d, as_of: str = SETTLEMENT_DATE, target: str | None = None):
     """Outcome of each payment request of the settlement batch."""
-    return _settle(spark, d, as_of)[0]
+    return _settle(spark, d, as_of, target)[0]
 
 
-def settle_penalties_snapshot(spark, d, as_of: str = SETTLEMENT_DATE):
+def settle_penalties_snapshot(spark, d, as_of: str = SETTLEMENT_DATE, target: str | None = None):
     """The penalties table after the settlement batch."""
-    return _settle(spark, d, as_of)[1]
+    return _settle(spark, d, as_of, target)[1]
 
 
 def penalty_total_recheck(spark, d):
@@ -411,10 +418,9 @@ def widen_phone_column(spark, d, limit: int = 18):
     return rows
 
 
-def backfill_user_phones(spark, d, seed: int = PHONE_SEED):
+def backfill_user_phones(spark, d, seed: int = PHONE_SEED, target: str | None = None):
     """Fill missing user phones with repeatable made-up mobile numbers; writes the users snapshot."""
-    table = work_dir(spark, "users")
-    write_snapshot(_t(spark, d, "users"), table, count_rows=False)
+    table = _snapshot_of(spark, d, "users", target)
     return loads.backfill_phones_job(spark, table, seed).select("id", "phone")
 
 
@@ -431,7 +437,7 @@ def snapshot_load(spark, d, table: str = "loans"):
     return spark.createDataFrame([(rows,)], "rows bigint")
 
 
-def replicate_tables(spark, d):
-    """Copy the operational tables to a new raw layer in order; report each table's outcome."""
-    report, _ok = _replicate(spark, d, work_dir(spark, "raw_layer"))
+def replicate_tables(spark, d, target: str | None = None):
+    """Copy the operational tables to the raw layer in order; report each table's outcome."""
+    report, _ok = _replicate(spark, d, target or work_dir(spark, "raw_layer"))
     return report

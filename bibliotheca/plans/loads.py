@@ -15,11 +15,24 @@ from bibliotheca.contracts import CONTRACTS, TableContract
 from bibliotheca.operators.audits import constraint_audit_all, row_violations
 from bibliotheca.operators.identity import apply_defaults, backfill_phones, max_id
 from bibliotheca.operators.penalties import issue_late_penalties, settle_outcomes, settled_penalties
+from bibliotheca.session import work_dir
 from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
 
 
 class BatchRejected(ValueError):
-    """A batch broke a rule; nothing was written."""
+    """A batch broke a rule and the target is unchanged. ``violations`` is the folder that lists every violation."""
+
+    def __init__(self, what: str, count: int, violations: str) -> None:
+        super().__init__(f"{what}: {count} violation(s), listed in {violations}")
+        self.violations = violations
+
+
+def _refuse_if_any(found: DataFrame, what: str) -> None:
+    folder = work_dir(found.sparkSession, "violations")
+    found.write.parquet(folder)
+    count = found.sparkSession.read.schema(found.schema).parquet(folder).count()
+    if count:
+        raise BatchRejected(what, count, folder)
 
 
 def batch_violations(table: str, batch: DataFrame, parents: dict[str, DataFrame],
@@ -55,17 +68,14 @@ def bulk_append(table: str, table_path: str, batch: DataFrame, parents: dict[str
     ``batch`` carries ``position`` (1..n, the insertion order) and some of the
     table's columns. Omitted columns get their defaults (an explicit NULL
     stays NULL), ids continue after the table's largest id in position order,
-    and the whole batch is refused, with its violations listed, if any row
-    breaks a declared rule. Returns the new snapshot.
+    and the whole batch is refused, with every violation listed in a table, if
+    any row breaks a declared rule. Returns the new snapshot.
     """
     spark = batch.sparkSession
     c = contract or CONTRACTS[table]
     filled = apply_defaults(batch, [("position", "bigint")] + [x for x in c.columns if x[0] != "id"],
                             dict(c.defaults), as_of)
-    found = batch_violations(table, filled, parents, c).orderBy("position", "rule").limit(20).collect()
-    if found:
-        listed = ", ".join(f"{r.rule}@{r.position}" for r in found)
-        raise BatchRejected(f"{table} batch rejected, nothing written; violations include: {listed}")
+    _refuse_if_any(batch_violations(table, filled, parents, c), f"{table} batch refused")
     current = read_snapshot(spark, table_path)
     new_rows = filled.select((max_id(current) + F.col("position")).cast("bigint").alias("id"),
                              *[x for x in c.column_names if x != "id"])
@@ -101,9 +111,7 @@ def settle_job(penalties_table: str, payments: DataFrame, outcomes_table: str, a
     penalties = read_snapshot(spark, penalties_table)
     outcomes = settle_outcomes(penalties, payments, as_of)
     if strict:
-        bad = outcomes.where(F.col("outcome") != "paid").limit(5).collect()
-        if bad:
-            raise BatchRejected("settlement refused: " + ", ".join(f"{r.request_id}:{r.outcome}" for r in bad))
+        _refuse_if_any(outcomes.where(F.col("outcome") != "paid"), "settlement refused")
     write_snapshot(outcomes, outcomes_table)
     written = read_snapshot(spark, outcomes_table)
     write_snapshot(settled_penalties(penalties, written, as_of), penalties_table)

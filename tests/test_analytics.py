@@ -81,7 +81,8 @@ def test_risk_scores_rank_held_out_loans(spark):
     d = data_dir("sf0.01")
     loans = spark.read.parquet(f"{d}/loans.parquet")
     users = spark.read.parquet(f"{d}/users.parquet")
-    scores = risk.late_return_risk_scores(loans, users, "2026-12-31")
+    copies = spark.read.parquet(f"{d}/copies.parquet")
+    scores = risk.late_return_risk_scores(loans, users, copies, "2026-12-31")
     u = L.unique_loans(loans)
     cutoff = dt.date(2026, 12, 31) - dt.timedelta(days=90)
     scored_ids = u.where(F.col("returned_at").isNull() | (F.col("returned_at") >= F.lit(cutoff))).select("id")

@@ -65,8 +65,14 @@ def test_bulk_append_all_or_nothing(spark):
                                 "due_date date, returned_at date")
     with pytest.raises(BatchRejected) as err:
         bulk_append_loans(table, bad, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
-    assert "not_null:librarian_id@1" in str(err.value) and "foreign_key:copy_id@2" in str(err.value)
-    assert "check:due_after_loan@2" in str(err.value)
+    assert err.value.violations in str(err.value)
+    assert {tuple(r) for r in spark.read.parquet(err.value.violations).select("rule", "position").collect()} >= {
+        ("not_null:librarian_id", 1), ("foreign_key:copy_id", 2), ("check:due_after_loan", 2)}
+    many = spark.range(1, 31).selectExpr("id as position", "9L as copy_id", "1L as user_id", "1L as librarian_id",
+                                         "date'2027-01-14' as due_date", "cast(null as date) as returned_at")
+    with pytest.raises(BatchRejected) as err:
+        bulk_append_loans(table, many, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
+    assert spark.read.parquet(err.value.violations).count() == 30
     assert read_snapshot(spark, table).count() == 1
     out = bulk_append_loans(table, good, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
     rows = {r.id: r for r in out.collect()}
