@@ -17,7 +17,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bibliotheca.functions.json_values import split_json_values_udf
+from bibliotheca.functions.json_values import split_documents_udf
+
+#: A document that is well formed and at least this long, but that Spark can't parse, is too large for a Variant.
+LARGE_DOCUMENT = 1 << 24
 
 DELIVERY_COLUMNS = ("file_name", "landed_at", "size_bytes", "body")
 
@@ -67,7 +70,9 @@ def parse_bodies(deliveries: DataFrame) -> DataFrame:
     Adds ``documents`` (``array<variant>``, NULL when malformed) and
     ``parse_error`` (NULL when well formed). A body holding exactly one JSON
     value is parsed once, in the JVM; only bodies that fail that test go
-    through :func:`split_json_values_udf`.
+    through :func:`split_documents_udf` and are parsed document by document,
+    so a file may be larger than a Variant can be. One document that is too
+    large for a Variant fails the job, naming the file.
     """
     # The parser ignores what follows a complete value. The key after the body
     # is only read if the body closes no bracket but its own; no body can hold it.
@@ -81,18 +86,19 @@ def parse_bodies(deliveries: DataFrame) -> DataFrame:
     whole = F.try_variant_get("_wrapped", f"$.{end}", "int").isNotNull()
     parsed = parsed.withColumn("_single", F.coalesce(whole & (F.size(arr) == 1), F.lit(False)))
     parsed = parsed.withColumn(
-        "_split", split_json_values_udf(F.when(~F.col("_single"), F.col("body"))))
+        "_split", split_documents_udf(F.when(~F.col("_single"), F.col("body"))))
     root = F.expr("try_variant_get(_wrapped, '$.values[0]', 'variant')")
     single_docs = F.coalesce(F.try_variant_get(root, "$", "array<variant>"), F.array(root))
-    # Rare path: each top-level value found by the splitter, parsed once.
-    parsed = parsed.withColumn("_roots", F.expr("transform(_split.values, x -> try_parse_json(x))"))
-    multi_docs = F.flatten(F.transform(
-        "_roots", lambda r: F.coalesce(F.try_variant_get(r, "$", "array<variant>"), F.array(r))))
-    bad_value = F.exists("_roots", lambda r: r.isNull())
+    # Rare path: each document found by the splitter, parsed once.
+    parsed = parsed.withColumn("_documents", F.expr("transform(_split.documents, x -> try_parse_json(x))"))
+    refused = F.exists("_documents", lambda d: d.isNull())
+    longest = F.array_max(F.transform("_split.documents", F.octet_length))
+    too_large = F.raise_error(F.concat(F.lit("a document is too large to load: "), "file_name"))
     error = (F.when(F.col("_single"), F.lit(None).cast("string"))
              .when(F.col("_split.error").isNotNull(), F.col("_split.error"))
-             .when(bad_value, F.lit("malformed JSON: a value Spark cannot parse (duplicate key?)")))
-    documents = F.when(F.col("_single"), single_docs).when(error.isNull(), multi_docs)
+             .when(refused & (longest >= LARGE_DOCUMENT), too_large.cast("string"))
+             .when(refused, F.lit("malformed JSON: a value that is not JSON")))
+    documents = F.when(F.col("_single"), single_docs).when(~refused, F.col("_documents"))
     # A second one-row generator keeps filters on the outcome above the Python
     # step, so the splitter runs once per body rather than once per predicate.
     outcome = F.inline(F.array(F.struct(error.alias("parse_error"), documents.alias("documents"))))

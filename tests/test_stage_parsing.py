@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+from bibliotheca.functions.json_values import split_documents
 from bibliotheca.plans import review_ingest
 from bibliotheca.sources.stage import parse_bodies
 
-GOOD = {'[{"book_id":1}]': 1, '{"book_id":1}': 1, "[]": 0, '[{"a":1}]\n[{"a":2},{"a":3}]': 3, '  [{"a":"]"}]  ': 1}
+GOOD = {'[{"book_id":1}]': 1, '{"book_id":1}': 1, "[]": 0, '[{"a":1}]\n[{"a":2},{"a":3}]': 3, '[{"a":1,"a":2}, 3]': 2, '  [{"a":"]"}]  ': 1}
 BAD = ['[{"book_id":1}]]', '[{"book_id":1}] ] garbage', '{"book_id":1}]', '[{"book_id":1}', "", '[1],"end":1}', '[1]],"values":[2']
 
 
@@ -19,6 +20,11 @@ def test_only_whole_bodies_are_well_formed(spark):
     assert {r.body: r.n for r in parsed if r.parse_error is None} == GOOD
 
 
+def test_a_file_too_large_for_a_variant_is_split_into_documents():
+    document = '{"comment":"' + "x" * 1_000_000 + '"}'
+    assert split_documents("[" + ",\n".join([document] * 140) + "]") == ([document] * 140, None)
+
+
 def test_a_load_without_rows_leaves_the_table_readable(spark, tmp_path):
     table = str(tmp_path / "raw")
     empty = parse_bodies(review_ingest._with_hash(deliveries(spark, [])))
