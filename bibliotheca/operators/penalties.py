@@ -172,3 +172,14 @@ def penalty_issue_backlog(loans: DataFrame, penalties: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("late_returns"),
                  F.count_if(F.col("_has").isNull()).alias("without_penalty")))
 
+
+def settled_fee_revenue(penalties: DataFrame) -> DataFrame:
+    """Count and total of the paid penalties per payment month and reason (case and outer white space ignored).
+
+    Follows fee income after each settlement. Paid penalties without a payment
+    date have the month NULL; one without a recorded total adds nothing.
+    """
+    return (penalties.where("paid")
+            .groupBy(F.trunc("paid_at", "month").alias("month"), fold_case(strip_ws("reason")).alias("reason"))
+            .agg(F.count("*").alias("penalties"),
+                 F.coalesce(F.sum("total_fee"), F.lit(0)).cast("decimal(28,2)").alias("revenue")))

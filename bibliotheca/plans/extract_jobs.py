@@ -327,6 +327,11 @@ def settle_penalties_snapshot(spark, d, as_of: str = SETTLEMENT_DATE, target: st
     return _settle(spark, d, as_of, target)[1]
 
 
+def settled_fee_revenue(spark, d, as_of: str = SETTLEMENT_DATE, target: str | None = None):
+    """Fee income per payment month and reason, after the settlement batch."""
+    return P.settled_fee_revenue(_settle(spark, d, as_of, target)[1])
+
+
 def penalty_total_recheck(spark, d):
     """Paid penalties whose recorded total differs from the fee rule."""
     return P.penalty_total_recheck(_t(spark, d, "penalties"))

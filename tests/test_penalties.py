@@ -202,3 +202,15 @@ def test_pay_one_penalty(spark):
             pay_penalty(spark, f"{root}/penalties", f"{root}/outcomes", pid, "2026-12-21")
     (p,) = read_snapshot(spark, f"{root}/penalties").collect()
     assert p.paid and p.paid_at == dt.date(2026, 12, 20) and p.total_fee == Decimal("5.25")
+
+
+def test_settled_revenue_counts_paid_penalties_only(spark):
+    from bibliotheca.operators.penalties import settled_fee_revenue
+
+    issued, fee = dt.date(2026, 1, 1), Decimal("5.00")
+    rows = [(1, 1, "late return", issued, fee, Decimal("5.25"), True, dt.date(2026, 3, 2)),
+            (2, 2, " Late Return ", issued, fee, Decimal("6.00"), True, dt.date(2026, 3, 30)),
+            (3, 3, "late return", issued, fee, None, True, None),
+            (4, 4, "late return", issued, fee, None, False, None)]
+    assert {tuple(r) for r in settled_fee_revenue(penalties_df(spark, rows)).collect()} == {
+        (dt.date(2026, 3, 1), "late return", 2, Decimal("11.25")), (None, "late return", 1, Decimal("0.00"))}
