@@ -1,10 +1,11 @@
 """Remove passages that documents repeat, by overlapping windows of three lines.
 
-Every run of three lines that are not blank is hashed; so is a single line of
-``LONG_LINE`` words or more, which says as much as three short ones. A window
-seen before, in an earlier document or earlier in the same one, is removed;
-windows overlap, so a passage goes as a whole. Each removed line stands at an
-earlier place too, so the first occurrence of every line stays somewhere.
+Every run of three lines that are not blank is hashed; so are one line and two
+lines in a row that have ``LONG_LINE`` words or more, which say as much as three
+short ones. A window seen before, in an earlier document or earlier in the same
+one, is removed; windows overlap, so a passage goes as a whole. Each removed
+line stands at an earlier place too, so the first occurrence of every line stays
+somewhere.
 """
 
 from __future__ import annotations
@@ -48,19 +49,26 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def _windows(lines: Column) -> Column:
     """The hashed windows of a text: ``start`` and ``end`` line, and 128 bits of hash."""
     trimmed = F.transform(lines, lambda line, i: F.struct(i.alias("i"), F.btrim(line, F.lit(" \t\r\f")).alias("line")))
-    full = F.filter(trimmed, lambda line: line["line"] != "")
+    full = F.transform(F.filter(trimmed, lambda line: line["line"] != ""), lambda line: F.struct(
+        line["i"].alias("i"), line["line"].alias("line"), F.size(F.split(line["line"], r"\s+")).alias("words")))
 
     def window(first: Column, last: Column, *texts: Column) -> Column:
         return F.struct(first["i"].alias("start"), last["i"].alias("end"), F.xxhash64(*texts).alias("a"),
                         F.xxhash64(F.lit(1), *texts).alias("b"))
 
     def runs(full: Column) -> Column:
-        size = F.size(full)
-        at = F.when(size >= WINDOW, F.sequence(F.lit(0), size - WINDOW)).otherwise(F.array().cast("array<int>"))
-        overlapping = F.transform(at, lambda i: window(F.get(full, i), F.get(full, i + WINDOW - 1),
-                                                       *[F.get(full, i + k)["line"] for k in range(WINDOW)]))
-        long_lines = F.filter(full, lambda line: F.size(F.split(line["line"], r"\s+")) >= LONG_LINE)
-        return F.concat(overlapping, F.transform(long_lines, lambda line: window(line, line, line["line"])))
+        def of(length: int, at: Column) -> Column:
+            return F.transform(at, lambda i: window(F.get(full, i), F.get(full, i + length - 1),
+                                                    *[F.get(full, i + k)["line"] for k in range(length)]))
+
+        def places(length: int) -> Column:
+            last = F.size(full) - length
+            return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+        def long(length: int) -> Column:
+            return F.filter(places(length), lambda i: sum(F.get(full, i + k)["words"] for k in range(length)) >= LONG_LINE)
+
+        return F.concat(of(WINDOW, places(WINDOW)), *[of(length, long(length)) for length in range(1, WINDOW)])
 
     # the one-element array keeps the split lines from being computed anew at each use
     return F.flatten(F.transform(F.array(full), runs))
