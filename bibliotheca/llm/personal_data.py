@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers: the
 protected entities. A word can reveal one too, such as the name that always
 stands beside an address. How strongly is measured over the whole corpus: the
 pointwise mutual information of word and entity, as a share of the entity's
-own information. At ``GENERALISE`` a word beside the entity is replaced by
+own information. The fewer documents a word stands in, the more it reveals, so
+a rare name beside an address that occurs once counts too. At ``GENERALISE`` a word beside the entity is replaced by
 what sort of word it is, at ``REMOVE`` it is cut out.
 """
 
@@ -23,8 +24,8 @@ from bibliotheca.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone", "term", "telling_term")
 GENERALISE, REMOVE = 0.7, 0.9
-#: Different surroundings in which a word must stand beside an entity before it says anything about it.
-LEAST_CONTEXTS = 3
+#: Documents without the entity that every word is taken to stand in besides those seen, as few documents prove little.
+UNSEEN = 1
 #: Words on either side of an entity, and the characters they are looked for in.
 NEAR_WORDS, NEAR_CHARS = 8, 160
 
@@ -75,7 +76,7 @@ def _beside(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 
 _SPANS = "array<struct<start: long, kind: int, end: long>>"
-_NEAR = "array<struct<entity: long, context: long, term: long, start: long, end: long>>"
+_NEAR = "array<struct<entity: long, term: long, start: long, end: long>>"
 
 
 def _hash_words(words: list[str]) -> np.ndarray:
@@ -102,15 +103,17 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     words = [(s, e) for s, e in _beside(text, a, b) if not covered[s:e].any()]
                     if words:
                         terms = _hash_words([text[s:e] for s, e in words])
-                        context = int(np.bitwise_xor.reduce(terms * np.arange(3, 2 * len(terms) + 3, 2)))
-                        rows += [{"entity": entity, "context": context, "term": int(t), "start": s, "end": e} for t, (s, e) in zip(terms, words)]
+                        rows += [{"entity": entity, "term": int(t), "start": s, "end": e} for t, (s, e) in zip(terms, words)]
             near.append(rows)
         yield pd.DataFrame({"id": batch["id"], "row_key": batch["row_key"], "spans": spans, "near": near})
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands."""
     for batch in pieces(batches, "text", 32 << 20):
-        words, n = np.unique(word_hashes(batch.column("text"), ALPHANUMERIC)[0], return_counts=True)
+        hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
+        each = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        words, n = np.unique(np.concatenate(each), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["term", "n"])
 
 
@@ -120,7 +123,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``spans`` are ``(start, kind, end)`` in code points, by start and then
     kind, a place in ``KINDS``. ``row_key`` hashes id and text, to join the
     documents by. A NULL text is an empty one. Repeated rows have the same
-    spans, and a passage copied many times counts as one surrounding.
+    spans.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -128,18 +131,15 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .mapInPandas(_scan, f"id {docs.schema[id_col].dataType.simpleString()}, row_key long, spans {_SPANS}, near {_NEAR}")
              .checkpoint())
     near = found.where(F.size("near") > 0).select("row_key", F.inline("near"))
-    pairs = (near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-             .where(F.col("contexts") >= LEAST_CONTEXTS))
-    words = docs.select(text.cast("binary").alias("text")).mapInArrow(_count_words, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    if pairs.isEmpty():
+    if near.isEmpty():
         return found.select(F.col("id").alias(id_col), "row_key", "spans")
-    words = words.checkpoint()
-    entities = near.groupBy("entity").agg(F.count("*").alias("places"))
-    all_words = F.lit(float(words.agg(F.sum("n")).first()[0]))
-    # places beside the entity are what a word's places are compared with
-    own = -F.log(F.col("places") / all_words)
-    share = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("n"))) / own
+    # of each document, every entity and every pair counts once
+    distinct = lambda *names: found.select(F.inline(F.array_distinct(F.transform("near", lambda x: F.struct(*[x[n].alias(n) for n in names])))))
+    pairs = distinct("entity", "term").groupBy("entity", "term").agg(F.count("*").alias("together"))
+    entities = distinct("entity").groupBy("entity").agg(F.count("*").alias("places"))
+    words = docs.select(text.cast("binary").alias("text")).mapInArrow(_count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    own = -F.log(F.col("places") / F.lit(float(found.count() + UNSEEN)))
+    share = 1 + F.log(F.col("together") / (F.col("n") + UNSEEN)) / own
     telling = (pairs.join(words, "term").join(entities, "entity").withColumn("share", share)
                .where(F.col("share") >= GENERALISE)
                .select("entity", "term", F.when(F.col("share") >= REMOVE, 5).otherwise(4).alias("kind")))

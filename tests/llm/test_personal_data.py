@@ -41,3 +41,11 @@ def test_words_beside_an_address_are_sanitised(make_docs):
     assert out[902].text == "<email>"
     assert len(personal_data(make_docs(rows)).collect()) == len(rows)
     assert personal_data(make_docs([])).count() == 0
+
+
+def test_a_rare_name_beside_an_address_that_occurs_once(make_docs):
+    rows = [(i, "please write to the office about it") for i in range(300)]
+    rows += [(400, "please write to Zoltan zoltan@example.org about it")]
+    out = {r.doc_id: r.text for r in sanitised(make_docs(rows)).collect()}
+    assert "Zoltan" not in out[400] and out[400].startswith("please write to ") and out[400].endswith("<email> about it")
+    assert all(out[i] == text for i, text in rows[:300])
