@@ -5,7 +5,8 @@ protected entities. A word can reveal one too, such as the name that always
 stands beside an address. How strongly is measured over the whole corpus: the
 pointwise mutual information of word and entity, as a share of the entity's
 own information. The fewer documents a word stands in, the more it reveals, so
-a rare name beside an address that occurs once counts too. At ``GENERALISE`` a word beside the entity is replaced by
+a rare name beside an address that occurs once counts too. Further apart, word
+and entity must meet in different surroundings. At ``GENERALISE`` a word beside the entity is replaced by
 what sort of word it is, at ``REMOVE`` it is cut out.
 """
 
@@ -76,7 +77,8 @@ def _beside(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 
 _SPANS = "array<struct<start: long, kind: int, end: long>>"
-_NEAR = "array<struct<entity: long, term: long, start: long, end: long>>"
+_SURVEY = ("row_key long, entities array<struct<entity: long, context: long>>, "
+           "near array<struct<entity: long, term: long>>, terms array<long>")
 
 
 def _hash_words(words: list[str]) -> np.ndarray:
@@ -87,25 +89,32 @@ def _hash_texts(texts: list[str]) -> list[int]:
     return pd.util.hash_array(np.array(texts, object), categorize=False).view(np.int64).tolist() if texts else []
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _covered(text: str, found: list[tuple[int, int, int]]) -> np.ndarray:
+    covered = np.zeros(len(text) + 1, bool)
+    for a, _, b in found:
+        covered[a:b] = True
+    return covered
+
+
+def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each text with entities: these with their surroundings, the words beside them, and all its words."""
     for batch in batches:
-        spans, near = [], []
-        for text in batch["text"]:
-            found = find_entities(text)
-            spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
-            rows = []
-            if found:
-                entities = _hash_texts([f"{k}" + text[a:b].lower() if k < 2 else f"{k}" + re.sub("[^0-9]", "", text[a:b]) for a, k, b in found])
-                covered = np.zeros(len(text) + 1, bool)
-                for a, _, b in found:
-                    covered[a:b] = True
-                for entity, (a, _, b) in zip(entities, found):
-                    words = [(s, e) for s, e in _beside(text, a, b) if not covered[s:e].any()]
-                    if words:
-                        terms = _hash_words([text[s:e] for s, e in words])
-                        rows += [{"entity": entity, "term": int(t), "start": s, "end": e} for t, (s, e) in zip(terms, words)]
-            near.append(rows)
-        yield pd.DataFrame({"id": batch["id"], "row_key": batch["row_key"], "spans": spans, "near": near})
+        rows = []
+        for key, text in zip(batch["row_key"], batch["text"]):
+            if not (found := find_entities(text)):
+                continue
+            entities = _hash_texts([f"{k}" + text[a:b].lower() if k < 2 else f"{k}" + re.sub("[^0-9]", "", text[a:b]) for a, k, b in found])
+            covered, contexts, near = _covered(text, found), {}, set()
+            for entity, (a, _, b) in zip(entities, found):
+                terms = _hash_words([text[s:e] for s, e in _beside(text, a, b) if not covered[s:e].any()])
+                context = int(np.bitwise_xor.reduce(terms * np.arange(3, 2 * len(terms) + 3, 2)))
+                contexts[entity] = min(context, contexts.get(entity, context))
+                near.update((entity, t) for t in terms.tolist())
+            ends = np.maximum.accumulate([0, *(b for _, _, b in found)]).tolist()
+            others = " ".join(text[a:b] for a, b in zip(ends, [*(a for a, _, _ in found), len(text)]))
+            rows.append((key, [{"entity": e, "context": c} for e, c in contexts.items()],
+                         [{"entity": e, "term": t} for e, t in near], np.unique(_hash_words([others]))))
+        yield pd.DataFrame(rows, columns=["row_key", "entities", "near", "terms"])
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,36 +126,64 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["term", "n"])
 
 
+def _telling_terms(texts: DataFrame) -> DataFrame:
+    """Words that reveal an entity, and how strongly: ``term`` and ``kind``, a place in ``KINDS``."""
+    found = texts.mapInPandas(_survey, _SURVEY).checkpoint()
+    held = (found.select("row_key", F.inline("entities")).groupBy("row_key", "entity")
+            .agg(F.count("*").alias("copies"), F.min("context").alias("context")))
+    all_texts = F.lit(float(texts.count() + UNSEEN))
+    # a word in more texts than ``most`` can't reveal the entity
+    entities = (held.groupBy("entity").agg(F.sum("copies").alias("places"), (F.min("context") < F.max("context")).alias("varied"))
+                .withColumn("most", F.col("places") * F.pow(all_texts / F.col("places"), F.lit(1 - GENERALISE)) * 1.001).checkpoint())
+    words = (texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(_count_documents, "term long, n long")
+             .groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") <= (entities.agg(F.max("most")).first()[0] or 0.0)).checkpoint())
+    beside = found.select(F.inline("near")).groupBy("entity", "term").agg(F.count("*").alias("together")).join(words, "term")
+    # words met once at a distance are as many as the text has, and say nothing about each other
+    varied = held.join(entities.where("varied").select("entity", "most"), "entity")
+    apart = (found.join(varied.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
+             .select("row_key", F.explode("terms").alias("term")).join(words.where("n > 1"), "term")
+             .join(varied, "row_key").where("n <= most").groupBy("entity", "term")
+             .agg(F.sum("copies").alias("together"), F.first("n").alias("n"), F.min("context").alias("_a"), F.max("context").alias("_b"))
+             .where("_a < _b").drop("_a", "_b"))
+    own = -F.log(F.col("places") / all_texts)
+    share = 1 + F.log(F.col("together") / (F.col("n") + UNSEEN)) / own
+    return (beside.unionByName(apart).join(entities, "entity").groupBy("term").agg(F.max(share).alias("share"))
+            .where(F.col("share") >= GENERALISE)
+            .select("term", F.when(F.col("share") >= REMOVE, 5).otherwise(4).alias("kind")))
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All personal data and revealing words: ``id_col``, ``row_key`` and ``spans``, one row per input row.
 
     ``spans`` are ``(start, kind, end)`` in code points, by start and then
     kind, a place in ``KINDS``. ``row_key`` hashes id and text, to join the
     documents by. A NULL text is an empty one. Repeated rows have the same
-    spans.
+    spans. A revealing word is marked wherever it stands, also in documents
+    without the entity; all workers hold the list of these words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row_key"), text.alias("text"))
-             .mapInPandas(_scan, f"id {docs.schema[id_col].dataType.simpleString()}, row_key long, spans {_SPANS}, near {_NEAR}")
-             .checkpoint())
-    near = found.where(F.size("near") > 0).select("row_key", F.inline("near"))
-    if near.isEmpty():
-        return found.select(F.col("id").alias(id_col), "row_key", "spans")
-    # of each document, every entity and every pair counts once
-    distinct = lambda *names: found.select(F.inline(F.array_distinct(F.transform("near", lambda x: F.struct(*[x[n].alias(n) for n in names])))))
-    pairs = distinct("entity", "term").groupBy("entity", "term").agg(F.count("*").alias("together"))
-    entities = distinct("entity").groupBy("entity").agg(F.count("*").alias("places"))
-    words = docs.select(text.cast("binary").alias("text")).mapInArrow(_count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    own = -F.log(F.col("places") / F.lit(float(found.count() + UNSEEN)))
-    share = 1 + F.log(F.col("together") / (F.col("n") + UNSEEN)) / own
-    telling = (pairs.join(words, "term").join(entities, "entity").withColumn("share", share)
-               .where(F.col("share") >= GENERALISE)
-               .select("entity", "term", F.when(F.col("share") >= REMOVE, 5).otherwise(4).alias("kind")))
-    added = (near.join(telling, ["entity", "term"]).groupBy("row_key", "start", "end").agg(F.max("kind").alias("kind"))
-             .groupBy("row_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
-    every = F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(_SPANS))))
-    return found.join(added, "row_key", "left").select(F.col("id").alias(id_col), "row_key", every.alias("spans"))
+    texts = docs.select(F.col(id_col).alias(id_col), F.xxhash64(id_col, text_col).alias("row_key"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    telling = _telling_terms(texts.select("row_key", "text")).toArrow().sort_by("term")
+    sent = docs.sparkSession.sparkContext.broadcast([telling[c].to_numpy() for c in ("term", "kind")])
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, kinds = sent.value
+        for batch in batches:
+            spans = []
+            for text in batch["text"]:
+                found = find_entities(text)
+                words = _hash_words([text]) if len(terms) else terms
+                at = np.searchsorted(terms, words)
+                hits = np.flatnonzero(terms.take(at, mode="clip") == words) if len(terms) else at
+                if len(hits):
+                    covered, places = _covered(text, found), [m.span() for m in _WORD.finditer(text)]
+                    found = sorted(found + [(places[i][0], int(kinds[at[i]]), places[i][1]) for i in hits
+                                            if not covered[slice(*places[i])].any()])
+                spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
+            yield batch[[id_col, "row_key"]].assign(spans=spans)
+
+    return texts.mapInPandas(mark, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, row_key long, spans {_SPANS}")
 
 
 def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

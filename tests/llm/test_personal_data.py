@@ -49,3 +49,14 @@ def test_a_rare_name_beside_an_address_that_occurs_once(make_docs):
     out = {r.doc_id: r.text for r in sanitised(make_docs(rows)).collect()}
     assert "Zoltan" not in out[400] and out[400].startswith("please write to ") and out[400].endswith("<email> about it")
     assert all(out[i] == text for i, text in rows[:300])
+
+
+def test_a_telling_name_is_marked_wherever_it_stands(make_docs):
+    draw = random.Random(5)
+    filler = lambda: " ".join(draw.choice("the of and to in for on with at by".split()) for _ in range(60))
+    rows = [(i, filler()) for i in range(300)]
+    rows += [(i, f"Zoltan {filler()}\n\n{filler()} zoltan@example.org {filler()}") for i in range(400, 404)]
+    rows += [(500, f"{filler()} Zoltan"), (501, f"Ilka ilka@example.org {filler()} Ilka"), (502, f"{filler()} Ilka {filler()}")]
+    out = {r.doc_id: r.text for r in sanitised(make_docs(rows)).collect()}
+    assert not [i for i, text in out.items() if "Zoltan" in text or "Ilka" in text]
+    assert all(out[i] == text for i, text in rows[:300])
