@@ -30,6 +30,8 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose content isn't text of the page.
 SKIPPED = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
+#: Those of them that hide nothing behind them if they are never closed.
+_OPEN_ENDED = frozenset("button canvas math object option select svg".split())
 _VOID = frozenset("hr".split())
 _CLOSED_BY_NEXT = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
                    "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"])}
@@ -74,11 +76,25 @@ def _purpose(tag: str, attributes: str, outer: int) -> int | None:
     return 1 if outer >= 0 and (tag in CONTENT_TAGS or words & CONTENT_WORDS) else outer
 
 
+def _own_ends(page: str, tag: str) -> dict[int, int]:
+    """Where each element of a tag that is closed ends, by the end of its start tag."""
+    ends, started = {}, []
+    for m in _TAG.finditer(page):
+        if (m[2] or "").lower() == tag:
+            if not m[1]:
+                if not (tag in ("svg", "math") and m[3].endswith("/")):
+                    started.append(m.end())
+            elif started:
+                ends[started.pop()] = m.end()
+    return ends
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page. Elements that are never closed end with the element around them."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, int | None]] = [("", 0, 0)]
     parts: list[str] = []
+    own_ends: dict[str, dict[int, int]] = {}
     linked = link = opened = at = 0
 
     def flush():
@@ -97,7 +113,11 @@ def page_blocks(page: str) -> list[Block]:
             break
         at = m.end()
         closing, tag, attributes = m[1], (m[2] or "").lower(), m[3] or ""
-        if tag in SKIPPED and not closing:
+        if tag in _OPEN_ENDED and not closing:
+            if tag not in own_ends:
+                own_ends[tag] = _own_ends(page, tag)
+            at = own_ends[tag].get(at, at)
+        elif tag in SKIPPED and not closing:
             # a head may lack its end
             end = re.compile(rf"</{tag}\s*>" + (r"|(?=<body)" if tag == "head" else ""), re.I).search(page, at)
             at = end.end() if end else len(page)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from bibliotheca.llm import jobs
-from bibliotheca.llm.page_text import extract_main_text, fit_classifier, main_text, minimum_cut
+from bibliotheca.llm.page_text import page_blocks, extract_main_text, fit_classifier, main_text, minimum_cut
 from tests.helpers import data_dir
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p><p>no";</script></head>
@@ -51,3 +51,12 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "1 as text")
     out = extract_main_text(pages, fit_classifier(pages.limit(0))).collect()
     assert len(out) == len(rows) and all(r.text == "" == (r.text or "") and r.n_chars == 0 for r in out if r.page_id in (1, 2, 6))
+
+
+def test_skipped_elements_without_an_end_hide_nothing_else():
+    shown = lambda page: " ".join(b.text for b in page_blocks(page))
+    for tag in ("<svg class='icon'/>", "<math/>", "<button>", "<select>", "<object>", "<canvas>", "<svg>"):
+        name = tag.strip("<>/").split()[0]
+        assert shown(f"<p>one</p>{tag}<p>two</p>") == "one two"
+        assert shown(f"<p>one</p>{tag}<p>two</p><{name}>hidden</{name}><p>three</p>") == "one two three"
+    assert shown("<p>one</p><svg><svg>a</svg>b</svg><p>two</p>") == "one two"
