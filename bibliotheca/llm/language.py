@@ -88,15 +88,16 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     Words and character runs below ``least_share`` of their kind in a language
     are left to shorter runs, which also bounds the model: ``1 / least_share``
-    entries for each language and kind at most. Rows without text or label are
-    ignored. Without labelled rows, every text is undetermined.
+    entries for each language and kind at most. Copies of a text count once. Rows
+    without text or label are ignored. Without labelled rows, every text is undetermined.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").count().collect()  # a row for each language, as the model has a column for each
+    key = F.xxhash64("text")
+    sizes = rows.select("lang", key.alias("key")).distinct().groupBy("lang").count().collect()  # a row for each language, as the model has a column for each
     if not sizes:
         return LanguageModel([], {}, least_share)
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])])[F.col("lang")]
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    drawn = rows.where(F.pmod(key, F.lit(1 << 30)) < share * (1 << 30)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

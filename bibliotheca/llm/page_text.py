@@ -150,12 +150,13 @@ def features(block: Block) -> list[float]:
 
 
 def fit_classifier(pages: DataFrame, html_col: str = "html", sample: int = 1000, steps: int = 30) -> list[float]:
-    """Weights of ``features``: logistic regression on about ``sample`` whole pages, drawn by a hash.
+    """Weights of ``features``: logistic regression on about ``sample`` whole pages, drawn by a hash, copies once.
 
     Learns from blocks whose elements say what they are for. Without any, the
     weights are 0 and only such elements and smoothness count.
     """
-    share = min(1.0, sample / max(1, pages.count()))
+    key = F.xxhash64(html_col)
+    share = min(1.0, sample / max(1, pages.select(key).distinct().count()))
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +169,7 @@ def fit_classifier(pages: DataFrame, html_col: str = "html", sample: int = 1000,
             yield pd.DataFrame({"example": [list(map(float, k)) for k in sums], "n": list(sums.values())})
 
     drawn = (pages.select(F.col(html_col).alias("html")).dropna()
-             .where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) <= share * (1 << 30)))
+             .where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) <= share * (1 << 30)).distinct())
     rows = sorted((tuple(r.example), r.n) for r in drawn.mapInPandas(examples, "example array<double>, n long")
                   .groupBy("example").agg(F.sum("n").alias("n")).collect())
     if not rows:

@@ -32,3 +32,9 @@ def test_nothing_to_learn_from(make_docs):
     model = fit_languages(make_docs([(1, "words", None)]))
     assert [tuple(r)[-2:] for r in identify_language(make_docs([(1, "words")]), model).collect()] == [("und", 0.0)]
     assert identify_language(make_docs([]), model).count() == 0
+
+
+def test_copies_of_a_text_count_once(make_docs):
+    rows = [(i, f"alpha beta {chr(97 + i)}{chr(97 + i)}", "en") for i in range(5)]
+    once, often = (fit_languages(make_docs(r)) for r in (rows, rows + rows[:1] * 300))
+    assert once.index == often.index and (once.scores == often.scores).all()
