@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType
 
+from bibliotheca.llm.byte_pairs import decoded, encoded, read_vocabulary
 from bibliotheca.llm.decontamination import contamination
 from bibliotheca.llm.fingerprints import fingerprint, fingerprint_text, likeness, paragraph_digests, with_next_text
 from bibliotheca.llm.language import fit_languages, identify_language
@@ -121,3 +127,21 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     return (likeness(spark.read.parquet(stored), {"near_edited": ("own", "edited"), "near_next": ("own", "next")})
             .select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own_cells")).alias("fingerprint"),
                     fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"), "near_edited", "near_next"))
+
+
+@F.arrow_udf(BinaryType())
+def _little_endian(ids: pa.Array) -> pa.Array:
+    """Lists of 32-bit numbers as bytes, the lowest byte of each first."""
+    ends = pc.multiply(ids.offsets, 4).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, ends.buffers()[1], ids.values.buffers()[1] or pa.py_buffer(b"")], offset=ends.offset)
+
+
+def token_report(spark: SparkSession, folder: str, vocabulary_folder: str | None = None) -> DataFrame:
+    """Token ids of every document in a byte-level vocabulary, and the text they decode to, as digests.
+
+    The folder with the rank file is ``TOKENIZER_DIR`` unless given.
+    """
+    vocabulary = read_vocabulary(spark, f"{vocabulary_folder or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    tokens = decoded(encoded(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+                         F.sha2("bytes", 256).alias("decoded_sha256"))
