@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType
 
 from bibliotheca.llm.byte_pairs import decoded, encoded, read_vocabulary
+from bibliotheca.llm.conversation_trie import conversation_keys, conversation_trie, node_of
 from bibliotheca.llm.decontamination import contamination
 from bibliotheca.llm.fingerprints import fingerprint, fingerprint_text, likeness, paragraph_digests, with_next_text
 from bibliotheca.llm.language import fit_languages, identify_language
@@ -20,7 +23,7 @@ from bibliotheca.llm.page_text import extract_main_text, fit_classifier
 from bibliotheca.llm.personal_data import KINDS, personal_data
 from bibliotheca.llm.repeated_lines import without_repeated_lines
 from bibliotheca.llm.sharding import shuffled_shards
-from bibliotheca.session import work_dir
+from bibliotheca.session import stored, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -145,3 +148,30 @@ def token_report(spark: SparkSession, folder: str, vocabulary_folder: str | None
     tokens = decoded(encoded(_table(spark, folder, "documents"), vocabulary), vocabulary)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
                          F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def shared_beginnings_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations: who shares it, what follows, and a digest of those that end there."""
+    keys = stored(conversation_keys(turns, conversations), "conversation-keys")
+    ends = (keys.select(node_of(F.col("key")).alias("node"), F.col("conv_id").cast("string").alias("id"), "conv_id")
+            .repartition("node").sortWithinPartitions("node", "conv_id").select("node", "id")
+            .mapInArrow(_joined_digests, "node string, ends_sha256 string"))
+    return (conversation_trie(keys).join(ends, "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+                    F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
+
+
+def _joined_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's ids joined by commas, from sorted rows, holding one batch at a time."""
+    open_node, digest = None, hashlib.sha256()
+    row = lambda node: pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [digest.hexdigest()]})
+    for batch in batches:
+        for node, id_ in zip(batch.column("node").to_pylist(), batch.column("id").to_pylist()):
+            if node != open_node:
+                if open_node is not None:
+                    yield row(open_node)
+                open_node, digest = node, hashlib.sha256(id_.encode())
+            else:
+                digest.update(f",{id_}".encode())
+    if open_node is not None:
+        yield row(open_node)
