@@ -23,6 +23,7 @@ from bibliotheca.llm.page_text import extract_main_text, fit_classifier
 from bibliotheca.llm.personal_data import KINDS, personal_data
 from bibliotheca.llm.repeated_lines import without_repeated_lines
 from bibliotheca.llm.sharding import shuffled_shards
+from bibliotheca.llm.spelling_variants import spelling_variants, vocabulary
 from bibliotheca.session import stored, work_dir
 
 
@@ -175,3 +176,8 @@ def _joined_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 digest.update(f",{id_}".encode())
     if open_node is not None:
         yield row(open_node)
+
+
+def spelling_report(words: DataFrame) -> DataFrame:
+    """Every frequent word of a column ``word`` with the more frequent word that it is a variant of."""
+    return spelling_variants(vocabulary(words)).select("word", "form", "root", "n", "n_near", "form_n")
