@@ -19,6 +19,7 @@ Decoding joins ids with the table of tokens, which the vocabulary bounds.
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -32,10 +33,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bibliotheca.llm.words import pieces, word_hashes
-from bibliotheca.session import work_dir
 
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
-_PIECE = 8 << 20
+_PIECE = 4 << 20
 _ZSTD = pa.Codec("zstd", 3)
 
 
@@ -74,7 +74,7 @@ def _kinds(vocabulary: Vocabulary) -> np.ndarray:
 
 def word_starts(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """The byte at which each word begins, in UTF-8 texts that lie one after another between ``bounds``."""
-    first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
+    first_bytes = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     n = len(points)
     kind = kinds[points]
@@ -128,53 +128,67 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", tex
     """Encode every text: one row per input row, with ``id_col`` and the token ids in ``ids_col``.
 
     NULL and empty texts have no ids. Special tokens are plain text here.
-    Rows with the same id stay apart; other columns are left out.
+    Rows with the same id stay apart; other columns are left out. ``docs`` is
+    read twice and has to give its rows in the same order, as files do; the
+    job fails if it doesn't.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     # more machines come with more partitions; each works on its share of the words
-    shards, kinds = int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.kinds
-    folder = work_dir(spark, "pieces")
-    texts.mapInArrow(lambda batches: _pieces(batches, kinds, shards),
-                     f"piece long, id array<{id_type}>, n_words array<int>, places binary, {_WORDS}").write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    ids = (stored.where("shard is not null").select("piece", "shard", "n", "lengths", "letters").repartition("shard")
-           .mapInArrow(lambda batches: _encoded_words(batches, vocabulary), "piece long, shard int, n int, lengths binary, n_ids int, ids binary")
-           .groupBy("piece").agg(F.array_sort(F.collect_list(F.struct("shard", "n", "lengths", "n_ids", "ids"))).alias("shards")))
-    return (stored.where("shard is null").select("piece", "id", "n_words", "places").join(ids, "piece", "left")
+    shards, kinds = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), vocabulary.kinds
+    ids = (texts.mapInArrow(lambda batches: _words(batches, kinds, shards), "piece long, sum long, shard int, n int, lengths binary, letters binary")
+           .repartition("shard")
+           .mapInArrow(lambda batches: _encoded_words(batches, vocabulary), "piece long, sum long, shard int, n int, lengths binary, n_ids int, ids binary")
+           .groupBy("piece", "sum").agg(F.array_sort(F.collect_list(F.struct("shard", "n", "lengths", "n_ids", "ids"))).alias("shards")))
+    return (texts.mapInArrow(lambda batches: _places(batches, kinds, shards), f"piece long, sum long, id array<{id_type}>, n_words array<int>, places binary")
+            .join(ids, ["piece", "sum"], "left")
             .mapInArrow(lambda batches: _together(batches, id_col, ids_col), f"`{id_col}` {id_type}, `{ids_col}` array<int>"))
 
 
-_WORDS = "shard int, n int, lengths binary, letters binary"
+class _Piece(NamedTuple):
+    """Some rows, the distinct words of their texts in the order of their shards, and the numbers of the words at all places."""
 
+    names: list[int]
+    ids: pa.Array
+    words: pa.Array
+    shard: np.ndarray
+    n_words: np.ndarray
+    places: np.ndarray
 
-def _pieces(batches: Iterator[pa.RecordBatch], kinds: bytes, shards: int) -> Iterator[pa.RecordBatch]:
-    """For each piece of the texts a row with the numbers of its words in order, and a row for each shard of distinct words.
 
-    Words are numbered shard by shard, in alphabetical order.
-    """
+def _pieces(batches: Iterator[pa.RecordBatch], kinds: bytes, shards: int) -> Iterator[_Piece]:
     table, first = np.frombuffer(zlib.decompress(kinds), np.uint8), TaskContext.get().partitionId() << 32
     for piece, batch in enumerate(pieces(batches, "text", _PIECE), first):
         found, bounds = _cut(batch.column("text"), table)
-        words = found.dictionary
-        hashes, _ = word_hashes(words, np.ones(256, bool))
+        hashes, _ = word_hashes(found.dictionary, np.ones(256, bool))
+        places = found.indices.to_numpy(zero_copy_only=False)
+        contents = hashlib.blake2b(hashes.tobytes() + places.tobytes() + bounds.tobytes(), digest_size=8).digest()
         shard = (hashes % np.uint64(shards)).astype(np.int32)
-        order = pc.sort_indices(pa.table({"shard": shard, "word": words}), [("shard", "ascending"), ("word", "ascending")]).to_numpy()
-        number = np.empty(len(words), np.uint32)
-        number[order] = np.arange(len(words), dtype=np.uint32)
-        one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-        columns = [one(batch.column("id")), one(pa.array(np.diff(bounds), pa.int32())),
-                   pa.array([_packed(number[found.indices.to_numpy(zero_copy_only=False)])], pa.binary())]
-        names = ["piece", "id", "n_words", "places", "shard", "n", "lengths", "letters"]
-        yield pa.RecordBatch.from_arrays([pa.array([piece]), *columns, *[pa.nulls(1, t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary())]], names)
-        words, shard = words.take(pa.array(order)), shard[order]
-        held = np.unique(shard)
-        runs = [words.slice(lo, hi - lo) for lo, hi in zip(np.searchsorted(shard, held), np.searchsorted(shard, held, "right"))]
+        order = np.argsort(shard, kind="stable")
+        number = np.empty(len(order), np.uint32)
+        number[order] = np.arange(len(order), dtype=np.uint32)
+        yield _Piece([piece, int.from_bytes(contents, "big", signed=True)], batch.column("id"), found.dictionary.take(pa.array(order)), shard[order],
+                     np.diff(bounds), number[places])
+
+
+def _words(batches: Iterator[pa.RecordBatch], kinds: bytes, shards: int) -> Iterator[pa.RecordBatch]:
+    """For each piece and shard, a row with its distinct words."""
+    for piece in _pieces(batches, kinds, shards):
+        held, begin = np.unique(piece.shard, return_index=True)
+        runs = [piece.words.slice(lo, hi - lo) for lo, hi in zip(begin, [*begin[1:], len(piece.shard)])]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(held), piece)), *[pa.nulls(len(held), c.type) for c in columns], pa.array(held),
-             pa.array([len(r) for r in runs], pa.int32()), pa.array([_packed(pc.binary_length(r).to_numpy()) for r in runs], pa.binary()),
-             pa.array([_ZSTD.compress(b"".join(r.to_pylist()), asbytes=True) for r in runs], pa.binary())], names)
+            [*[pa.array(np.full(len(held), x)) for x in piece.names], pa.array(held), pa.array([len(r) for r in runs], pa.int32()),
+             pa.array([_packed(pc.binary_length(r).to_numpy()) for r in runs], pa.binary()),
+             pa.array([_ZSTD.compress(b"".join(r.to_pylist()), asbytes=True) for r in runs], pa.binary())],
+            ["piece", "sum", "shard", "n", "lengths", "letters"])
+
+
+def _places(batches: Iterator[pa.RecordBatch], kinds: bytes, shards: int) -> Iterator[pa.RecordBatch]:
+    """For each piece, a row with its ids and the numbers of the words of all texts."""
+    one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+    for piece in _pieces(batches, kinds, shards):
+        yield pa.RecordBatch.from_arrays([*[pa.array([x]) for x in piece.names], one(piece.ids), one(pa.array(piece.n_words, pa.int32())),
+                                          pa.array([_packed(piece.places)], pa.binary())], ["piece", "sum", "id", "n_words", "places"])
 
 
 def _encoded_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -194,8 +208,8 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) ->
             flat = np.fromiter(chain.from_iterable(ids), np.uint32)
             out.append((_packed(np.array([len(x) for x in ids])), len(flat), _packed(flat)))
         lengths, n_ids, ids = zip(*out)
-        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("piece", "shard", "n")], pa.array(lengths, pa.binary()),
-                                          pa.array(n_ids, pa.int32()), pa.array(ids, pa.binary())], ["piece", "shard", "n", "lengths", "n_ids", "ids"])
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("piece", "sum", "shard", "n")], pa.array(lengths, pa.binary()),
+                                          pa.array(n_ids, pa.int32()), pa.array(ids, pa.binary())], ["piece", "sum", "shard", "n", "lengths", "n_ids", "ids"])
 
 
 def _together(batches: Iterator[pa.RecordBatch], id_col: str, ids_col: str) -> Iterator[pa.RecordBatch]:
@@ -204,6 +218,8 @@ def _together(batches: Iterator[pa.RecordBatch], id_col: str, ids_col: str) -> I
         for row in range(len(batch)):
             n_words = batch.column("n_words")[row].values.to_numpy()
             shards = batch.column("shards")[row].as_py() or []
+            if n_words.any() and not shards:
+                raise ValueError("the texts came in another order when read again; write them to a table first")
             lengths = np.concatenate([np.empty(0, np.int64), *[_unpacked(s["lengths"], s["n"]) for s in shards]])
             ids = np.concatenate([np.empty(0, np.uint32), *[_unpacked(s["ids"], s["n_ids"]) for s in shards]])
             of_word = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(ids.view(np.int32)))
