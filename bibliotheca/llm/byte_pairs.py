@@ -22,7 +22,6 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -194,7 +193,7 @@ def _places(batches: Iterator[pa.RecordBatch], kinds: bytes, shards: int) -> Ite
 def _encoded_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """The ids of each row's words. A word comes to one task alone, which keeps the ids of those it has seen."""
     encoding = vocabulary.encoding(r"[\s\S]+")  # a word is never cut again
-    seen: dict[bytes, list[int]] = {}
+    seen: dict[bytes, bytes] = {}
     for batch in batches:
         out = []
         for row in batch.select(["n", "lengths", "letters"]).to_pylist():
@@ -203,10 +202,10 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) ->
             ids = []
             for lo, hi in zip([0, *ends], ends):
                 if (word := letters[lo:hi]) not in seen:
-                    seen[word] = encoding.encode_ordinary(word.decode())
+                    seen[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
                 ids.append(seen[word])
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            out.append((_packed(np.array([len(x) for x in ids])), len(flat), _packed(flat)))
+            flat = np.frombuffer(b"".join(ids), "<u4")
+            out.append((_packed(np.array([len(x) // 4 for x in ids])), len(flat), _packed(flat)))
         lengths, n_ids, ids = zip(*out)
         yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("piece", "sum", "shard", "n")], pa.array(lengths, pa.binary()),
                                           pa.array(n_ids, pa.int32()), pa.array(ids, pa.binary())], ["piece", "sum", "shard", "n", "lengths", "n_ids", "ids"])
@@ -230,21 +229,23 @@ def _together(batches: Iterator[pa.RecordBatch], id_col: str, ids_col: str) -> I
                 [id_col, ids_col])
 
 
-def decoded(tokens: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "ids",
-            bytes_col: str = "bytes") -> DataFrame:
+def token_texts(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for, from the tokens in the order of their ids. NULL lists give none."""
+    flat = tokens.take(ids.flatten())
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    at = np.frombuffer(flat.buffers()[1], np.int32)[flat.offset:flat.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at[ends]), flat.buffers()[2] or pa.py_buffer(b"")])
+
+
+def decoded(tokens: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:
     """Join every row's ids with the tokens: adds ``bytes_col``, the UTF-8 bytes of the text. NULL ids give no bytes."""
     table, names = vocabulary.tokens, [c for c in tokens.columns if c != bytes_col]
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_id = pa.array(table, pa.binary())
         for batch in batches:
-            ids = batch.column(ids_col)
-            flat = of_id.take(ids.flatten())
-            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
-            at = np.frombuffer(flat.buffers()[1], np.int32)[flat.offset:flat.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int32)
-            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at[ends].astype(np.int32)), flat.buffers()[2] or pa.py_buffer(b"")])
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], texts], [*names, bytes_col])
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], token_texts(batch.column(ids_col), of_id)], [*names, bytes_col])
 
     schema = ", ".join(f"`{c}` {tokens.schema[c].dataType.simpleString()}" for c in names)
     return tokens.select(*names).mapInArrow(joined, f"{schema}, `{bytes_col}` binary")

@@ -9,9 +9,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BinaryType
 
-from bibliotheca.llm.byte_pairs import decoded, encoded, read_vocabulary
+from bibliotheca.llm.byte_pairs import encoded, read_vocabulary, token_texts
 from bibliotheca.llm.conversation_trie import conversation_keys, conversation_trie, node_of
 from bibliotheca.llm.decontamination import contamination
 from bibliotheca.llm.fingerprints import fingerprint, fingerprint_text, likeness, paragraph_digests, with_next_text
@@ -133,22 +132,27 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
                     fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"), "near_edited", "near_next"))
 
 
-@F.arrow_udf(BinaryType())
-def _little_endian(ids: pa.Array) -> pa.Array:
-    """Lists of 32-bit numbers as bytes, the lowest byte of each first."""
-    ends = pc.multiply(ids.offsets, 4).cast(pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, ends.buffers()[1], ids.values.buffers()[1] or pa.py_buffer(b"")], offset=ends.offset)
-
-
 def token_report(spark: SparkSession, folder: str, vocabulary_folder: str | None = None) -> DataFrame:
     """Token ids of every document in a byte-level vocabulary, and the text they decode to, as digests.
 
     The folder with the rank file is ``TOKENIZER_DIR`` unless given.
     """
     vocabulary = read_vocabulary(spark, f"{vocabulary_folder or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    tokens = decoded(encoded(_table(spark, folder, "documents"), vocabulary), vocabulary)
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
-                         F.sha2("bytes", 256).alias("decoded_sha256"))
+    tokens = encoded(_table(spark, folder, "documents"), vocabulary)
+    return tokens.mapInArrow(lambda batches: _token_digests(batches, vocabulary.tokens),
+                             "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _token_digests(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each row's ids, four bytes each with the lowest first, and of the text they decode to."""
+    table, digest = pa.array(tokens, pa.binary()), lambda x: hashlib.sha256(x).hexdigest()
+    for whole in batches:
+        for batch in (whole.slice(at, 1000) for at in range(0, len(whole), 1000)):
+            ids = batch.column("ids")
+            texts = [digest(t.as_buffer()) for t in token_texts(ids, table)]
+            packed = [digest(x.values.to_numpy().astype("<i4").tobytes()) for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.list_value_length(ids).cast("int64"), pa.array(packed), pa.array(texts)],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def shared_beginnings_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
