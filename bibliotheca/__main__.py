@@ -22,6 +22,7 @@ import sys
 
 from bibliotheca.plans import extract_jobs
 from bibliotheca.plans.review_ingest import IngestError
+from bibliotheca.sources.replication import DriftError
 
 #: Jobs whose result can say that the run failed, and the rows that say so.
 FAILED_ROWS = {"constraint_audit_all": "true", "replicate_tables": "status != 'loaded'"}
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"bibliotheca-{args.job}")
     try:
         df = job(spark, args.extract_dir, **options)
-    except IngestError as refused:
+    except (DriftError, IngestError) as refused:
         print(refused, file=sys.stderr)
         return 1
     if args.out:

@@ -10,7 +10,8 @@ evolution helpers record changes here (a new column, a wider limit).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,14 @@ class TableContract:
     def has_id(self) -> bool:
         return "id" in self.column_names
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "TableContract":
+        frozen = lambda x: tuple(frozen(y) for y in x) if isinstance(x, list) else x
+        return cls(**{name: frozen(value) for name, value in json.loads(text).items()})
+
     def width(self, column: str) -> int | None:
         return dict(self.widths).get(column)
 

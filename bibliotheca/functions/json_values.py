@@ -36,7 +36,11 @@ def split_documents(text: str) -> tuple[list[str] | None, str | None]:
             repeats.append(True)
         return kept
 
-    decoder = json.JSONDecoder(object_pairs_hook=last_of_each_key)
+    def refused(constant: str) -> None:
+        raise json.JSONDecodeError(f"{constant} is not a JSON value", text, begun[-1])
+
+    decoder = json.JSONDecoder(object_pairs_hook=last_of_each_key, parse_constant=refused)
+    begun: list[int] = []
 
     def skip(pos: int) -> int:
         while text[pos:pos + 1] and text[pos] in _WS:
@@ -45,6 +49,7 @@ def split_documents(text: str) -> tuple[list[str] | None, str | None]:
 
     def document(pos: int) -> int:
         repeats.clear()
+        begun.append(pos)
         value, end = decoder.raw_decode(text, pos)
         documents.append(json.dumps(value, ensure_ascii=False) if repeats else text[pos:end])
         return skip(end)

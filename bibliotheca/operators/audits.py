@@ -5,7 +5,8 @@ rules (NOT NULL, allowed values, row checks, widths and amounts) of a table
 are evaluated in a single scan: each row yields an array of the rules it
 breaks, which is exploded and counted. Key rules aggregate first and join
 second, so each shuffle carries one row per distinct key rather than one per
-child row.
+child row. ``contracts`` are the declared rules unless a table's stored ones
+(:func:`bibliotheca.sources.snapshots.read_contract`) are given.
 """
 
 from __future__ import annotations
@@ -72,29 +73,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def not_null_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([row_violations(t, df, {"not_null"}) for t, df in tables.items()]) \
+def not_null_audit(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
+    return _union([row_violations(t, df, {"not_null"}, contracts[t]) for t, df in tables.items()]) \
         .select("table", "column", "id").distinct()
 
 
-def domain_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+def domain_audit(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
     frames = []
     for t, df in tables.items():
-        c = CONTRACTS[t]
-        for col, values in c.domains:
+        for col, values in contracts[t].domains:
             frames.append(df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values))
                           .select(F.lit(t).alias("table"), F.col("id").cast("bigint").alias("id"),
                                   F.col(col).alias("value")))
     return _union(frames).distinct()
 
 
-def row_check_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return (_union([row_violations(t, df, {"check"}) for t, df in tables.items()])
+def row_check_audit(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
+    return (_union([row_violations(t, df, {"check"}, contracts[t]) for t, df in tables.items()])
             .select("table", F.regexp_replace("rule", "^check:", "").alias("rule"), "id").distinct())
 
 
-def width_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([row_violations(t, df, {"width"}) for t, df in tables.items()]) \
+def width_audit(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
+    return _union([row_violations(t, df, {"width"}, contracts[t]) for t, df in tables.items()]) \
         .select("table", "column", "id").distinct()
 
 
@@ -146,51 +146,41 @@ def _missing(refs: list[tuple[str, DataFrame, str, str, DataFrame]]) -> DataFram
     parents contribute their ids tagged with their name; one anti-join on
     (parent, id) finds the values with no parent. Both sides hold one row
     per distinct value, so a value carried by many child rows costs nothing
-    extra in the join.
+    extra in the join, and a child table is read once for all its references.
     """
-    children, parents, seen = [], [], set()
+    references, parents = {}, {}
     for child_table, child, column, parent_name, parent in refs:
-        children.append(child.where(F.col(column).isNotNull())
-                        .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-                                F.lit(parent_name).alias("parent"), F.col(column).cast("bigint").alias("id")))
-        if parent_name not in seen:
-            seen.add(parent_name)
-            parents.append(parent.select(F.lit(parent_name).alias("parent"), F.col("id").cast("bigint").alias("id")))
+        references.setdefault(child_table, (child, []))[1].append(F.struct(
+            F.lit(column).alias("child_column"), F.lit(parent_name).alias("parent"), F.col(column).cast("bigint").alias("id")))
+        parents[parent_name] = parent.select(F.lit(parent_name).alias("parent"), F.col("id").cast("bigint").alias("id"))
+    children = [child.select(F.lit(table).alias("child_table"), F.inline(F.array(*columns))).where("id is not null")
+                for table, (child, columns) in references.items()]
     counted = _union(children).groupBy("child_table", "child_column", "parent", "id").agg(F.count("*").alias("rows"))
-    return (counted.join(_union(parents).distinct(), ["parent", "id"], "left_anti")
+    return (counted.join(_union(list(parents.values())).distinct(), ["parent", "id"], "left_anti")
             .select("child_table", "child_column", F.col("id").alias("missing_id"), "rows"))
 
 
-def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+def foreign_key_audit(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
     refs = [(t, df, col, parent, tables[parent])
-            for t, df in tables.items() for col, parent in CONTRACTS[t].foreign_keys]
+            for t, df in tables.items() for col, parent in contracts[t].foreign_keys]
     return _missing(refs)
 
 
-def constraint_audit_all(tables: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_audit_all(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
     """Every rule of every table: ``table, rule, key, rows``; no violations gives no rows."""
-    per_row = (_union([row_violations(t, df, {"not_null", "domain", "check", "width"})
+    per_row = (_union([row_violations(t, df, {"not_null", "domain", "check", "width"}, contracts[t])
                        for t, df in tables.items()])
                .groupBy("table", "rule", F.col("id").cast("string").alias("key"))
                .agg(F.count("*").alias("rows")))
-    uniq = unique_key_audit(tables).select(
+    keys = {t: [contracts[t].primary_key] + [(c,) for c in contracts[t].unique] for t in tables}
+    uniq = unique_key_audit(tables, keys).select(
         "table", F.concat(F.lit("unique:"), "key_columns").alias("rule"), F.col("value").alias("key"), "rows")
-    fks = foreign_key_audit(tables).select(
+    fks = foreign_key_audit(tables, contracts).select(
         F.col("child_table").alias("table"), F.concat(F.lit("foreign_key:"), "child_column").alias("rule"),
         F.col("missing_id").cast("string").alias("key"), "rows")
     return per_row.unionByName(uniq).unionByName(fks)
 
 
-def widen_column(table: str, df: DataFrame, column: str, limit: int,
-                 contract: TableContract | None = None) -> tuple[TableContract, DataFrame]:
-    """Raise a text column's length limit without touching any value.
-
-    Returns the contract with the new limit and the rows (``id``, value,
-    ``length``) that still break it; nothing is cast or truncated.
-    """
-    c = (contract or CONTRACTS[table]).with_width(column, limit)
-    broken = (row_violations(table, df.select("id", column), {"width"}, c)
-              .where(F.col("column") == column).select("id").distinct())
-    rows = (broken.join(df.select("id", column), "id")
-            .select("id", column, F.length(column).alias("length")))
-    return c, rows
+def too_long(df: DataFrame, column: str, limit: int) -> DataFrame:
+    """Rows whose text is longer than ``limit`` characters: ``id``, the text as it is and its ``length``. NULL passes."""
+    return df.where(F.char_length(column) > limit).select("id", column, F.char_length(column).alias("length")).distinct()

@@ -9,7 +9,7 @@ files bypasses masking.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,7 +20,7 @@ from bibliotheca.sources.snapshots import write_snapshot
 RAW_TABLES = ("authors", "books", "book_authors", "editions", "copies", "users", "librarians", "loans",
               "penalties")
 
-#: Tables each role may read.
+#: Tables each role may read; see :func:`granted` for the data engineer's.
 GRANTS: dict[str, tuple[str, ...]] = {
     DATA_ENGINEER: RAW_TABLES,
     DATA_ANALYST: ("users", "loans", "copies", "editions", "books", "authors"),
@@ -28,6 +28,12 @@ GRANTS: dict[str, tuple[str, ...]] = {
 }
 
 
+def granted(role: str, tables: Iterable[str]) -> tuple[str, ...]:
+    """Which of the tables present a role may read. The data engineer reads every one, later additions included."""
+    r = normalise_role(role)
+    return tuple(tables) if r == DATA_ENGINEER else tuple(t for t in GRANTS.get(r, ()) if t in set(tables))
+
+
 class AccessDenied(PermissionError):
     pass
 
@@ -39,14 +45,14 @@ def apply_policies(df: DataFrame, table: str, role: str) -> DataFrame:
     filter or join sees only masked values.
     """
     policies = POLICIES.get(table, {})
-    cols = [policies[c](F.col(c), role).alias(c) if c in policies else F.col(c) for c in df.columns]
+    cols = [policies[c.lower()](F.col(c), role).alias(c) if c.lower() in policies else F.col(c) for c in df.columns]
     return df.select(*cols)
 
 
 def role_view(tables: Mapping[str, DataFrame], role: str, table: str) -> DataFrame:
     """What ``role`` sees of ``table``; refused when the role holds no grant on it."""
     r = normalise_role(role)
-    if table not in GRANTS.get(r, ()):
+    if table not in granted(r, tables):
         raise AccessDenied(f"role {role!r} may not read {table!r}")
     return apply_policies(tables[table], table, r)
 
@@ -62,21 +68,20 @@ def masked_users(users: DataFrame, role: str) -> DataFrame:
             .orderBy("name"))
 
 
-MANIFEST_SCHEMA = "role string, table string, masked_columns array<string>"
+MANIFEST_SCHEMA = "role string, table string, rows bigint, masked_columns array<string>"
 
 
 def publish_role_views(spark: SparkSession, tables: Mapping[str, DataFrame], target_root: str,
-                       roles: Mapping[str, tuple[str, ...]] = GRANTS) -> DataFrame:
+                       roles: Iterable[str] = tuple(GRANTS)) -> DataFrame:
     """Write one masked copy per granted (role, table) and a manifest of them.
 
-    Returns the manifest: ``role, table, masked_columns`` (sorted; empty when clear).
+    Returns the manifest: ``role, table, rows, masked_columns`` (sorted; empty when clear).
     """
     manifest = []
-    for role, granted in roles.items():
-        for table in granted:
-            view = role_view(tables, role, table)
-            write_snapshot(view, f"{target_root.rstrip('/')}/{role}/{table}", count_rows=False)
-            manifest.append((role, table, masked_columns(table, role)))
+    for role in roles:
+        for table in granted(role, tables):
+            rows = write_snapshot(role_view(tables, role, table), f"{target_root.rstrip('/')}/{role}/{table}")
+            manifest.append((role, table, rows, masked_columns(table, role)))
     df = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
     write_snapshot(df, f"{target_root.rstrip('/')}/manifest", count_rows=False)
     return df

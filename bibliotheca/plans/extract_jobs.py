@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bibliotheca.functions.text import fold_case, strip_ws
 from bibliotheca.operators import audits, catalog, loans as L, penalties as P, reviews as R, risk, tasks
 from bibliotheca.plans import access, loads
+from bibliotheca.plans.warehouse import refresh_warehouse
 from bibliotheca.plans.review_ingest import (IngestError, documents_for_reports, quarantine_ingest, raw_ingest,
                                              read_quarantine, read_raw, staging_refresh)
 from bibliotheca.session import work_dir
 from bibliotheca.sources.extract import LIBRARY_TABLES, read_table
 from bibliotheca.sources.extract import table_extract as _table_extract
+from bibliotheca.sources.readers import extract_reader
+from bibliotheca.sources.replication import replicate_in_ranges
 from bibliotheca.sources.replication import replicate_tables as _replicate
 from bibliotheca.sources.replication import snapshot_load as _snapshot_load
 from bibliotheca.sources.snapshots import read_snapshot, snapshot_exists, write_snapshot
@@ -67,7 +70,7 @@ def masked_users_unnamed_role(spark, d, role: str = "intern"):
 
 def publish_role_views(spark, d):
     """Write each role's granted tables, masked for the role, and return the manifest."""
-    return access.publish_role_views(spark, _tables(spark, d), work_dir(spark, "role_views"))
+    return access.publish_role_views(spark, _tables(spark, d), work_dir(spark, "role_views")).drop("rows")
 
 
 # ------------------------------------------------------------------ task runs
@@ -417,10 +420,9 @@ def email_case_duplicates(spark, d):
             .where(F.col("users") >= 2))
 
 
-def widen_phone_column(spark, d, limit: int = 18):
-    """Phones that still break the users.phone limit once it is widened (old limit 10)."""
-    _contract, rows = audits.widen_column("users", _t(spark, d, "users"), "phone", limit)
-    return rows
+def widen_phone_column(spark, d, limit: int = 18, target: str | None = None):
+    """Widen the users.phone limit in the table's contract; phones that still break it."""
+    return loads.widen_column(spark, "users", _snapshot_of(spark, d, "users", target), "phone", limit)
 
 
 def backfill_user_phones(spark, d, seed: int = PHONE_SEED, target: str | None = None):
@@ -446,3 +448,14 @@ def replicate_tables(spark, d, target: str | None = None):
     """Copy the operational tables to the raw layer in order; report each table's outcome."""
     report, _ok = _replicate(spark, d, target or work_dir(spark, "raw_layer"))
     return report
+
+
+def database_replication(spark, d, range_rows: int = 100_000, target: str | None = None):
+    """Copy the operational tables to the raw layer in parallel reads of similar size; report each read."""
+    return replicate_in_ranges(spark, extract_reader(spark, d), target or work_dir(spark, "raw_layer"), range_rows)
+
+
+def warehouse_refresh(spark, d, keep: int = 3, target: str | None = None):
+    """Refresh the raw layer and what each role may read of it; list snapshots that no longer count."""
+    layer = target or work_dir(spark, "raw_layer")
+    return refresh_warehouse(spark, _tables(spark, d, (*LIBRARY_TABLES, "penalty_payments")), layer, f"{layer}_views", keep)

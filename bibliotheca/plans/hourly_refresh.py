@@ -44,7 +44,7 @@ def hourly_review_job(spark: SparkSession, delivery_log: str, raw_table: str, st
     try:
         incremental_ingest(spark, delivery_log, raw_table, checkpoint, loaded_at=_now())
     except Exception as exc:
-        failure, loaded = str(exc)[:2000], isinstance(exc, IngestError) and exc.loaded_before
+        failure, loaded = str(exc), isinstance(exc, IngestError) and exc.loaded_before
     ingest_done = _now()
     runs = []
     if loaded:
@@ -53,7 +53,7 @@ def hourly_review_job(spark: SparkSession, delivery_log: str, raw_table: str, st
             staging_refresh(spark, raw_table, staging_table, flattened_at=_now())
             runs.append((FLATTEN_TASK, "SUCCEEDED", scheduled, _now(), None))
         except Exception as exc:
-            runs.append((FLATTEN_TASK, "FAILED", scheduled, _now(), str(exc)[:2000]))
+            runs.append((FLATTEN_TASK, "FAILED", scheduled, _now(), str(exc)))
     if failure:
         runs += [(INGEST_TASK, "FAILED", scheduled, ingest_done, failure), (FLATTEN_TASK, "SKIPPED", scheduled, None, None)]
     append_runs(spark, run_log, runs)

@@ -1,8 +1,8 @@
 """Jobs that change library tables: appends, penalty runs and settlements.
 
-Every job validates the whole input first and then writes a new snapshot of
-the table (:mod:`bibliotheca.sources.snapshots`), so a job either changes the
-table completely or not at all.
+Every job validates the whole input first and then replaces the table or adds
+to it in one step (:mod:`bibliotheca.sources.snapshots`), so a job either makes
+its whole change or none.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bibliotheca.contracts import CONTRACTS, TableContract
-from bibliotheca.operators.audits import constraint_audit_all, row_violations
+from bibliotheca.operators.audits import constraint_audit_all, row_violations, too_long
 from bibliotheca.operators.identity import apply_defaults, backfill_phones, max_id
 from bibliotheca.operators.penalties import issue_late_penalties, settle_outcomes, settled_penalties
 from bibliotheca.session import work_dir
-from bibliotheca.sources.snapshots import read_snapshot, write_snapshot
+from bibliotheca.sources.snapshots import append_rows, read_contract, read_snapshot, store_contract, write_snapshot
 
 
 class BatchRejected(ValueError):
@@ -63,7 +63,7 @@ def batch_violations(table: str, batch: DataFrame, parents: dict[str, DataFrame]
 
 def bulk_append(table: str, table_path: str, batch: DataFrame, parents: dict[str, DataFrame], as_of,
                 contract: TableContract | None = None) -> DataFrame:
-    """Append a batch given without ids to a snapshot table; all rows or none.
+    """Append a batch given without ids to a snapshot table; all rows or none. Only the new rows are written.
 
     ``batch`` carries ``position`` (1..n, the insertion order) and some of the
     table's columns. Omitted columns get their defaults (an explicit NULL
@@ -79,7 +79,7 @@ def bulk_append(table: str, table_path: str, batch: DataFrame, parents: dict[str
     current = read_snapshot(spark, table_path)
     new_rows = filled.select((max_id(current) + F.col("position")).cast("bigint").alias("id"),
                              *[x for x in c.column_names if x != "id"])
-    write_snapshot(current.unionByName(new_rows), table_path)
+    append_rows(new_rows, table_path)
     return read_snapshot(spark, table_path)
 
 
@@ -95,7 +95,7 @@ def issue_penalties_job(loans: DataFrame, penalties_table: str, as_of) -> DataFr
     spark = loans.sparkSession
     current = read_snapshot(spark, penalties_table)
     new = issue_late_penalties(loans, current, as_of)
-    write_snapshot(current.unionByName(new), penalties_table)
+    append_rows(new, penalties_table)
     return new
 
 
@@ -125,10 +125,26 @@ def backfill_phones_job(spark: SparkSession, users_table: str, seed: int) -> Dat
     return read_snapshot(spark, users_table)
 
 
-def audit_job(tables: dict[str, DataFrame], violations_table: str) -> tuple[DataFrame, bool]:
+def widen_column(spark: SparkSession, table: str, table_path: str, column: str, limit: int) -> DataFrame:
+    """Raise a text column's length limit in the table's own contract, where later audits find it.
+
+    No value is touched. Returns the rows that still break the limit: ``id``, the text and its ``length``.
+    """
+    contract = read_contract(spark, table_path) or CONTRACTS[table]
+    store_contract(spark, table_path, contract.with_width(column, limit))
+    return too_long(read_snapshot(spark, table_path), column, limit)
+
+
+def stored_contracts(spark: SparkSession, tables: dict[str, str]) -> dict[str, TableContract]:
+    """The rules that hold for snapshot tables (name to path): each one's own contract, or else the declared one."""
+    return {name: read_contract(spark, path) or CONTRACTS[name] for name, path in tables.items()}
+
+
+def audit_job(tables: dict[str, DataFrame], violations_table: str,
+              contracts: dict[str, TableContract] = CONTRACTS) -> tuple[DataFrame, bool]:
     """Write every rule violation of every table; the run fails when there is any."""
     spark = next(iter(tables.values())).sparkSession
-    n = write_snapshot(constraint_audit_all(tables), violations_table)
+    n = write_snapshot(constraint_audit_all(tables, contracts), violations_table)
     return read_snapshot(spark, violations_table), n == 0
 
 

@@ -85,6 +85,14 @@ def loaded_deliveries(spark: SparkSession, raw_table: str) -> DataFrame:
                      F.col("_stg_body_sha256").alias("body_sha256")).distinct()
 
 
+def loaded_landings(spark: SparkSession, raw_table: str) -> DataFrame:
+    """(file_name, landed_at) of every delivery loaded so far."""
+    df = _read_kind(spark, raw_table, "delivery")
+    if df is None:
+        return spark.createDataFrame([], "file_name string, landed_at timestamp_ntz")
+    return df.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_landed_at").alias("landed_at")).distinct()
+
+
 def raw_rows_with_lineage(parsed: DataFrame, loaded_at) -> DataFrame:
     """Documents, delivery markers and error markers of parsed deliveries, in one pass.
 

@@ -35,17 +35,3 @@ def table_extract(spark: SparkSession, extract_dir: str, name: str) -> DataFrame
     Nothing is filtered, trimmed, cast or de-duplicated.
     """
     return upper_case_columns(read_table(spark, extract_dir, name))
-
-
-def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
-                    lower_bound: int, upper_bound: int, num_partitions: int,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read one operational table over JDBC in parallel ranges of a numeric key.
-
-    Each of ``num_partitions`` tasks reads one range of ``partition_column``
-    (rows outside the bounds land in the first and last ranges, so nothing is
-    lost), instead of one connection pulling the whole table.
-    """
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
-                           upperBound=upper_bound, numPartitions=num_partitions,
-                           properties=properties or {})

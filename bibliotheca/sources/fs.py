@@ -29,6 +29,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right under ``path`` (empty when ``path`` is absent)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. It appears under its name only once it is complete."""
+    fs, p = _fs_and_path(spark, f"{path}.part")
+    out = fs.create(p, False)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+    rename(spark, f"{path}.part", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)

@@ -11,12 +11,16 @@ changes are not drift. The comparison reads only schemas, never data.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
+from bibliotheca.contracts import TableContract
 from bibliotheca.sources.extract import LIBRARY_TABLES, read_table, upper_case_columns
-from bibliotheca.sources.snapshots import read_snapshot, snapshot_exists, write_snapshot
+from bibliotheca.sources.readers import Reader, key_ranges
+from bibliotheca.sources.snapshots import (read_contract, read_snapshot, snapshot_exists, store_contract, write_snapshot,
+                                           write_snapshot_from)
 
 
 class DriftError(RuntimeError):
@@ -102,30 +106,20 @@ def drift_gated_load(df: DataFrame, table: str, target: str) -> int:
 def add_columns(spark: SparkSession, target: str, columns: Iterable[tuple[str, str, str | None]]) -> DataFrame:
     """Add nullable columns to a snapshot table: old rows read NULL in them.
 
-    Each column is ``(name, type, comment)``; the comment is kept as column
-    metadata. Adding a column that already exists fails and changes nothing.
-    Returns the evolved snapshot as read back.
+    Each column is ``(name, type, comment)``. Only the table's contract
+    changes: no row is written, and readers get the columns, with their
+    comments as metadata, from there. Adding a column that already exists
+    fails and changes nothing. Returns the evolved snapshot as read back.
     """
     current = read_snapshot(spark, target)
-    have = {c.lower() for c in current.columns}
-    cols = list(columns)
-    for name, _, _ in cols:
-        if name.lower() in have:
-            raise ValueError(f"column {name} already exists in {target}")
-    evolved = evolve(current, cols)
-    write_snapshot(evolved, target, count_rows=False)
+    contract = read_contract(spark, target) or TableContract(target.rstrip("/").rsplit("/", 1)[-1], ())
+    contract = replace(contract, columns=tuple((f.name, f.dataType.simpleString()) for f in current.schema))
+    for name, kind, comment in columns:
+        contract = contract.with_column(name, kind, comment)
+    store_contract(spark, target, contract)
     return read_snapshot(spark, target)
 
 
-def evolve(df: DataFrame, columns: Iterable[tuple[str, str, str | None]]) -> DataFrame:
-    """Append nullable typed columns (with comments as metadata) to a frame."""
-    out = df
-    for name, typ, comment in columns:
-        meta = {"comment": comment} if comment else {}
-        out = out.withColumn(name, F.lit(None).cast(typ).alias(name, metadata=meta))
-    return out
-
-
 def apply_ddl_columns(spark: SparkSession, target: str, error: DriftError) -> DataFrame:
     """Apply the DDL reported by a refused load: add each missing column to the target."""
     spark_type = {"NUMBER": "bigint", "FLOAT": "double", "BOOLEAN": "boolean",
@@ -167,3 +161,34 @@ def replicate_tables(spark: SparkSession, extract_dir: str, target_root: str,
             break
     report = spark.createDataFrame([(o.table, o.rows, o.status) for o in outcomes], REPORT_SCHEMA)
     return report, ok
+
+
+#: The key by which a table is read in ranges, where it isn't ``id``.
+RANGE_KEYS = {"book_authors": "book_id"}
+#: Ranges that one job reads side by side.
+_RANGES_AT_ONCE = 100
+RANGE_SCHEMA = "table string, range int, first_key bigint, last_key bigint, rows bigint"
+
+
+def replicate_in_ranges(spark: SparkSession, read: Reader, target_root: str, range_rows: int = 100_000,
+                        tables: Iterable[str] = LIBRARY_TABLES) -> DataFrame:
+    """Copy the tables that ``read`` reaches to ``target_root/<table>``, in parallel reads of similar size.
+
+    Ranges are planned from the keys alone (:func:`key_ranges`) and each is
+    read apart, so that one connection never has to carry a whole table. A
+    table appears once all its ranges are written; a drifted one is refused,
+    and so is one whose rows change in number while it is read. Returns one
+    row per range: ``table, range, first_key, last_key, rows``.
+    """
+    report = []
+    for table in tables:
+        target, key = f"{target_root.rstrip('/')}/{table}", RANGE_KEYS.get(table, "id")
+        empty = upper_case_columns(read(table, None, None)).limit(0)
+        if missing := missing_columns(table, empty.schema, _target_schema(spark, target)):
+            raise DriftError(table, missing)
+        ranges = key_ranges(read(table, [key], None), range_rows)
+        groups = [ranges[at:at + _RANGES_AT_ONCE] for at in range(0, len(ranges), _RANGES_AT_ONCE)]
+        frames = (reduce(DataFrame.union, [upper_case_columns(read(table, None, (key, r.first, r.last))) for r in group]) for group in groups)
+        write_snapshot_from(frames if ranges else [empty], target, expected=sum(r.rows for r in ranges))
+        report += [(table, i, r.first, r.last, r.rows) for i, r in enumerate(ranges, 1)]
+    return spark.createDataFrame(report, RANGE_SCHEMA)

@@ -25,8 +25,15 @@ LARGE_DOCUMENT = 1 << 24
 DELIVERY_COLUMNS = ("file_name", "landed_at", "size_bytes", "body")
 
 
-def read_stage_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under a stage folder as one delivery per file.
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Name, landing time and path of every file under a stage folder; no file is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select(F.col("_metadata.file_path").alias("file_name"), "path",
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")))
+
+
+def read_stage_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read every file under a stage folder, or those listed, as one delivery per file.
 
     ``wholetext`` keeps a pretty-printed file in one row; the file's name and
     modification time come from the scan's hidden ``_metadata`` column.
@@ -92,11 +99,12 @@ def parse_bodies(deliveries: DataFrame) -> DataFrame:
     # Rare path: each document found by the splitter, parsed once.
     parsed = parsed.withColumn("_documents", F.expr("transform(_split.documents, x -> try_parse_json(x))"))
     refused = F.exists("_documents", lambda d: d.isNull())
-    longest = F.array_max(F.transform("_split.documents", F.octet_length))
+    refused_text = F.filter("_split.documents", lambda text, i: F.get("_documents", i).isNull())
+    shortest = F.array_min(F.transform(refused_text, F.octet_length))
     too_large = F.raise_error(F.concat(F.lit("a document is too large to load: "), "file_name"))
     error = (F.when(F.col("_single"), F.lit(None).cast("string"))
              .when(F.col("_split.error").isNotNull(), F.col("_split.error"))
-             .when(refused & (longest >= LARGE_DOCUMENT), too_large.cast("string"))
+             .when(refused & (shortest >= LARGE_DOCUMENT), too_large.cast("string"))
              .when(refused, F.lit("malformed JSON: a value that is not JSON")))
     documents = F.when(F.col("_single"), single_docs).when(~refused, F.col("_documents"))
     # A second one-row generator keeps filters on the outcome above the Python

@@ -23,10 +23,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bibliotheca.plans.review_ingest import (IngestError, commit, loaded_deliveries, pending_part,
+from bibliotheca.plans.review_ingest import (IngestError, commit, loaded_deliveries, loaded_landings, pending_part,
                                              raw_rows_with_lineage, write_pending)
 from bibliotheca.sources import fs
-from bibliotheca.sources.stage import parse_bodies
+from bibliotheca.sources.stage import file_listing, parse_bodies, read_stage_folder
 
 DELIVERY_SCHEMA = "file_name string, landed_at timestamp_ntz, size_bytes bigint, body string"
 
@@ -39,8 +39,13 @@ def _process_batch(batch: DataFrame, raw_table: str, loaded_at) -> None:
     fresh = d.join(loaded_deliveries(spark, raw_table), ["file_name", "body_sha256"], "left_anti")
     # Within the micro-batch, a same-name same-body landing after the first is a re-delivery.
     first = fresh.groupBy("file_name", "body_sha256").agg(F.min("landed_at").alias("landed_at"))
+    again = d.join(first, ["file_name", "body_sha256", "landed_at"], "left_anti")
     fresh = fresh.join(first, ["file_name", "body_sha256", "landed_at"], "left_semi")
-    pending = write_pending(raw_rows_with_lineage(parse_bodies(fresh), run_time), raw_table)
+    # a known body that lands again adds no document, only the note that it landed
+    landed = again.select("file_name", "landed_at", "body_sha256", F.lit(None).cast("string").alias("parse_error"),
+                          F.array().cast("array<variant>").alias("documents"))
+    parsed = parse_bodies(fresh).select(landed.columns).unionByName(landed)
+    pending = write_pending(raw_rows_with_lineage(parsed, run_time), raw_table)
     errors = pending_part(spark, pending, "error")
     if errors is None:
         commit(spark, pending, raw_table)
@@ -58,21 +63,19 @@ def _process_batch(batch: DataFrame, raw_table: str, loaded_at) -> None:
     raise refused
 
 
-def stage_folder_stream(spark: SparkSession, stage_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed JSON files of a stage folder as a stream of deliveries.
+def ingest_stage_folder(spark: SparkSession, stage_path: str, raw_table: str, loaded_at: dt.datetime | None = None) -> None:
+    """Load the files of a stage folder that are new or were written again since the last run.
 
-    Each file is read whole (``wholetext``) and becomes one delivery; its
-    path, modification time and size come from the file source's
-    ``_metadata`` column.
+    A stream of files takes each name once. This compares the folder's listing
+    with what the raw table has loaded, by name and modification time, and
+    reads only the files that differ. The table itself is the record of what
+    is done, so a run that stops is simply run again.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.text(stage_path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file_name"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-                    F.col("_metadata.file_size").alias("size_bytes"),
-                    F.col("value").alias("body")))
+    listed = file_listing(spark, stage_path)
+    loaded = loaded_landings(spark, raw_table)
+    fresh = [r.path for r in listed.join(loaded, ["file_name", "landed_at"], "left_anti").select("path").collect()]
+    if fresh:
+        _process_batch(read_stage_folder(spark, fresh), raw_table, loaded_at)
 
 
 def delivery_log_stream(spark: SparkSession, delivery_log: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,13 +92,15 @@ def incremental_ingest(spark: SparkSession, source: str, raw_table: str, checkpo
     """Load all deliveries landed since the last run, then stop.
 
     ``source`` is a delivery log (``source_format="delivery_log"``) or a stage
-    folder of JSON files (``source_format="stage_folder"``). Raises
+    folder of JSON files (``source_format="stage_folder"``, which needs no
+    checkpoint). Raises
     :class:`IngestError` (after committing the hours before it) when a
     malformed delivery is met.
     """
     if source_format == "stage_folder":
-        stream = stage_folder_stream(spark, source, max_files_per_trigger)
-    elif source_format == "delivery_log":
+        ingest_stage_folder(spark, source, raw_table, loaded_at)
+        return
+    if source_format == "delivery_log":
         stream = delivery_log_stream(spark, source, max_files_per_trigger)
     else:
         raise ValueError(f"unknown source format {source_format!r}")

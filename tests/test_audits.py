@@ -91,3 +91,26 @@ def test_width_limits_for_phone(spark):
     old = audits.row_violations("users", users, {"width"}, narrow).collect()
     assert [(r.column, r.id) for r in old] == [("phone", 1)]       # 14 characters break the old limit
     assert audits.row_violations("users", users, {"width"}).count() == 0
+
+
+def test_a_widened_column_holds_for_later_audits(spark):
+    from bibliotheca.plans.loads import stored_contracts, widen_column
+    from bibliotheca.session import work_dir
+    from bibliotheca.sources.snapshots import parts, read_snapshot, write_snapshot
+
+    path = work_dir(spark, "users")
+    write_snapshot(tables(spark, True)["users"], path)
+    before = parts(spark, path)
+    assert [tuple(r) for r in widen_column(spark, "users", path, "phone", 18).collect()] == [(4, "+57 300123456789012345", 22)]
+    assert widen_column(spark, "users", path, "phone", 30).count() == 0 and parts(spark, path) == before
+    users = {"users": read_snapshot(spark, path)}
+    assert audits.width_audit(users).count() == 1
+    assert audits.width_audit(users, stored_contracts(spark, {"users": path})).count() == 0
+
+
+def test_references_of_a_table_are_read_in_one_scan(spark, tmp_path, capsys):
+    for name, rows in tables(spark, True).items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+    audits.foreign_key_audit({t: spark.read.parquet(f"{tmp_path}/{t}") for t in tables(spark, False)}).explain()
+    scans = [line.split("ReadSchema: ")[1] for line in capsys.readouterr().out.splitlines() if "ReadSchema: " in line]
+    assert [s for s in scans if "librarian_id" in s] == ["struct<copy_id:bigint,user_id:bigint,librarian_id:bigint>"]

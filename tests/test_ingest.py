@@ -147,3 +147,17 @@ def test_stage_folder_stream_and_batch_read(spark, tmp_path):
     listing = stage_listing(read_stage_folder(spark, str(tmp_path / "stage"))).collect()
     assert sorted((r.name.rsplit("/", 1)[-1], r.size) for r in listing) == [
         ("reviews_1.json", len(GOOD)), ("reviews_2.json", len(GOOD2))]
+
+
+def test_a_file_written_again_under_its_name_is_loaded_again(spark, tmp_path):
+    import os
+
+    file = tmp_path / "stage" / "reviews.json"
+    file.parent.mkdir()
+    raw = work_dir(spark, "rewritten")
+    for time, body, loaded in ((1_000, GOOD, 1), (2_000, GOOD2, 2), (3_000, GOOD2, 2)):
+        file.write_text(body)
+        os.utime(file, (time, time))
+        for _ in range(2):
+            incremental_ingest(spark, str(file.parent), raw, "", source_format="stage_folder")
+            assert read_raw(spark, raw).count() == loaded

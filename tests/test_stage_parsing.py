@@ -32,3 +32,9 @@ def test_a_load_without_rows_leaves_the_table_readable(spark, tmp_path):
         pending = review_ingest.write_pending(review_ingest.raw_rows_with_lineage(empty, dt.datetime(2026, 1, 1)), table)
         assert review_ingest.commit(spark, pending, table) == 0
         assert review_ingest.read_raw(spark, table).count() == 0
+
+
+def test_a_malformed_file_is_set_aside_whatever_its_size(spark):
+    bodies = ['[{"a":"%s"}, NaN]' % ("x" * n) for n in (9, 17_000_000)] + ['[{"a":"x"}, tru]', '[{"a":"x"}, -Infinity]']
+    errors = [r.parse_error for r in parse_bodies(deliveries(spark, bodies)).select("parse_error").collect()]
+    assert all(e.startswith("malformed JSON") for e in errors)
