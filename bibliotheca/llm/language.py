@@ -32,6 +32,11 @@ def _features(word: str) -> Iterator[str]:
         yield from (f"{size}{padded[i:i + size]}" for i in range(len(padded) - size + 1))
 
 
+def _has_letter(word: str) -> bool:
+    """False for signs like one half, which are no digits either."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 class LanguageModel:
     """Log frequencies per language of words and character runs."""
 
@@ -39,27 +44,27 @@ class LanguageModel:
         """``counts``: (language, feature, count); ``totals``: by language and kind of feature."""
         self.languages = sorted({language for language, _ in totals})
         place = {language: i for i, language in enumerate(self.languages)}
-        self.index = {feature: i for i, feature in enumerate(dict.fromkeys(f for _, f, _ in counts))}
+        index = {feature: i for i, feature in enumerate(dict.fromkeys(f for _, f, _ in counts))}
         # a feature that a language lacks counts as half the least share that is kept
-        self.scores = np.full((len(self.index), len(place)), np.log10(least_share / 2), np.float32)
+        self.scores = np.full((len(index), len(place)), np.log10(least_share / 2), np.float32)
         for language, feature, count in counts:
-            self.scores[self.index[feature], place[language]] = np.log10(count / totals[language, feature[0]])
-        self.words = {f[1:]: i for f, i in self.index.items() if f[0] == "w"}
-        self.runs = {f[1:]: i for f, i in self.index.items() if f[0] != "w"}
+            self.scores[index[feature], place[language]] = np.log10(count / totals[language, feature[0]])
+        self.words = {f[1:]: i for f, i in index.items() if f[0] == "w" and _has_letter(f[1:])}
+        self.runs = {f[1:]: i for f, i in index.items() if f[0] != "w"}
 
     def _known_runs(self, word: str) -> list[int]:
         """The places of the word's longest known character runs."""
         padded = f" {word} "
         for size in range(MOST_CHARS, 0, -1):
-            found = [self.runs[run] for i in range(len(padded) - size + 1) if (run := padded[i:i + size]) in self.runs]
+            found = [self.runs[run] for i in range(len(padded) - size + 1) if (run := padded[i:i + size]) in self.runs and run != " "]
             if found:
                 return found
         return []
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """The language of each text, and the share of its words that no other language fits better."""
+        """The language of each text, and the share of its words that it knows and no other language fits better."""
         counts = [Counter(_LETTERS.findall((text or "").lower())) for text in texts]
-        unseen = [w for w in set().union(*counts) - self.words.keys() if any(map(str.isalpha, w))]
+        unseen = [w for w in set().union(*counts) - self.words.keys() if _has_letter(w)]
         runs = [self._known_runs(w) for w in unseen]
         sizes = np.array([len(r) for r in runs], int)
         scores = np.zeros((len(unseen), len(self.languages)), np.float32)
@@ -68,17 +73,18 @@ class LanguageModel:
             sums = np.add.reduceat(self.scores[[i for r in runs for i in r]], starts, axis=0)
             scores[sizes > 0] = sums / sizes[sizes > 0][:, None]
         scores = np.concatenate([self.scores, scores])
+        known = np.append(np.ones(len(self.scores), bool), sizes > 0)
         place = dict(zip(unseen, range(len(self.scores), len(scores))))
-        return [self._best(count, place, scores) for count in counts]
+        return [self._best(count, place, scores, known) for count in counts]
 
-    def _best(self, count: Counter, unseen: dict[str, int], scores: np.ndarray) -> tuple[str, float]:
+    def _best(self, count: Counter, unseen: dict[str, int], scores: np.ndarray, known: np.ndarray) -> tuple[str, float]:
         places = np.array([self.words[w] if w in self.words else unseen.get(w, -1) for w in count], int)
         weights = np.fromiter(count.values(), float, len(count))[places >= 0]
         if not len(weights) or not self.languages:
             return UNDETERMINED, 0.0
-        rows = scores[places[places >= 0]]
+        rows, known = scores[places[places >= 0]], known[places[places >= 0]]
         best = int(np.argmax(weights @ rows))
-        agree = weights[rows[:, best] >= rows.max(axis=1)].sum()
+        agree = weights[known & (rows[:, best] >= rows.max(axis=1))].sum()
         return self.languages[best], float(agree / weights.sum())
 
 
@@ -122,15 +128,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from the text alone.
 
-    A text that is NULL or has no letter is ``und`` with score 0.
+    A text that is NULL or has no letter is ``und`` with score 0. One in a
+    script that the model has never seen gets some language, with score 0.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("lang_pred", "score")
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = list(batch[text_col])
-            found = [f for i in range(0, len(texts), _TEXTS) for f in sent.value.predict(texts[i:i + _TEXTS])]
+            found = [f for i in range(0, len(texts), _TEXTS) for f in model.predict(texts[i:i + _TEXTS])]
             yield batch.assign(lang_pred=[f[0] for f in found], score=[f[1] for f in found])
 
     schema = StructType([*kept.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())

@@ -43,6 +43,8 @@ from bibliotheca.operators.components import connected_components
 from bibliotheca.session import stored, work_dir
 
 BLOCK = 256
+#: Bytes of text that are hashed at a time.
+_PIECE = 4 << 20
 _BITS = 2048
 
 
@@ -58,7 +60,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Repeated rows stay repeated.
     """
     named = _classes(docs, id_col, text_col, words, percent)
-    least = named.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
+    # stored, so that the join shuffles it anew and can split a class of very many documents
+    least = stored(named.where("class is not null").groupBy("class").agg(F.min("id").alias("least")), "least-ids")
     return named.join(least, "class", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("least", "id").alias("component_id"))
@@ -108,8 +111,8 @@ def _may_match(texts: DataFrame, words: int, percent: int, among: Bitmap | None
     rows = spark.read.parquet(folder)
     members = rows.where("shard is null").select("id", "text_hash", "row_key", "set_id", "n", "piece", "place", "known")
     shared = (rows.where("shard is not null").select("shard", "piece", "shingles", "places").groupBy("shard")
-              .applyInPandas(_shared, "piece long, place int, shared int")
-              .groupBy("piece", "place").agg(F.sum("shared").alias("shared")))
+              .applyInPandas(_shared, "piece long, places binary, shared binary")
+              .groupBy("piece").applyInPandas(_added_up, "piece long, place int, shared int"))
     # prefixes have a tenth more than must hold one shared shingle, so they share a tenth of the smaller set more
     needed = _least_shared(percent) if among else 1 + F.floor(_least_shared(percent) / 10)
     chosen = stored(members.where("n > 0").join(shared, ["piece", "place"], "left")
@@ -135,7 +138,7 @@ def _packed(batches: Iterator[pa.RecordBatch], words: int, percent: int, shards:
     schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("row_key", pa.int64()), ("set_id", pa.binary()), ("n", pa.int64()),
                         ("piece", pa.int64()), ("place", pa.int32()), ("known", pa.int32()),
                         ("shard", pa.int32()), ("shingles", pa.binary()), ("places", pa.binary())])
-    for batch in pieces(_marked(batches, among), "text"):
+    for batch in pieces(_marked(batches, among), "text", _PIECE):
         sets = shingle_sets(batch.column("text"), words)
         digests = [set_digest(s) for s in sets]
         first = {d: i for i, d in reversed(list(enumerate(digests)))}
@@ -173,7 +176,7 @@ def _packed(batches: Iterator[pa.RecordBatch], words: int, percent: int, shards:
 
 
 def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Count, for each document of one shard, the prefix shingles that other rows hold too."""
+    """Count, for each document, the shingles of one shard that other rows hold too: one packed row for each piece."""
     shingles = [np.frombuffer(x, np.uint32) for x in group["shingles"]]
     piece = np.repeat(group["piece"].to_numpy(), [len(x) for x in shingles])
     place = np.concatenate([np.frombuffer(x, np.uint16) for x in group["places"]]).astype(np.int32)
@@ -183,8 +186,19 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     same = ordered[1:] == ordered[:-1]
     found = order[np.append(same, False) | np.append(False, same)]
     found = found[place[found] != _MANY]
-    return (pd.DataFrame({"piece": piece[found], "place": place[found]})
-            .value_counts().rename("shared").reset_index().astype({"shared": "int32"}))
+    names, of = np.unique(piece[found], return_inverse=True)
+    documents, shared = np.unique(of * np.int64(_MANY + 1) + place[found], return_counts=True)
+    edges = np.searchsorted(documents, np.arange(len(names) + 1) * (_MANY + 1))
+    packed = lambda values, kind: [values[lo:hi].astype(kind).tobytes() for lo, hi in zip(edges, edges[1:])]
+    return pd.DataFrame({"piece": names, "places": packed(documents % (_MANY + 1), np.uint16), "shared": packed(shared, np.int32)})
+
+
+def _added_up(group: pd.DataFrame) -> pd.DataFrame:
+    """Add the counts of all shards for each document of one piece."""
+    places = np.frombuffer(b"".join(group["places"]), np.uint16)
+    total = np.bincount(places, np.frombuffer(b"".join(group["shared"]), np.int32))
+    place = np.flatnonzero(total)
+    return pd.DataFrame({"piece": group["piece"].iloc[0], "place": place.astype(np.int32), "shared": total[place].astype(np.int32)})
 
 
 class Bitmap(NamedTuple):
@@ -220,7 +234,7 @@ def _full_sets(texts: DataFrame, words: int, among: Bitmap) -> DataFrame:
     """The full sets of the marked documents, one row per set."""
 
     def full(batches):
-        for batch in pieces(_marked(batches, among), "text"):
+        for batch in pieces(_marked(batches, among), "text", _PIECE):
             sets = shingle_sets(batch.column("text"), words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_digest(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),

@@ -28,6 +28,14 @@ def test_odd_texts(make_docs):
     assert all(0 <= score <= 1 for _, score in got.values())
 
 
+def test_words_beyond_the_model_count_against_the_score(make_docs):
+    # invented sentences; the sign for one half stands in the learned text
+    model = fit_languages(make_docs([(1, "½ the cat and the dog", "en"), (2, "el gato y el perro", "es")]))
+    docs = make_docs([(1, "½ ½"), (2, "საქართველო ქალაქი"), (3, "the cat 日本")])
+    got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs, model).collect()}
+    assert got[1] == ("und", 0.0) and got[2][1] == 0.0 and got[3] == ("en", pytest.approx(2 / 3))
+
+
 def test_nothing_to_learn_from(make_docs):
     model = fit_languages(make_docs([(1, "words", None)]))
     assert [tuple(r)[-2:] for r in identify_language(make_docs([(1, "words")]), model).collect()] == [("und", 0.0)]
@@ -37,4 +45,4 @@ def test_nothing_to_learn_from(make_docs):
 def test_copies_of_a_text_count_once(make_docs):
     rows = [(i, f"alpha beta {chr(97 + i)}{chr(97 + i)}", "en") for i in range(5)]
     once, often = (fit_languages(make_docs(r)) for r in (rows, rows + rows[:1] * 300))
-    assert once.index == often.index and (once.scores == often.scores).all()
+    assert (once.words, once.runs) == (often.words, often.runs) and (once.scores == often.scores).all()
