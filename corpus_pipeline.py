@@ -23,8 +23,14 @@ SHARDS = 40
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose words fit no language in particular."""
-    found = identify_language(docs, fit_languages(docs))
+    """Drop documents without letters and those whose words fit no language in particular.
+
+    Without any labelled document there is nothing to learn from, and all stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_language(docs, model)
     return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
             .select(*docs.columns))
 
