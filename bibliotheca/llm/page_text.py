@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,6 +47,9 @@ EVIDENCE, SMOOTHNESS = 4.0, 1.0
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: Class names that tell what else a page has, not what the element is.
+_LAYOUT = re.compile(r"(?:with|without|has|no)[-_]|comments?[-_](?:open|closed)$", re.I)
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -67,7 +71,7 @@ def _purpose(tag: str, attributes: str, outer: int) -> int | None:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return None
         if name in ("class", "id", "role"):
-            words.update(w.lower() for w in _NAME_PART.findall(value))
+            words.update(w.lower() for token in value.split() if not _LAYOUT.match(token) for w in _NAME_PART.findall(token))
     if tag in ("html", "body"):
         return 0
     if tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0) or words & BOILERPLATE_WORDS:
@@ -105,6 +109,13 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    articles = [m.start() for m in _ARTICLE.finditer(page)]
+    form_ends = [m.start() for m in re.finditer("</form", page, re.I)]
+
+    def holds_article(start: int) -> bool:
+        place, end = bisect_left(articles, start), bisect_left(form_ends, start)
+        return place < len(articles) and (end == len(form_ends) or articles[place] < form_ends[end])
+
     while (m := _TAG.search(page, at)) or at < len(page):
         piece = page[at:m.start() if m else len(page)]
         parts.append(piece)
@@ -137,7 +148,9 @@ def page_blocks(page: str) -> list[Block]:
                 opened += 1
                 if tag not in _VOID:
                     outer = stack[-1][2]
-                    stack.append((tag, opened, None if outer is None else _purpose(tag, attributes, outer)))
+                    # some sites put whole pages into a form
+                    kind = "div" if tag == "form" and holds_article(at) else tag
+                    stack.append((tag, opened, None if outer is None else _purpose(kind, attributes, outer)))
     flush()
     return blocks
 
@@ -243,7 +256,7 @@ def minimum_cut(gains: list[float], ties: list[tuple[int, int, float]]) -> list[
 
 
 def main_text(page: str | None, weights: list[float]) -> str:
-    """The content blocks of a page, one on a line."""
+    """The content blocks of a page, with an empty line between them."""
     blocks = page_blocks(page or "")
     gains = [EVIDENCE * b.purpose + max(-3.0, min(3.0, sum(w * f for w, f in zip(weights, features(b))))) for b in blocks]
     ties, last_in = [], {}
@@ -254,7 +267,7 @@ def main_text(page: str | None, weights: list[float]) -> str:
             shared = next((k for k, (a, b) in enumerate(zip(block.path, other)) if a != b), min(len(block.path), len(other)))
             ties.append((j, i, SMOOTHNESS / max(1, len(block.path) + len(other) - 2 * shared)))
         last_in[block.path[-2:-1]] = i
-    return "\n".join(b.text for b, kept in zip(blocks, minimum_cut(gains, ties)) if kept)
+    return "\n\n".join(b.text for b, kept in zip(blocks, minimum_cut(gains, ties)) if kept)
 
 
 def extract_main_text(pages: DataFrame, weights: list[float], html_col: str = "html") -> DataFrame:

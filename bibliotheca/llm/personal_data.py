@@ -59,7 +59,7 @@ def _luhn(digits: str) -> bool:
 def find_entities(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all personal data, in order; kinds are places in ``KINDS``."""
     found = [(a, 0, b) for a, b in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if 14 <= len(m[0]) <= 37 and 14 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and _luhn(digits):
             found.append((m.start(), 2, m.end()))

@@ -19,7 +19,13 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p><p>no";<
 
 
 def test_page_with_marked_elements():
-    assert main_text(PAGE, [0.0] * 6) == "A & B\nFirst bold words, and more.\nSecond, with a link.\nA quoted line."
+    assert main_text(PAGE, [0.0] * 6) == "A & B\n\nFirst bold words, and more.\n\nSecond, with a link.\n\nA quoted line."
+
+
+@pytest.mark.parametrize("around", ['div class="with-sidebar"', 'div class="page has-sidebar"', 'div class="comments-open"', "form action=x"])
+def test_what_stands_around_an_article_does_not_hide_it(around):
+    page = f"<{around}><article><p>The text.</p></article></{around.split()[0]}><form><p>Your name</p></form>"
+    assert main_text(page, [0.0] * 6) == "The text."
 
 
 def test_cut_is_the_cheapest_labelling():
@@ -37,7 +43,7 @@ def test_trained_on_marked_pages_reads_unmarked_ones(spark):
     weights = fit_classifier(spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet"))
     page = "<div><div><a href=a>Home</a></div><div><a href=b>News</a></div></div><div>" + "".join(
         f"<p>This is sentence {i} of the text, and it goes on, with commas, until it ends here.</p>" for i in range(3)) + "</div>"
-    assert main_text(page, weights).count("\n") == 2 and "Home" not in main_text(page, weights)
+    assert main_text(page, weights).count("\n\n") == 2 and "Home" not in main_text(page, weights)
 
 
 def test_every_page_of_the_corpus(spark):

@@ -60,3 +60,8 @@ def test_a_telling_name_is_marked_wherever_it_stands(make_docs):
     out = {r.doc_id: r.text for r in sanitised(make_docs(rows)).collect()}
     assert not [i for i, text in out.items() if "Zoltan" in text or "Ilka" in text]
     assert all(out[i] == text for i, text in rows[:300])
+
+
+def test_an_address_part_of_many_zeros():
+    # made up for the test
+    assert find_entities("at " + "0" * 5000 + "9.1.2.3 and 0256.1.2.3") == [(3, 1, 5010)]
