@@ -77,8 +77,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kept = (named.where("class is not null").groupBy("class").agg(F.min("row").alias("row")).select("row")
             .union(named.where("class is null").select("row"))
             .select(F.coalesce("row.id", F.lit(-2**63)).alias("_id"), F.col("row.text_hash").alias("_text")))
-    return (docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)), "_text": F.xxhash64(text_col)})
-            .join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns))
+    return (docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("_id"), F.xxhash64(text_col).alias("_text"))
+            .join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select("row.*"))
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:

@@ -194,9 +194,10 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
         return pd.Series([text if text is None else _clean(text, found) for text, found in zip(texts, spans)], dtype=object)
 
     spans = personal_data(docs, id_col, text_col).where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"])
-    return (docs.withColumn("row_key", F.xxhash64(id_col, text_col)).join(spans, "row_key", "left")
-            .withColumn(text_col, F.when(F.col("spans").isNull(), F.col(text_col)).otherwise(clean(text_col, "spans")))
-            .select(*docs.columns))
+    row = F.struct(*docs.columns).alias("row")
+    cleaned = (docs.select(row, F.col(text_col).alias("clean"), F.xxhash64(id_col, text_col).alias("row_key")).join(spans, "row_key", "left")
+               .withColumn("clean", F.when(F.col("spans").isNull(), F.col("clean")).otherwise(clean("clean", "spans"))))
+    return cleaned.select(*[F.col("clean").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _clean(text: str, spans: list[dict] | None) -> str:

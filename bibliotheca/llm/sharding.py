@@ -48,7 +48,8 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(permuted(number.to_numpy(), size, seed))
 
-    numbered = with_running_total(rows.withColumn("row_hash", F.xxhash64(*rows.columns)), F.lit(1).cast("long"), "_number")
+    hashed = rows.select(F.struct(*rows.columns).alias("row"), F.xxhash64(*rows.columns).alias("row_hash"))
+    numbered = with_running_total(hashed, F.lit(1).cast("long"), "_number")
     return (numbered.withColumn("_place", place("_number"))
-            .select(*rows.columns, (F.col("_place") % shards).cast("int").alias("shard"),
+            .select("row.*", (F.col("_place") % shards).cast("int").alias("shard"),
                     F.floor(F.col("_place") / shards).cast("long").alias("slot")))
