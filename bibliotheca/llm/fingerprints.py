@@ -6,24 +6,28 @@ of a small table; a cell holds how many digests it has, and the exclusive or
 of the digests and of their checks. Subtracting two tables cancels what the
 texts share. A cell left with one digest gives it away; taking it out of its
 other cells frees more, until the whole difference is known. A difference too
-large for the table is read from a larger one.
+large for the table is read from a larger one, made of several small tables
+that share the digests out by a hash; those that still fail are split further.
+All of this happens within the row of a pair of texts, without a shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from bibliotheca.operators.identity import assign_identity
-from bibliotheca.session import ensure_checkpoint_dir, work_dir
+from bibliotheca.session import work_dir
 
 PIECE_WORDS = 30
-#: Cells in each of the three parts of a fingerprint.
+#: Cells in each of the three parts of a table.
 CELLS = 8
-#: Rounds of taking out digests, each over all three parts.
-_ROUNDS = 5
-_CELL = "struct<n: int, digest: bigint, check: int>"
+#: Times that all cells of a table are looked through for single digests.
+_PASSES = 4
+#: Times that tables that fail are split. Each time, two digests fall into the same cells by a chance below 1 in 1,000.
+_SPLITS = 24
+_DIGESTS = "array<struct<side: int, digest: bigint>>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -32,24 +36,34 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.coalesce(pieces, F.array().cast("array<string>")), lambda p: F.xxhash64(F.btrim(p, F.lit(" \t\r\f\v")))))
 
 
-def _check(digest: Column) -> Column:
-    return F.hash(digest, F.lit("check"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _place(digest: Column, part: int, cells: Column) -> Column:
-    """The cell of a digest in one of the three parts of a table of ``cells`` in each."""
-    return F.lit(part) * cells + F.pmod(F.xxhash64(digest, F.lit(part)), cells)
+def _of_side(digests: Column, side: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(F.lit(side).alias("side"), d.alias("digest")))
+
+
+def _cell(n: Column, digest: Column, check: Column) -> Column:
+    return F.struct(n.alias("n"), digest.alias("digest"), check.alias("check"))
+
+
+def _belongs(digest: Column, cell: Column, seed: Column) -> Column:
+    """Whether a digest goes into a cell: each part of the table has one place for it."""
+    return F.pmod(F.xxhash64(digest, cell - cell % CELLS, seed), F.lit(CELLS)) == cell % CELLS
+
+
+def _table(digests: Column, seed: Column) -> Column:
+    """The cells of digests with their sides; a digest on both sides cancels."""
+    return F.transform(F.sequence(F.lit(0), F.lit(3 * CELLS - 1)), lambda i: F.aggregate(
+        F.filter(digests, lambda d: _belongs(d["digest"], i, seed)), _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0)),
+        lambda c, d: _cell(c["n"] + d["side"], c["digest"].bitwiseXOR(d["digest"]), c["check"].bitwiseXOR(F.hash(d["digest"])))))
 
 
 def fingerprint(digests: Column) -> Column:
     """The table of a set of digests, as an array of cells."""
-    def cell(i: Column) -> Column:
-        part = F.floor(i / CELLS).cast("int")
-        inside = F.filter(digests, lambda d: F.pmod(F.xxhash64(d, part), F.lit(CELLS)) == i % CELLS)
-        return F.aggregate(inside, F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).alias("check")),
-                           lambda c, d: F.struct((c["n"] + 1).alias("n"), c["digest"].bitwiseXOR(d).alias("digest"),
-                                                 c["check"].bitwiseXOR(_check(d)).alias("check")))
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * CELLS - 1)), cell)
+    return _table(_of_side(digests, 1), F.lit(0))
 
 
 def fingerprint_text(cells: Column) -> Column:
@@ -57,65 +71,58 @@ def fingerprint_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", *[F.hex(c[k]) for k in ("n", "digest", "check")])), "-")
 
 
-def _read_difference(cells: DataFrame) -> DataFrame:
-    """Take digests out of subtracted tables: ``(key, pair, differing, stuck)``.
+def _peeled(cells: Column, seed: Column) -> Column:
+    """Take single digests out of a subtracted table: those ``found``, and the ``cells`` that are left."""
+    def look(state: Column, step: Column) -> Column:
+        cell = F.get(state["cells"], step % (3 * CELLS))
+        without = F.transform(state["cells"], lambda c, i: F.when(_belongs(cell["digest"], i, seed), _cell(
+            c["n"] - cell["n"], c["digest"].bitwiseXOR(cell["digest"]), c["check"].bitwiseXOR(cell["check"]))).otherwise(c))
+        found = F.concat(state["found"], F.array(F.struct(cell["n"].alias("side"), cell["digest"].alias("digest"))))
+        return F.when((F.abs(cell["n"]) == 1) & (cell["check"] == F.hash(cell["digest"])),
+                      F.struct(without.alias("cells"), found.alias("found"))).otherwise(state)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_PASSES * 3 * CELLS - 1)),
+                       F.struct(cells.alias("cells"), F.array().cast(_DIGESTS).alias("found")), look)
 
-    ``cells`` has ``key``, ``pair``, ``size`` (cells in a part), ``cell``,
-    ``n``, ``digest`` and ``check``. In each step only one part gives digests
-    away, so that none is taken out twice. Cell -1 counts them.
-    """
-    names = ["key", "pair", "size", "cell"]
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy(*names).agg(F.sum("n").cast("int").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
-                .where((F.col("n") != 0) | (F.col("digest") != 0) | (F.col("check") != 0)))
+def _read(table: Column, digests: Column, seed: Column) -> Column:
+    """What a table gives away: all ``found`` digests, or none and the ``failed`` ones to share out anew."""
+    none = F.array().cast(_DIGESTS)
+    return _with(_peeled(table, seed), lambda p: F.when(
+        F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0)), F.struct(digests.alias("failed"), none.alias("found")))
+        .otherwise(F.struct(none.alias("failed"), p["found"].alias("found"))))
 
-    def step(rows: DataFrame, part: int) -> DataFrame:
-        row = lambda cell, n, digest, check: F.struct(cell.cast("long").alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"))
-        d, c, n = F.col("digest"), F.col("check"), F.col("n")
-        single = (F.floor(F.col("cell") / F.col("size")) == part) & (F.abs(n) == 1) & (c == _check(d))
-        taken = F.array(row(F.lit(-1), F.lit(1), F.lit(0).cast("long"), F.lit(0)),
-                        *[row(_place(d, p, F.col("size")), -n, d, c) for p in range(3) if p != part])
-        return added_up(rows.select("key", "pair", "size", F.inline(F.when(single, taken).otherwise(
-            F.array(row(F.col("cell"), n, d, c))))))
 
-    left = reduce(step, [part for _ in range(_ROUNDS) for part in range(3)], added_up(cells))
-    return left.groupBy("key", "pair").agg(
-        F.coalesce(F.sum(F.when(F.col("cell") == -1, F.col("n"))), F.lit(0)).alias("differing"),
-        F.max(F.col("cell") >= 0).alias("stuck"))
+def differing_digests(a: str, b: str) -> Column:
+    """The paragraphs that only one of two texts has, read from their fingerprints.
 
+    For each text the row has ``<name>_digests`` and its fingerprint
+    ``<name>_cells``. ``side`` is 1 for digests of the first text and -1 for
+    those of the second.
+    """
+    subtracted = F.zip_with(f"{a}_cells", f"{b}_cells", lambda x, y: _cell(
+        x["n"] - y["n"], x["digest"].bitwiseXOR(y["digest"]), x["check"].bitwiseXOR(y["check"])))
+    both = F.concat(_of_side(F.col(f"{a}_digests"), 1), _of_side(F.col(f"{b}_digests"), -1))
 
-def likeness(rows: DataFrame, versions: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add the share of paragraphs that two versions have in common, read from their fingerprints.
+    def shares(digests: Column, seed: Column) -> Column:
+        n = F.least(F.lit(64), F.shiftright(F.size(digests), 2) + 2)
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.filter(digests, lambda d: F.pmod(F.xxhash64(seed, d["digest"]), n) == i))
 
-    ``rows`` has a unique ``key`` and, for each version ``v``, ``v_digests`` and
-    ``v_cells``. ``versions`` names the new columns and the two versions each
-    compares. Two texts without paragraphs are alike.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    pairs = rows.select("key", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("pair"), F.col(f"{a}_digests").alias("a"), F.col(f"{b}_digests").alias("b"),
-                 F.zip_with(f"{a}_cells", f"{b}_cells", lambda x, y: F.struct(
-                     (x["n"] - y["n"]).alias("n"), x["digest"].bitwiseXOR(y["digest"]).alias("digest"),
-                     x["check"].bitwiseXOR(y["check"]).alias("check"))).alias("cells"))
-        for name, (a, b) in versions.items()])))
-    subtracted = pairs.select("key", "pair", F.lit(CELLS).cast("long").alias("size"), F.posexplode("cells").alias("cell", "c"))
-    found = _read_difference(subtracted.select("key", "pair", "size", F.col("cell").cast("long").alias("cell"), "c.*")).checkpoint()
-    done, stuck, times = found.where("not stuck"), found.where("stuck").select("key", "pair"), 1
-    while not stuck.isEmpty():
-        sign = lambda of, n: F.transform(of, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
-        size = (F.size("a") + F.size("b")).cast("long") * times
-        larger = (pairs.join(stuck, ["key", "pair"]).select("key", "pair", size.alias("size"), F.inline(F.concat(sign("a", 1), sign("b", -1))))
-                  .select("key", "pair", "size", F.explode(F.array(*[_place(F.col("digest"), p, F.col("size")) for p in range(3)])).alias("cell"),
-                          "n", "digest", _check(F.col("digest")).alias("check")))
-        found = _read_difference(larger).checkpoint()
-        done, stuck, times = done.union(found.where("not stuck")), found.where("stuck").select("key", "pair"), times * 2
-    wide = done.groupBy("key").agg(*[F.max(F.when(F.col("pair") == name, F.col("differing"))).alias(f"_{name}") for name in versions])
-    out = rows.join(wide, "key", "left")
-    for name, (a, b) in versions.items():
-        both, differing = F.size(f"{a}_digests") + F.size(f"{b}_digests"), F.coalesce(f"_{name}", F.lit(0))
-        out = out.withColumn(name, F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))).drop(f"_{name}")
-    return out
+    def larger(state: Column, seed: Column) -> Column:
+        split = F.flatten(F.transform(state["failed"], lambda digests: shares(digests, seed)))
+        return F.when(F.size(state["failed"]) == 0, state).otherwise(_with(
+            F.transform(split, lambda digests: _read(_table(digests, seed), digests, seed)),
+            lambda tables: F.struct(F.filter(tables["failed"], lambda f: F.size(f) > 0).alias("failed"),
+                                    F.concat(state["found"], F.flatten(tables["found"])).alias("found"))))
+
+    first = _with(_read(subtracted, both, F.lit(0)), lambda r: F.struct(
+        F.filter(F.array(r["failed"]), lambda f: F.size(f) > 0).alias("failed"), r["found"].alias("found")))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SPLITS)), first, larger, lambda state: state["found"])
+
+
+def likeness(a: str, b: str) -> Column:
+    """The share of paragraphs that two texts have in common, as ``differing_digests`` finds them. Two texts without any are alike."""
+    total = F.size(f"{a}_digests") + F.size(f"{b}_digests")
+    return F.when(total == 0, 1.0).otherwise(_with(F.size(differing_digests(a, b)), lambda n: (total - n) / (total + n)))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bits: int = 8) -> DataFrame:
@@ -125,8 +132,9 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     NULL text counts as empty. Ids are cut into blocks; the first row of each
     block also stands at the end of the block before.
     """
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"),
-                       F.struct(*docs.columns).alias("_row"))
+    others = [c for c in docs.columns if c != text_col]
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("_id"), F.col(text_col).alias("_text"),
+                       F.struct(*others).alias("_row"))
     block = F.shiftright("_id", block_bits)
     heads = rows.groupBy(block.alias("_block")).agg(F.min("_id").alias("_id"))
     numbered = assign_identity(heads, "_block", -1, "_number")
@@ -136,5 +144,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ends = rows.join(docs.sparkSession.read.schema("_id long, _end_of long").parquet(folder), "_id")
     both = (rows.select(block.alias("_block"), F.lit(False).alias("_end"), "_id", "_text", "_row")
             .union(ends.select("_end_of", F.lit(True), "_id", "_text", F.lit(None))))
-    order = Window.partitionBy("_block").orderBy("_end", "_id", F.xxhash64("_text"))
-    return both.withColumn("next_text", F.lead("_text").over(order)).where("not _end").select("_row.*", "next_text")
+    text = F.coalesce("_text", F.lit(""))
+    order = Window.partitionBy("_block").orderBy("_end", "_id", F.xxhash64(text))
+    return (both.withColumn("_next", F.lead(text).over(order)).where("not _end")
+            .select(*[F.col("_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns], F.col("_next").alias("next_text")))

@@ -120,16 +120,14 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     text, cut = F.coalesce("text", F.lit("")), F.floor(F.char_length(F.coalesce("text", F.lit(""))) / 4).cast("int")
     edited = F.concat(F.substring(text, F.lit(1), F.char_length(text) - cut), F.substring("next_text", F.lit(1), cut))
+    versions = {"own": text, "edited": edited, "next": F.col("next_text")}
     rows = (with_next_text(_table(spark, folder, "documents").select("doc_id", "text"))
             .select("doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                    F.expr("uuid()").alias("key"), paragraph_digests(text).alias("own_digests"),
-                    paragraph_digests(edited).alias("edited_digests"), paragraph_digests(F.col("next_text")).alias("next_digests")))
-    versions = ("own", "edited", "next")
-    stored = work_dir(spark, "fingerprints")
-    rows.withColumns({f"{v}_cells": fingerprint(F.col(f"{v}_digests")) for v in versions}).write.parquet(stored)
-    return (likeness(spark.read.parquet(stored), {"near_edited": ("own", "edited"), "near_next": ("own", "next")})
-            .select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own_cells")).alias("fingerprint"),
-                    fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"), "near_edited", "near_next"))
+                    *[paragraph_digests(t).alias(f"{v}_digests") for v, t in versions.items()])
+            .select("*", *[fingerprint(F.col(f"{v}_digests")).alias(f"{v}_cells") for v in versions]))
+    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own_cells")).alias("fingerprint"),
+                       fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"),
+                       likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"))
 
 
 def token_report(spark: SparkSession, folder: str, vocabulary_folder: str | None = None) -> DataFrame:

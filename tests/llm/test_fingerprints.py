@@ -4,8 +4,10 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bibliotheca.llm import jobs
+from bibliotheca.llm.fingerprints import differing_digests, fingerprint
 from tests.helpers import data_dir
 
 
@@ -46,3 +48,13 @@ def test_matches_set_differences(spark, make_docs, tmp_path, source):
 def test_no_rows(spark, make_docs, tmp_path):
     make_docs([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert jobs.fingerprint_report(spark, str(tmp_path)).count() == 0
+
+
+def test_differing_digests_are_recovered_whatever_their_number(spark):
+    rows = [([], []), ([1, 2, 3], [3, 2, 1]), ([5], []), (list(range(40)), list(range(20, 90))), (list(range(20000)), list(range(7, 20003))),
+            (list(range(3000)), list(range(10000, 12000)))]
+    pairs = spark.createDataFrame(rows, "a_digests array<long>, b_digests array<long>").select(
+        "*", fingerprint(F.col("a_digests")).alias("a_cells"), fingerprint(F.col("b_digests")).alias("b_cells"))
+    for r in pairs.select("a_digests", "b_digests", differing_digests("a", "b").alias("found")).collect():
+        a, b = set(r.a_digests), set(r.b_digests)
+        assert sorted((d.side, d.digest) for d in r.found) == sorted([(1, d) for d in a - b] + [(-1, d) for d in b - a])
