@@ -43,6 +43,8 @@ BOILERPLATE_WORDS = frozenset("""ad ads adsense advert advertisement alert banne
     contentinfo cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice
     notification pager pagination popup promo promotion related replies reply respond search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split())
+#: Those that always mean what readers wrote.
+_READERS_WORDS = frozenset("comment comments disqus replies reply respond".split())
 EVIDENCE, SMOOTHNESS = 4.0, 1.0
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
@@ -63,8 +65,13 @@ class Block:
     linked: int
 
 
-def _purpose(tag: str, attributes: str, outer: int) -> int | None:
-    """What an element is for; None if it isn't shown."""
+def _purpose(tag: str, attributes: str, outer: int, trust_articles: bool) -> int | None:
+    """What an element is for; None if it isn't shown.
+
+    1 is content, -1 boilerplate by its name, -2 boilerplate by its tag or
+    written by readers. With ``trust_articles``, an article is content
+    whatever names it and the elements around it have.
+    """
     words: set[str] = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values), name.lower()
@@ -74,8 +81,12 @@ def _purpose(tag: str, attributes: str, outer: int) -> int | None:
             words.update(w.lower() for token in value.split() if not _LAYOUT.match(token) for w in _NAME_PART.findall(token))
     if tag in ("html", "body"):
         return 0
-    if tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0) or words & BOILERPLATE_WORDS:
-        return -1
+    if tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0) or words & _READERS_WORDS:
+        return -2
+    if trust_articles and tag in CONTENT_TAGS and outer > -2:
+        return 1
+    if words & BOILERPLATE_WORDS:
+        return min(outer, -1)
     # what lies in a menu or an advert stays there, whatever it calls itself
     return 1 if outer >= 0 and (tag in CONTENT_TAGS or words & CONTENT_WORDS) else outer
 
@@ -94,7 +105,21 @@ def _own_ends(page: str, tag: str) -> dict[int, int]:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The blocks of a page. Elements that are never closed end with the element around them."""
+    """The blocks of a page. Elements that are never closed end with the element around them.
+
+    If no content is left because names such as ``related-work`` are taken for
+    boilerplate, articles count as content in spite of them, unless the page
+    has more text that no element tells the purpose of.
+    """
+    blocks = _blocks(page, False)
+    if any(b.purpose > 0 for b in blocks) or not _ARTICLE.search(page):
+        return blocks
+    length = lambda of, purpose: sum(len(b.text) for b in of if b.purpose == purpose)
+    trusting = _blocks(page, True)
+    return trusting if length(trusting, 1) > length(blocks, 0) else blocks
+
+
+def _blocks(page: str, trust_articles: bool) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, int, int | None]] = [("", 0, 0)]
     parts: list[str] = []
@@ -105,7 +130,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and stack[-1][2] is not None:
-            blocks.append(Block(text, tuple(s[1] for s in stack), stack[-1][2], min(linked, len(text))))
+            blocks.append(Block(text, tuple(s[1] for s in stack), max(-1, stack[-1][2]), min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -150,7 +175,7 @@ def page_blocks(page: str) -> list[Block]:
                     outer = stack[-1][2]
                     # some sites put whole pages into a form
                     kind = "div" if tag == "form" and holds_article(at) else tag
-                    stack.append((tag, opened, None if outer is None else _purpose(kind, attributes, outer)))
+                    stack.append((tag, opened, None if outer is None else _purpose(kind, attributes, outer, trust_articles)))
     flush()
     return blocks
 

@@ -26,24 +26,24 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     # 128 bits tell apart as many windows as a table can hold
     order = F.struct(F.col("_id"), F.col("_text"), F.col("_window.start").alias("start"))
-    keyed = docs.drop("n_lines", "n_removed").withColumns(
-        {"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)), "_text": F.xxhash64(text_col)})
-    windows = (keyed.select("_id", "_text", F.explode(_windows(F.split(text_col, "\n"))).alias("_window"))
+    names = docs.drop("n_lines", "n_removed").columns
+    keyed = docs.select(F.struct(*names).alias("_row"), F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("_id"),
+                        F.xxhash64(text_col).alias("_text"))
+    text = F.col("_row")[text_col]
+    windows = (keyed.select("_id", "_text", F.explode(_windows(F.split(text, "\n"))).alias("_window"))
                .select("_id", "_text", "_window.*", order.alias("_place")))
     first = (windows.groupBy("a", "b").agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
              .where("_first < _last").select("a", "b", "_first"))
     covered = (windows.join(first, ["a", "b"]).where("_place > _first")
                .groupBy("_id", "_text").agg(F.flatten(F.collect_set(F.sequence("start", "end"))).alias("_covered")))
-    lines = F.split(text_col, "\n")
+    lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
     changed = F.col("_covered").isNotNull()
-    n_lines = F.when(F.length(text_col) > 0, F.size(lines)).otherwise(0)
-    return (keyed.join(covered, ["_id", "_text"], "left")
-            .withColumn("n_lines", n_lines.cast("long"))
-            .withColumn("n_removed", F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"))
-            .withColumn(text_col, F.when(changed, F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-                        .otherwise(F.col(text_col)))
-            .drop("_id", "_text", "_covered"))
+    left = F.when(changed, F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")).otherwise(text)
+    return keyed.join(covered, ["_id", "_text"], "left").select(
+        *[(left if c == text_col else F.col("_row")[c]).alias(c) for c in names],
+        F.when(F.length(text) > 0, F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+        F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long").alias("n_removed"))
 
 
 def _windows(lines: Column) -> Column:

@@ -22,12 +22,30 @@ def test_page_with_marked_elements():
     assert main_text(PAGE, [0.0] * 6) == "A & B\n\nFirst bold words, and more.\n\nSecond, with a link.\n\nA quoted line."
 
 
-@pytest.mark.parametrize("around", ['div class="with-sidebar"', 'div class="page has-sidebar"', 'div class="comments-open"', "form action=x"])
+@pytest.mark.parametrize("around", ['div class="with-sidebar"', 'div class="page has-sidebar"', 'div class="comments-open"', "form action=x",
+                                    'div class="related-work"', 'section id="search"'])
 def test_what_stands_around_an_article_does_not_hide_it(around):
     page = f"<{around}><article><p>The text.</p></article></{around.split()[0]}><form><p>Your name</p></form>"
     assert main_text(page, [0.0] * 6) == "The text."
 
 
+def test_names_of_articles_count_where_the_page_has_other_text():
+    article = '<article class="related-work"><p>The text.</p></article>'
+    comments = '<section id="comments"><article><p>I liked it very much, said a reader.</p></article></section>'
+    assert main_text(article + comments, [0.0] * 6) == "The text."
+    assert main_text(f"{article}<main><p>Another text.</p></main>", [0.0] * 6) == "Another text."
+    assert main_text(f"<div><p>A long text without a purpose.</p></div>{article}", [1.0] + [0.0] * 5) == "A long text without a purpose."
+
+
+def test_cut_decides_against_the_classifier():
+    """Weights made up for the test: a block counts as content from about 7 words on."""
+    long, short = "<p>one two three four five six seven eight nine ten eleven twelve</p>", "<p>one two three four five six</p>"
+    weights = [-2.1, 1.0, 0.0, 0.0, 0.0, 0.0]
+    assert main_text(short, weights) == ""
+    assert main_text(long + short + long, weights).count("\n\n") == 2
+    assert main_text(f"<div><div>{long}</div></div><ul><li><div>{short}</div></li></ul>", weights).count("\n\n") == 0
+
+
 def test_cut_is_the_cheapest_labelling():
     draw = random.Random(1)
     for _ in range(300):

@@ -48,3 +48,9 @@ def test_repeated_rows_null_ids_and_no_rows(make_docs):
     got = sorted(((r.doc_id, r.text) for r in without_repeated_lines(make_docs(rows)).collect()), key=str)
     assert got == sorted([(5, ""), (5, ""), (None, text + "\nfour"), (7, "zero")], key=str)
     assert without_repeated_lines(make_docs([])).count() == 0
+
+
+def test_columns_of_any_name_stay(make_docs):
+    docs = make_docs([(1, "a\nb\nc"), (2, "a\nb\nc\nd")]).selectExpr("*", "doc_id as _id", "'x' as _text", "'y' as _row", "3 as _covered", "'z' as a")
+    out = sorted(without_repeated_lines(docs).collect(), key=lambda r: r.doc_id)
+    assert [(r.text, r._id, r._text, r._row, r._covered, r.a, r.n_removed) for r in out] == [("a\nb\nc", 1, "x", "y", 3, "z", 0), ("d", 2, "x", "y", 3, "z", 3)]
