@@ -50,6 +50,12 @@ def _row_rules(c: TableContract, df: DataFrame, kinds: set[str]) -> list[Column]
     return rules
 
 
+def broken_row_rules(contract: TableContract, df: DataFrame) -> Column:
+    """Names of the NOT NULL, value, check, width and amount rules that a row of ``df`` breaks."""
+    rules = _row_rules(contract, df, {"not_null", "domain", "check", "width"})
+    return F.array_compact(F.array(*[r["rule"] for r in rules])) if rules else F.array().cast("array<string>")
+
+
 def row_violations(table: str, df: DataFrame, kinds: set[str],
                    contract: TableContract | None = None) -> DataFrame:
     """Rows breaking per-row rules: ``table, kind, rule, column, id`` (one per row and rule)."""

@@ -183,3 +183,22 @@ def settled_fee_revenue(penalties: DataFrame) -> DataFrame:
             .groupBy(F.trunc("paid_at", "month").alias("month"), fold_case(strip_ws("reason")).alias("reason"))
             .agg(F.count("*").alias("penalties"),
                  F.coalesce(F.sum("total_fee"), F.lit(0)).cast("decimal(28,2)").alias("revenue")))
+
+
+def account_statements(open_penalties: DataFrame, outcomes: DataFrame, loans: DataFrame, as_of) -> DataFrame:
+    """What a penalty run did to each borrower's account, and what they still owe at ``as_of``.
+
+    ``open_penalties`` are all penalties that were unpaid before the run or
+    issued by it, told apart by ``issued``. Penalties of unknown loans are one
+    account with ``user_id`` NULL.
+    """
+    paid = outcomes.where(F.col("outcome") == "paid").select(F.col("penalty_id").alias("id"), F.col("total_fee").alias("_paid"))
+    owners = unique_loans(loans).select(F.col("id").alias("loan_id"), "user_id")
+    settled = F.col("_paid").isNotNull()
+    total = lambda fee: F.coalesce(F.sum(fee), F.lit(0)).cast("decimal(28,2)")
+    return (open_penalties.select("id", "loan_id", "issued", _fee(as_of).alias("_fee"))
+            .join(paid, "id", "left").join(owners, "loan_id", "left")
+            .groupBy("user_id")
+            .agg(F.count_if(~F.col("issued")).alias("unpaid_before"), F.count_if("issued").alias("issued"),
+                 F.count_if(settled).alias("settled"), F.count_if(~settled).alias("unpaid_after"),
+                 total("_paid").alias("amount_settled"), total(F.when(~settled, F.col("_fee"))).alias("amount_due")))

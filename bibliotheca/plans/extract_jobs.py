@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bibliotheca.functions.text import fold_case, strip_ws
 from bibliotheca.operators import audits, catalog, loans as L, penalties as P, reviews as R, risk, tasks
 from bibliotheca.plans import access, loads
+from bibliotheca.plans.library_load import load_library
 from bibliotheca.plans.warehouse import refresh_warehouse
 from bibliotheca.plans.review_ingest import (IngestError, documents_for_reports, quarantine_ingest, raw_ingest,
                                              read_quarantine, read_raw, staging_refresh)
@@ -330,6 +331,12 @@ def settle_penalties_snapshot(spark, d, as_of: str = SETTLEMENT_DATE, target: st
     return _settle(spark, d, as_of, target)[1]
 
 
+def penalty_month_close(spark, d, as_of: str = SETTLEMENT_DATE, target: str | None = None):
+    """Issue the penalties due and settle all payment requests in one run; a statement of account per borrower."""
+    return loads.close_penalty_period(_t(spark, d, "loans"), _snapshot_of(spark, d, "penalties", target),
+                                      _t(spark, d, "penalty_payments"), work_dir(spark, "outcomes"), as_of)
+
+
 def settled_fee_revenue(spark, d, as_of: str = SETTLEMENT_DATE, target: str | None = None):
     """Fee income per payment month and reason, after the settlement batch."""
     return P.settled_fee_revenue(_settle(spark, d, as_of, target)[1])
@@ -410,6 +417,11 @@ def constraint_audit_all(spark, d):
     return violations
 
 
+def constrained_load(spark, d, target: str | None = None):
+    """Load a fresh library with the rows that keep every rule together; returns the refused rows with their reasons."""
+    return load_library(_tables(spark, d), target or work_dir(spark, "library"))
+
+
 def email_case_duplicates(spark, d):
     """User e-mails that repeat once case and surrounding white space are ignored."""
     users = _t(spark, d, "users")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bibliotheca.contracts import CONTRACTS, TableContract
 from bibliotheca.operators.audits import constraint_audit_all, row_violations, too_long
 from bibliotheca.operators.identity import apply_defaults, backfill_phones, max_id
-from bibliotheca.operators.penalties import issue_late_penalties, settle_outcomes, settled_penalties
-from bibliotheca.session import work_dir
+from bibliotheca.operators.penalties import account_statements, issue_late_penalties, settle_outcomes, settled_penalties
+from bibliotheca.session import stored, work_dir
 from bibliotheca.sources.snapshots import append_rows, read_contract, read_snapshot, store_contract, write_snapshot
 
 
@@ -118,6 +118,25 @@ def settle_job(penalties_table: str, payments: DataFrame, outcomes_table: str, a
     return written, read_snapshot(spark, penalties_table)
 
 
+def close_penalty_period(loans: DataFrame, penalties_table: str, payments: DataFrame, outcomes_table: str, as_of) -> DataFrame:
+    """Issue the penalties due, settle the payment requests, and return each borrower's statement of account.
+
+    Requests may pay penalties that this run issues. The penalties table is
+    replaced last, by one version with both changes, so a run that fails leaves
+    it as it was and can be repeated.
+    """
+    spark = loans.sparkSession
+    current = read_snapshot(spark, penalties_table)
+    issued = stored(issue_late_penalties(loans, current, as_of), "issued-penalties")
+    penalties = current.unionByName(issued)
+    write_snapshot(settle_outcomes(penalties, payments, as_of), outcomes_table, count_rows=False)
+    outcomes = read_snapshot(spark, outcomes_table)
+    unpaid = current.where(~F.col("paid")).withColumn("issued", F.lit(False)).unionByName(issued.withColumn("issued", F.lit(True)))
+    statements = stored(account_statements(unpaid, outcomes, loans, as_of), "account-statements")
+    write_snapshot(settled_penalties(penalties, outcomes, as_of), penalties_table, count_rows=False)
+    return statements
+
+
 def backfill_phones_job(spark: SparkSession, users_table: str, seed: int) -> DataFrame:
     """Write a users snapshot whose NULL phones are filled with made-up numbers."""
     users = read_snapshot(spark, users_table)

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from bibliotheca.functions.fees import fee_overflows, penalty_fee
 from bibliotheca.operators import penalties as P
+from bibliotheca.plans import extract_jobs
+from bibliotheca.sources.extract import read_table
+from bibliotheca.sources.snapshots import read_snapshot
+from tests.helpers import data_dir
 
 ISSUED = dt.date(2021, 1, 1)
 
@@ -214,3 +218,34 @@ def test_settled_revenue_counts_paid_penalties_only(spark):
             (4, 4, "late return", issued, fee, None, False, None)]
     assert {tuple(r) for r in settled_fee_revenue(penalties_df(spark, rows)).collect()} == {
         (dt.date(2026, 3, 1), "late return", 2, Decimal("11.25")), (None, "late return", 1, Decimal("0.00"))}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_month_close_against_one_request_after_another(spark, tmp_path, scale):
+    folder, as_of = data_dir(scale), dt.date(2027, 1, 10)
+    rows = lambda name: read_table(spark, folder, name).collect()
+    loans = {r.id: r for r in rows("loans")}
+    open_, paid_before = {r.id: r for r in rows("penalties") if not r.paid}, {r.id for r in rows("penalties") if r.paid}
+    accounts = {}
+    account = lambda loan: accounts.setdefault(loans[loan].user_id if loan in loans else None, [0, 0, 0, 0, Decimal(0), Decimal(0)])
+    for p in open_.values():
+        account(p.loan_id)[0] += 1
+    fee = {i: (p.loan_id, exact_fee(p.base_fee, (as_of - p.issued_at).days)) for i, p in open_.items()}
+    had = {p.loan_id for p in rows("penalties") if p.reason and p.reason.strip().lower() == "late return"}
+    late = sorted(i for i, r in loans.items() if r.returned_at and r.due_date and r.returned_at > r.due_date and i not in had)
+    for number, loan in enumerate(late, max([*open_, *paid_before]) + 1):
+        account(loan)[1] += 1
+        fee[number] = (loan, Decimal("5.00"))
+    for request in sorted(rows("penalty_payments"), key=lambda r: r.request_id):
+        if (due := fee.get(request.penalty_id)) and due[1] is not None and due[1] < 1_000_000:
+            account(due[0])[2] += 1
+            account(due[0])[4] += due[1]
+            del fee[request.penalty_id]
+    for loan, amount in fee.values():
+        account(loan)[3] += 1
+        account(loan)[5] += amount or 0
+    table = str(tmp_path / "penalties")
+    got = {r.user_id: list(r)[1:] for r in extract_jobs.penalty_month_close(spark, folder, target=table).collect()}
+    assert got == accounts and len(late) > 0
+    after = read_snapshot(spark, table)
+    assert after.where("not paid").count() == len(fee) and after.count() == len(open_) + len(paid_before) + len(late)
