@@ -29,6 +29,8 @@ from bibliotheca.llm.words import BASE, mix, pieces, word_hashes
 from bibliotheca.session import ensure_checkpoint_dir, work_dir
 
 END, START = np.uint64(1), np.uint64(2)
+#: Text for which a model has one shard or more, so that what one task adds up stays small however large the corpus is.
+SHARD_BYTES = 32 << 20
 #: What is stored of each word: its count, its share as a continuation, and as a context its count and the weight left to single words.
 WORD_COLUMNS = {"count": "<i8", "share": "<f4", "total": "<f4", "left": "<f4"}
 
@@ -146,7 +148,8 @@ def fit_bigrams(docs: DataFrame, text_col: str = "text", folder: str | None = No
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     folder = folder or work_dir(spark, "bigram-model")
-    bits = max(3, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    bits = max(3, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length(), (size // SHARD_BYTES).bit_length())
     model = BigramModel(_shared_folder(folder), bits)
     os.makedirs(model.folder, exist_ok=True)
 

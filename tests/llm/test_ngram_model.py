@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from bibliotheca.llm import jobs
+from bibliotheca.llm import jobs, ngram_model
 from bibliotheca.llm.ngram_model import fit_bigrams, score_texts
 from tests.helpers import data_dir
 
@@ -46,7 +46,9 @@ def reference(texts):
             lambda t: sum(single[w] > 0 for w in sentence(t)), p, single)
 
 
-def test_matches_plain_counting(make_docs):
+@pytest.mark.parametrize("shard_bytes", [ngram_model.SHARD_BYTES, 16])
+def test_matches_plain_counting(make_docs, monkeypatch, shard_bytes):
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", shard_bytes)
     draw = random.Random(1)
     text = lambda: " ".join(draw.choice("a A b c d e f g hh ii jj".split()) for _ in range(draw.randrange(12)))
     texts = [text() for _ in range(60)] + [None, ""]
@@ -54,7 +56,9 @@ def test_matches_plain_counting(make_docs):
     assert sum(p("a", w) for w in single) + p("a", "new") == pytest.approx(1)
     asked = [*texts, "never seen words", "a never b"]
     docs = make_docs(list(enumerate(asked))).withColumn("score", F.lit("clashes"))
-    for r in score_texts(docs, fit_bigrams(make_docs(list(enumerate(texts))))).collect():
+    model = fit_bigrams(make_docs(list(enumerate(texts))))
+    assert model.bits == (4 if shard_bytes > 16 else (sum(len(t or "") for t in texts) // 16).bit_length())
+    for r in score_texts(docs, model).collect():
         t = asked[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(sentence(t)), known(t))
         assert r.score == pytest.approx(score(t), rel=1e-5) and r.base_score == pytest.approx(base(t), rel=1e-9)
