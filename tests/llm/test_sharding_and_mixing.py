@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from bibliotheca.llm.mixing import mixed, mixed_documents
+from bibliotheca.llm.mixing import BLOCK_WORDS, SHARD_BLOCKS, drawn_counts, mixed, mixed_documents
 from bibliotheca.llm.sharding import permuted, shuffled_shards
 
 
@@ -47,3 +47,17 @@ def test_a_mix_of_odd_sources(make_docs):
     copies = mixed_documents(docs)
     assert copies.columns == docs.columns and copies.where("row_hash <> 'mine' or _share <> 1").count() == 0
     assert mixed(docs.where(F.lit(False))).count() == 0
+
+
+def test_every_block_of_a_shard_is_drawn_by_chance(spark):
+    blocks = {1: 30_000, 2: 20_000, 3: 10_000}
+    targets = spark.createDataFrame([(k, n * BLOCK_WORDS, float(n * BLOCK_WORDS)) for k, n in blocks.items()],
+                                    "_key long, source_size long, target double")
+    counts = {(r["_key"], r["_shard"]): r["_count"] for r in drawn_counts(targets).collect()}
+    assert {k: sum(n for (key, _), n in counts.items() if key == k) for k in blocks} == blocks
+    full = 60_000 // SHARD_BLOCKS
+    assert all(sum(counts[k, shard] for k in blocks) == SHARD_BLOCKS for shard in range(full))
+    for k, n in blocks.items():
+        share = n / 60_000
+        spread = np.std([counts[k, shard] for shard in range(full)]) / np.sqrt(SHARD_BLOCKS * share * (1 - share))
+        assert 0.4 < spread < 1.8
