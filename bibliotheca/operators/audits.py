@@ -128,16 +128,19 @@ def unique_key_audit(tables: Mapping[str, DataFrame],
     one union, counted by a single map-side combined aggregation, so the
     whole audit costs one shuffle however many keys there are.
     """
-    frames = []
+    frames, names = [], []
     for t, df in tables.items():
         ks = keys[t] if keys else [CONTRACTS[t].primary_key] + [(c,) for c in CONTRACTS[t].unique]
-        values = [F.when(_all_present(k), F.struct(F.lit(",".join(k)).alias("key_columns"),
-                                                  _key_text(k).alias("value"))) for k in ks]
-        frames.append(df.select(F.lit(t).alias("table"), F.explode(F.array(*values)).alias("k"))
-                      .where(F.col("k").isNotNull())
-                      .select("table", "k.key_columns", "k.value"))
-    return (_union(frames).groupBy("table", "key_columns", "value").agg(F.count("*").alias("rows"))
-            .where(F.col("rows") > 1))
+        values = [F.when(_all_present(k), F.struct(F.lit(len(names) + i).alias("key"), _key_text(k).alias("value"))) for i, k in enumerate(ks)]
+        names += [(t, ",".join(k)) for k in ks]
+        frames.append(df.select(F.explode(F.array(*values)).alias("k")).where(F.col("k").isNotNull()).select("k.key", "k.value"))
+    return (_union(frames).groupBy("key", "value").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+            .select(*_named("key", names, "table", "key_columns"), "value", "rows"))
+
+
+def _named(number: str, names: list[tuple[str, ...]], *columns: str) -> list[Column]:
+    """The names that a number stands for. Rows are counted by numbers, which take less memory than names."""
+    return [F.element_at(F.array(*[F.lit(x[i]) for x in names]), F.col(number) + 1).alias(c) for i, c in enumerate(columns)]
 
 
 def missing_parents(child_table: str, child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
@@ -148,22 +151,23 @@ def missing_parents(child_table: str, child: DataFrame, column: str, parent: Dat
 def _missing(refs: list[tuple[str, DataFrame, str, str, DataFrame]]) -> DataFrame:
     """References ``(child table, child, column, parent name, parent)`` checked together.
 
-    Child values are counted per (table, column, value) in one aggregation;
-    parents contribute their ids tagged with their name; one anti-join on
-    (parent, id) finds the values with no parent. Both sides hold one row
-    per distinct value, so a value carried by many child rows costs nothing
-    extra in the join, and a child table is read once for all its references.
+    Child values are counted per reference and value in one aggregation;
+    parents contribute their ids with their number; one anti-join on
+    (parent, id) finds the values with no parent. A value carried by many
+    child rows costs nothing extra in the join, and a child table is read once
+    for all its references.
     """
-    references, parents = {}, {}
+    references, parents, names = {}, {}, []
     for child_table, child, column, parent_name, parent in refs:
+        number = parents.setdefault(parent_name, (len(parents), parent))[0]
         references.setdefault(child_table, (child, []))[1].append(F.struct(
-            F.lit(column).alias("child_column"), F.lit(parent_name).alias("parent"), F.col(column).cast("bigint").alias("id")))
-        parents[parent_name] = parent.select(F.lit(parent_name).alias("parent"), F.col("id").cast("bigint").alias("id"))
-    children = [child.select(F.lit(table).alias("child_table"), F.inline(F.array(*columns))).where("id is not null")
-                for table, (child, columns) in references.items()]
-    counted = _union(children).groupBy("child_table", "child_column", "parent", "id").agg(F.count("*").alias("rows"))
-    return (counted.join(_union(list(parents.values())).distinct(), ["parent", "id"], "left_anti")
-            .select("child_table", "child_column", F.col("id").alias("missing_id"), "rows"))
+            F.lit(len(names)).alias("reference"), F.lit(number).alias("parent"), F.col(column).cast("bigint").alias("id")))
+        names.append((child_table, column))
+    children = [child.select(F.inline(F.array(*columns))).where("id is not null") for child, columns in references.values()]
+    counted = _union(children).groupBy("reference", "parent", "id").agg(F.count("*").alias("rows"))
+    known = _union([parent.select(F.lit(number).alias("parent"), F.col("id").cast("bigint").alias("id")) for number, parent in parents.values()])
+    return (counted.join(known, ["parent", "id"], "left_anti")
+            .select(*_named("reference", names, "child_table", "child_column"), F.col("id").alias("missing_id"), "rows"))
 
 
 def foreign_key_audit(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
