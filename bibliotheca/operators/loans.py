@@ -1,8 +1,9 @@
 """Loan analytics.
 
 The loans extract can hold a loan more than once (exact repeated rows share
-the id), so every report first keeps one row per id. That is a hash
-aggregate on ``id`` whose map-side step already drops local repeats.
+the id), so every report first keeps one row per id. Loans are dealt out by
+``id`` before that: nearly all ids differ, so tasks that read the files would
+only fill their memory with rows that have no repeat there.
 
 Per-user and per-copy reports aggregate with partial (map-side) aggregation,
 so a heavy borrower such as an institutional account is reduced inside each
@@ -24,7 +25,8 @@ def unique_loans(loans: DataFrame) -> DataFrame:
     Filter loans before this, not after: copies pass or fail together, and only
     a filter below the aggregate reaches the Parquet scan.
     """
-    return loans.dropDuplicates(["id"])
+    first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return loans.repartition("id").select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
 
 
 def _late() -> Column:

@@ -113,3 +113,10 @@ def test_loan_filters_reach_the_scan(spark, report):
           "late": lambda: unpenalized_late_returns(loans, spark.createDataFrame([], "loan_id long"), "2026-12-31")}[report]()
     plan = df._jdf.queryExecution().simpleString()
     assert re.search(r"PushedFilters: \[[^\]]*returned_at", plan)
+
+
+def test_repeated_loans_are_dropped_after_they_are_dealt_out(spark):
+    loans = spark.range(50).selectExpr("id % 20 as id", "id % 20 + 1 as copy_id")
+    once = L.unique_loans(loans)
+    assert once.columns == loans.columns and sorted(map(tuple, once.collect())) == [(i, i + 1) for i in range(20)]
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString()
