@@ -80,3 +80,10 @@ def test_bulk_append_all_or_nothing(spark):
     explicit = good.withColumn("loan_date", F.lit(None).cast("date"))
     with pytest.raises(BatchRejected):                    # an explicit NULL loan_date stays NULL and is refused
         bulk_append_loans(table, explicit, parents["copies"], parents["users"], parents["librarians"], "2026-12-31")
+
+
+def test_numbering_sorts_rows_once(spark):
+    rows = spark.range(500).selectExpr("id * 7 % 500 as place")
+    numbered = assign_identity(rows, "place", 10, ranges=6)
+    assert all(r.id == r.place + 11 for r in numbered.collect())
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
