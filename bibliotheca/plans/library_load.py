@@ -34,7 +34,7 @@ def load_library(tables: Mapping[str, DataFrame], library: str, contracts: Mappi
         contract = contracts[name]
         rows = tables[name].distinct().withColumn("_broken", broken_row_rules(contract, tables[name]))
         for column, parent in contract.foreign_keys:
-            rows = _without_parent(rows, column, read_snapshot(spark, f"{root}/{parent}"))
+            rows = _without_parent(rows, column, tables[name], read_snapshot(spark, f"{root}/{parent}"))
         for columns in (contract.primary_key, *((c,) for c in contract.unique)):
             rows = _sharing(stored(rows, f"judged-{name}"), columns, contract.primary_key, tables[name].columns)
         judged = stored(rows, f"judged-{name}")
@@ -54,21 +54,28 @@ def _break(rows: DataFrame, broken: Column, rule: str) -> DataFrame:
     return rows.withColumn("_broken", F.when(broken, F.array_append("_broken", F.lit(rule))).otherwise(F.col("_broken")))
 
 
-def _without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    accepted = parent.select(F.col("id").alias(column), F.lit(True).alias("_known"))
-    joined = rows.join(accepted, column, "left")
-    return _break(joined, F.col(column).isNotNull() & F.col("_known").isNull(), f"foreign_key:{column}").select(rows.columns)
+def _without_parent(rows: DataFrame, column: str, table: DataFrame, parent: DataFrame) -> DataFrame:
+    """Mark the rows whose parent is missing.
+
+    The missing ids are stored first: usually they are few, and Spark then
+    sends them to the rows instead of shuffling whole rows for each reference.
+    """
+    known = parent.select(F.col("id").alias(column))
+    missing = stored(table.select(column).dropna().distinct().join(known, column, "left_anti"), "missing-parents")
+    joined = rows.join(missing.withColumn("_missing", F.lit(True)), column, "left")
+    return _break(joined, F.col("_missing").isNotNull(), f"foreign_key:{column}").select(rows.columns)
 
 
 def _sharing(rows: DataFrame, columns: tuple[str, ...], primary_key: tuple[str, ...], order: list[str]) -> DataFrame:
     """Of the otherwise good rows with one unique value, all but the first break its rule.
 
     The first has the smallest id; rows with one id go by a hash of all they
-    hold. Only values that several rows share are joined back.
+    hold. Only values that several rows share are joined back, stored first so
+    that Spark knows how few they are.
     """
     place = F.xxhash64(*order) if columns == primary_key else F.col("id")
     good = F.size("_broken") == 0
     shared = (rows.where(good).dropna(subset=list(columns)).groupBy(*columns)
               .agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    return _break(rows.join(shared, list(columns), "left"), good & (place > F.col("_first")),
+    return _break(rows.join(stored(shared, "shared-values"), list(columns), "left"), good & (place > F.col("_first")),
                   f"unique:{','.join(columns)}").select(rows.columns)

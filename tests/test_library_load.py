@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bibliotheca.contracts import CONTRACTS
 from bibliotheca.operators.audits import constraint_audit_all
+from bibliotheca.session import stored
 from bibliotheca.plans import extract_jobs
 from bibliotheca.plans.library_load import load_library
 from bibliotheca.sources.extract import LIBRARY_TABLES, read_table
@@ -52,3 +53,18 @@ def test_library_holds_all_rows_that_fit_together(spark, tmp_path, scale):
             named = left_out.where(F.array_contains("rules", f"unique:{column}"))
             first = library[name].select(column, F.col("id").alias("first"))
             assert named.join(first, column).where("first < id").count() == named.count()
+
+
+def test_rows_are_not_shuffled_to_find_a_few_missing_parents(spark):
+    from bibliotheca.plans.library_load import _without_parent
+
+    parents = stored(spark.range(1, 50_000), "parents")
+    rows = stored(spark.range(50_000).selectExpr("id", "id as user_id", "array('not_null:x') as _broken"), "children")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        judged = _without_parent(rows, "user_id", rows, parents)
+        assert "BroadcastHashJoin" in judged._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in judged.where("size(_broken) > 1").collect()] == [(0, 0, ["not_null:x", "foreign_key:user_id"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
