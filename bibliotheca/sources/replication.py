@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from bibliotheca.contracts import TableContract
 from bibliotheca.sources.extract import LIBRARY_TABLES, read_table, upper_case_columns
-from bibliotheca.sources.readers import Reader, key_ranges
+from bibliotheca.sources.readers import KeyRange, Reader, key_ranges
 from bibliotheca.sources.snapshots import (read_contract, read_snapshot, snapshot_exists, store_contract, write_snapshot,
                                            write_snapshot_from)
 
@@ -170,6 +170,14 @@ _RANGES_AT_ONCE = 100
 RANGE_SCHEMA = "table string, range int, first_key bigint, last_key bigint, rows bigint"
 
 
+def _one_read(read: Reader, table: str, key: str, keys: KeyRange) -> DataFrame:
+    """The rows of a range, read by two tasks at most: files would otherwise give each range as many as the whole table.
+
+    Not by one, since Spark runs a union of frames with one task each as a single task.
+    """
+    return upper_case_columns(read(table, None, (key, keys.first, keys.last))).coalesce(2)
+
+
 def replicate_in_ranges(spark: SparkSession, read: Reader, target_root: str, range_rows: int = 100_000,
                         tables: Iterable[str] = LIBRARY_TABLES) -> DataFrame:
     """Copy the tables that ``read`` reaches to ``target_root/<table>``, in parallel reads of similar size.
@@ -188,7 +196,7 @@ def replicate_in_ranges(spark: SparkSession, read: Reader, target_root: str, ran
             raise DriftError(table, missing)
         ranges = key_ranges(read(table, [key], None), range_rows)
         groups = [ranges[at:at + _RANGES_AT_ONCE] for at in range(0, len(ranges), _RANGES_AT_ONCE)]
-        frames = (reduce(DataFrame.union, [upper_case_columns(read(table, None, (key, r.first, r.last))) for r in group]) for group in groups)
+        frames = (reduce(DataFrame.union, [_one_read(read, table, key, r) for r in group]) for group in groups)
         write_snapshot_from(frames if ranges else [empty], target, expected=sum(r.rows for r in ranges))
         report += [(table, i, r.first, r.last, r.rows) for i, r in enumerate(ranges, 1)]
     return spark.createDataFrame(report, RANGE_SCHEMA)

@@ -184,3 +184,11 @@ def test_warehouse_refresh_publishes_new_tables_and_keeps_views_on_drift(spark):
     with pytest.raises(rep.DriftError):
         refresh_warehouse(spark, {"users": users.withColumn("new", F.lit(1))}, f"{root}/raw", f"{root}/views")
     assert parts(spark, f"{root}/views/data_analyst/users") == published
+
+
+def test_each_range_is_read_by_few_tasks(spark):
+    rows = spark.range(1000).repartition(6)
+    read = lambda table, columns, bounds: rows.where(F.col(bounds[0]).between(*bounds[1:])) if bounds else rows
+    root = work_dir(spark, "tasks")
+    ranges = rep.replicate_in_ranges(spark, read, root, 100, ["users"]).count()
+    assert ranges <= len(read_snapshot(spark, f"{root}/users").inputFiles()) <= 2 * ranges
