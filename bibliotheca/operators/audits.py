@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bibliotheca.contracts import CONTRACTS, TableContract
+from bibliotheca.operators.dealing import dealt_by
 
 _VIOLATION = "struct<kind:string,rule:string,column:string>"
 
@@ -125,16 +126,18 @@ def unique_key_audit(tables: Mapping[str, DataFrame],
     """Values repeated in a primary key or unique column: ``table, key_columns, value, rows``.
 
     Every key of every table becomes ``(table, key_columns, value)`` rows in
-    one union, counted by a single map-side combined aggregation, so the
-    whole audit costs one shuffle however many keys there are.
+    one union, so the whole audit costs one shuffle however many keys there
+    are. They are dealt out by value before they are counted: nearly all
+    differ, so tasks that read the files would only fill their memory.
     """
-    frames, names = [], []
+    frames, names, n_values = [], [], 0
     for t, df in tables.items():
         ks = keys[t] if keys else [CONTRACTS[t].primary_key] + [(c,) for c in CONTRACTS[t].unique]
         values = [F.when(_all_present(k), F.struct(F.lit(len(names) + i).alias("key"), _key_text(k).alias("value"))) for i, k in enumerate(ks)]
         names += [(t, ",".join(k)) for k in ks]
+        n_values += len(ks) * df.count()
         frames.append(df.select(F.explode(F.array(*values)).alias("k")).where(F.col("k").isNotNull()).select("k.key", "k.value"))
-    return (_union(frames).groupBy("key", "value").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+    return (dealt_by(_union(frames), "key", "value", n_rows=n_values).groupBy("key", "value").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
             .select(*_named("key", names, "table", "key_columns"), "value", "rows"))
 
 
@@ -166,7 +169,7 @@ def _missing(refs: list[tuple[str, DataFrame, str, str, DataFrame]]) -> DataFram
     children = [child.select(F.inline(F.array(*columns))).where("id is not null") for child, columns in references.values()]
     counted = _union(children).groupBy("reference", "parent", "id").agg(F.count("*").alias("rows"))
     known = _union([parent.select(F.lit(number).alias("parent"), F.col("id").cast("bigint").alias("id")) for number, parent in parents.values()])
-    return (counted.join(known, ["parent", "id"], "left_anti")
+    return (counted.join(dealt_by(known, "parent", "id"), ["parent", "id"], "left_anti")
             .select(*_named("reference", names, "child_table", "child_column"), F.col("id").alias("missing_id"), "rows"))
 
 

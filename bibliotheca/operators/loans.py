@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from bibliotheca.operators.dealing import dealt_by
+
 
 def _date(d) -> Column:
     return d if isinstance(d, Column) else F.lit(str(d)).cast("date")
@@ -26,7 +28,7 @@ def unique_loans(loans: DataFrame) -> DataFrame:
     a filter below the aggregate reaches the Parquet scan.
     """
     first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return loans.repartition("id").select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
+    return dealt_by(loans, "id").select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
 
 
 def _late() -> Column:
