@@ -41,3 +41,7 @@ def test_account_statements(loans, penalties, dealt_out):
                                                     F.col("base_fee").alias("total_fee"))
     due = penalties.where("not paid").withColumn("issued", F.col("id") > 50)
     dealt_out(lambda: P.account_statements(due, outcomes, loans, "2027-01-10"), 1)
+
+
+def test_outstanding_fees_by_user(loans, penalties, dealt_out):
+    dealt_out(lambda: P.outstanding_fees_by_user(penalties, loans, "2026-12-31"), 1)
