@@ -45,3 +45,7 @@ def test_account_statements(loans, penalties, dealt_out):
 
 def test_outstanding_fees_by_user(loans, penalties, dealt_out):
     dealt_out(lambda: P.outstanding_fees_by_user(penalties, loans, "2026-12-31"), 1)
+
+
+def test_user_loan_summary(loans, dealt_out):
+    dealt_out(lambda: L.user_loan_summary(loans), 1)
