@@ -21,14 +21,14 @@ def _date(d) -> Column:
     return d if isinstance(d, Column) else F.lit(str(d)).cast("date")
 
 
-def unique_loans(loans: DataFrame) -> DataFrame:
+def unique_loans(loans: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One row per loan id (repeated extract rows are exact copies).
 
     Filter loans before this, not after: copies pass or fail together, and only
     a filter below the aggregate reaches the Parquet scan.
     """
     first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return dealt_by(loans, "id").select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
+    return dealt_by(loans, "id", n_rows=n_rows).select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
 
 
 def _late() -> Column:
@@ -70,10 +70,11 @@ def librarian_workload(loans: DataFrame, librarians: DataFrame) -> DataFrame:
 def top_books_by_loans(loans: DataFrame, copies: DataFrame, editions: DataFrame, books: DataFrame,
                        k: int = 20) -> DataFrame:
     """Most borrowed books; loans are counted per copy before any join."""
-    per_copy = unique_loans(loans).groupBy("copy_id").agg(F.count("*").alias("n"))
+    n_loans = loans.count()
+    per_copy = unique_loans(loans, n_loans).groupBy("copy_id").agg(F.count("*").alias("n"))
     per_book = (per_copy
-                .join(copies.select(F.col("id").alias("copy_id"), "edition_id"), "copy_id")
-                .join(editions.select(F.col("id").alias("edition_id"), "book_id"), "edition_id")
+                .join(dealt_by(copies.select(F.col("id").alias("copy_id"), "edition_id"), "copy_id", n_rows=n_loans), "copy_id")
+                .join(dealt_by(editions.select(F.col("id").alias("edition_id"), "book_id"), "edition_id", n_rows=n_loans), "edition_id")
                 .groupBy("book_id").agg(F.sum("n").alias("loans"))
                 .join(books.select(F.col("id").alias("book_id"), "title"), "book_id"))
     order = [F.desc("loans"), F.asc("book_id")]

@@ -49,3 +49,10 @@ def test_outstanding_fees_by_user(loans, penalties, dealt_out):
 
 def test_user_loan_summary(loans, dealt_out):
     dealt_out(lambda: L.user_loan_summary(loans), 1)
+
+
+def test_top_books_by_loans(spark, loans, dealt_out):
+    copies = spark.range(35).selectExpr("id", "id % 20 as edition_id")
+    editions = spark.range(18).selectExpr("id", "id % 9 as book_id")
+    books = spark.range(8).selectExpr("id", "concat('Book ', id) as title")
+    dealt_out(lambda: L.top_books_by_loans(loans, copies, editions, books, 5), 3)
