@@ -230,8 +230,10 @@ def copy_utilization(loans: DataFrame, copies: DataFrame, period_start, period_e
     """
     ps, pe = _date(period_start), _date(period_end)
     length = F.datediff(pe, ps) + 1
-    l = unique_loans(loans.where((F.col("returned_at").isNull() | (F.col("returned_at") >= F.col("loan_date")))
-                                 & (F.col("loan_date") <= pe) & (F.col("returned_at").isNull() | (F.col("returned_at") >= ps))))
+    within = loans.where((F.col("returned_at").isNull() | (F.col("returned_at") >= F.col("loan_date")))
+                         & (F.col("loan_date") <= pe) & (F.col("returned_at").isNull() | (F.col("returned_at") >= ps)))
+    n_loans = within.count()
+    l = unique_loans(within, n_loans)
     counts = (l.where(F.col("loan_date").between(ps, pe))
               .groupBy("copy_id").agg(F.count("*").alias("loans")))
     # Occupied days as offsets from the period start, inclusive, clipped to the period.
@@ -246,7 +248,7 @@ def copy_utilization(loans: DataFrame, copies: DataFrame, period_start, period_e
                       F.greatest("s", F.col("blk") * BLOCK_DAYS).alias("s"),
                       F.least("e", F.col("blk") * BLOCK_DAYS + BLOCK_DAYS - 1).alias("e")))
     w = Window.partitionBy("copy_id", "blk").orderBy("s", "e")
-    islands = (pieces
+    islands = (dealt_by(pieces, "copy_id", "blk", n_rows=n_loans)
                .withColumn("_reach", F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)))
                .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("s") > F.col("_reach")), 1).otherwise(0))
                .withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))

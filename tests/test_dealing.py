@@ -56,3 +56,8 @@ def test_top_books_by_loans(spark, loans, dealt_out):
     editions = spark.range(18).selectExpr("id", "id % 9 as book_id")
     books = spark.range(8).selectExpr("id", "concat('Book ', id) as title")
     dealt_out(lambda: L.top_books_by_loans(loans, copies, editions, books, 5), 3)
+
+
+def test_copy_utilization(spark, loans, dealt_out):
+    # the loans are counted and, apart from that, cut into blocks of days
+    dealt_out(lambda: L.copy_utilization(loans, spark.range(45), "2026-02-01", "2026-06-30"), 3)
