@@ -61,3 +61,7 @@ def test_top_books_by_loans(spark, loans, dealt_out):
 def test_copy_utilization(spark, loans, dealt_out):
     # the loans are counted and, apart from that, cut into blocks of days
     dealt_out(lambda: L.copy_utilization(loans, spark.range(45), "2026-02-01", "2026-06-30"), 3)
+
+
+def test_unique_key_audit(loans, dealt_out):
+    dealt_out(lambda: audits.unique_key_audit({"loans": loans}), 1)
