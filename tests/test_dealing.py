@@ -65,3 +65,7 @@ def test_copy_utilization(spark, loans, dealt_out):
 
 def test_unique_key_audit(loans, dealt_out):
     dealt_out(lambda: audits.unique_key_audit({"loans": loans}), 1)
+
+
+def test_missing_parents(spark, loans, dealt_out):
+    dealt_out(lambda: audits.missing_parents("loans", loans, "copy_id", spark.range(35)), 1)
