@@ -46,3 +46,9 @@ def test_copies_of_a_text_count_once(make_docs):
     rows = [(i, f"alpha beta {chr(97 + i)}{chr(97 + i)}", "en") for i in range(5)]
     once, often = (fit_languages(make_docs(r)) for r in (rows, rows + rows[:1] * 300))
     assert (once.words, once.runs) == (often.words, often.runs) and (once.scores == often.scores).all()
+
+
+def test_other_columns_stay_exact(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "one two three", "en"), (None, "un deux trois", "fr")], "n long, text string, lang string").coalesce(1)
+    found = identify_language(docs, fit_languages(docs)).collect()
+    assert {(r.n, r.lang_pred) for r in found} == {(2**53 + 1, "en"), (None, "fr")}
