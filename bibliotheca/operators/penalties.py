@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from bibliotheca.functions.text import fold_case, strip_ws
 from bibliotheca.functions.fees import STORED_FEE_MAX, fee_overflows, penalty_fee
+from bibliotheca.operators.dealing import summed_by
 from bibliotheca.operators.identity import assign_identity, max_id
 from bibliotheca.operators.loans import unique_loans
 
@@ -106,11 +107,9 @@ def penalty_total_recheck(penalties: DataFrame) -> DataFrame:
 
 def outstanding_fees_by_user(penalties: DataFrame, loans: DataFrame, as_of) -> DataFrame:
     owners = unique_loans(loans).select(F.col("id").alias("loan_id"), "user_id")
-    unpaid = penalties.where(~F.col("paid")).select("loan_id", _fee(as_of).alias("fee"))
-    return (unpaid.join(owners, "loan_id", "left")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("unpaid_penalties"),
-                 F.sum("fee").cast("decimal(28,2)").alias("amount_due")))
+    unpaid = penalties.where(~F.col("paid")).select("id", "loan_id", _fee(as_of).alias("fee"))
+    return summed_by(unpaid.join(owners, "loan_id", "left"), "user_id", "id", penalties.count(),
+                     unpaid_penalties=F.count("*"), amount_due=F.sum("fee").cast("decimal(28,2)"))
 
 
 def penalty_aging(penalties: DataFrame, as_of) -> DataFrame:
@@ -137,16 +136,15 @@ def fee_overflow_report(penalties: DataFrame, as_of) -> DataFrame:
 
 def overdue_replacement_exposure(loans: DataFrame, copies: DataFrame, editions: DataFrame, as_of) -> DataFrame:
     a = _date(as_of)
-    overdue = (unique_loans(loans.where(F.col("returned_at").isNull() & (F.col("due_date") < a)))
-               .select("user_id", "copy_id"))
+    late = loans.where(F.col("returned_at").isNull() & (F.col("due_date") < a))
+    n_late = late.count()
+    overdue = unique_loans(late, n_late).select("id", "user_id", "copy_id")
     cost = (copies.select(F.col("id").alias("copy_id"), "edition_id")
             .join(editions.select(F.col("id").alias("edition_id"), "replacement_cost"), "edition_id")
             .select("copy_id", "replacement_cost"))
-    return (overdue.join(cost, "copy_id", "left")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("overdue_loans"),
-                 F.count("replacement_cost").alias("priced_loans"),
-                 F.coalesce(F.sum("replacement_cost"), F.lit(0)).cast("decimal(28,2)").alias("replacement_total")))
+    return summed_by(overdue.join(cost, "copy_id", "left"), "user_id", "id", n_late,
+                     overdue_loans=F.count("*"), priced_loans=F.count("replacement_cost"),
+                     replacement_total=F.coalesce(F.sum("replacement_cost"), F.lit(0)).cast("decimal(28,2)"))
 
 
 def unpenalized_late_returns(loans: DataFrame, penalties: DataFrame, cutoff) -> DataFrame:
@@ -196,9 +194,9 @@ def account_statements(open_penalties: DataFrame, outcomes: DataFrame, loans: Da
     owners = unique_loans(loans).select(F.col("id").alias("loan_id"), "user_id")
     settled = F.col("_paid").isNotNull()
     total = lambda fee: F.coalesce(F.sum(fee), F.lit(0)).cast("decimal(28,2)")
-    return (open_penalties.select("id", "loan_id", "issued", _fee(as_of).alias("_fee"))
-            .join(paid, "id", "left").join(owners, "loan_id", "left")
-            .groupBy("user_id")
-            .agg(F.count_if(~F.col("issued")).alias("unpaid_before"), F.count_if("issued").alias("issued"),
-                 F.count_if(settled).alias("settled"), F.count_if(~settled).alias("unpaid_after"),
-                 total("_paid").alias("amount_settled"), total(F.when(~settled, F.col("_fee"))).alias("amount_due")))
+    priced = (open_penalties.select("id", "loan_id", "issued", _fee(as_of).alias("_fee"))
+              .join(paid, "id", "left").join(owners, "loan_id", "left"))
+    return summed_by(priced, "user_id", "id", open_penalties.count(),
+                     unpaid_before=F.count_if(~F.col("issued")), issued=F.count_if("issued"),
+                     settled=F.count_if(settled), unpaid_after=F.count_if(~settled),
+                     amount_settled=total("_paid"), amount_due=total(F.when(~settled, F.col("_fee"))))

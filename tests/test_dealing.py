@@ -40,11 +40,18 @@ def test_account_statements(loans, penalties, dealt_out):
     outcomes = penalties.where("id % 4 = 1").select(F.col("id").alias("penalty_id"), F.lit("paid").alias("outcome"),
                                                     F.col("base_fee").alias("total_fee"))
     due = penalties.where("not paid").withColumn("issued", F.col("id") > 50)
-    dealt_out(lambda: P.account_statements(due, outcomes, loans, "2027-01-10"), 1)
+    dealt_out(lambda: P.account_statements(due, outcomes, loans, "2027-01-10"), 3)
 
 
 def test_outstanding_fees_by_user(loans, penalties, dealt_out):
-    dealt_out(lambda: P.outstanding_fees_by_user(penalties, loans, "2026-12-31"), 1)
+    # loans by id, then penalties, then what each user owes
+    dealt_out(lambda: P.outstanding_fees_by_user(penalties, loans, "2026-12-31"), 3)
+
+
+def test_overdue_replacement_exposure(spark, loans, dealt_out):
+    copies = spark.range(35).selectExpr("id", "id % 20 as edition_id")
+    editions = spark.range(18).selectExpr("id", "cast(id + 10 as decimal(8,2)) as replacement_cost")
+    dealt_out(lambda: P.overdue_replacement_exposure(loans, copies, editions, "2026-12-31"), 3)
 
 
 def test_user_loan_summary(loans, dealt_out):
@@ -69,3 +76,16 @@ def test_unique_key_audit(loans, dealt_out):
 
 def test_missing_parents(spark, loans, dealt_out):
     dealt_out(lambda: audits.missing_parents("loans", loans, "copy_id", spark.range(35)), 1)
+
+
+def test_large_group_is_summed_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    # made up for the test: nine of ten rows belong to one user, some to none
+    rows = spark.range(2000).selectExpr("id", "if(id % 10 > 0, 17, nullif(id % 70, 0)) as user_id",
+                                        "cast(if(id % 3 = 0, null, id) as decimal(8,2)) as fee")
+    sums = {"n": F.count("*"), "total": F.sum("fee").cast("decimal(28,2)")}
+    got = dealing.summed_by(rows, "user_id", "id", 2000, **sums)
+    plain = rows.groupBy("user_id").agg(*[c.alias(k) for k, c in sums.items()])
+    assert got.dtypes == plain.dtypes and sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+    tasks = dealing.dealt_in_slices(rows.where("user_id = 17"), "id", 2000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 20 and max(t["count"] for t in tasks) < 200
