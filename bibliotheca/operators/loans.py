@@ -5,16 +5,16 @@ the id), so every report first keeps one row per id. Loans are dealt out by
 ``id`` before that: nearly all ids differ, so tasks that read the files would
 only fill their memory with rows that have no repeat there.
 
-Per-user and per-copy reports aggregate with partial (map-side) aggregation,
-so a heavy borrower such as an institutional account is reduced inside each
-task before the shuffle instead of landing whole on one reducer.
+Per-user and per-copy reports reduce rows inside each task before the shuffle,
+so a heavy borrower such as an institutional account never lands whole on one
+reducer. Users grow with the loans, so reports per user are dealt out as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from bibliotheca.operators.dealing import dealt_by
+from bibliotheca.operators.dealing import dealt_by, dealt_in_slices
 
 
 def _date(d) -> Column:
@@ -27,8 +27,12 @@ def unique_loans(loans: DataFrame, n_rows: int | None = None) -> DataFrame:
     Filter loans before this, not after: copies pass or fail together, and only
     a filter below the aggregate reaches the Parquet scan.
     """
-    first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return dealt_by(loans, "id", n_rows=n_rows).select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
+    return _first_copies(dealt_by(loans, "id", n_rows=n_rows), "id")
+
+
+def _first_copies(dealt: DataFrame, *keys: str) -> DataFrame:
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+    return dealt.select("*", first.alias("_copy")).where("_copy = 1").drop("_copy")
 
 
 def _late() -> Column:
@@ -36,13 +40,18 @@ def _late() -> Column:
 
 
 def user_loan_summary(loans: DataFrame) -> DataFrame:
-    return (unique_loans(loans).groupBy("user_id")
-            .agg(F.count("*").alias("loans"),
-                 F.count("returned_at").alias("returned"),
-                 F.count_if(_late()).alias("late_returns"),
-                 F.count_if(F.col("returned_at").isNull()).alias("open_loans"),
-                 F.min("loan_date").alias("first_loan"),
-                 F.max("loan_date").alias("last_loan")))
+    n_loans = loans.count()
+    parts = (_first_copies(dealt_in_slices(loans, "id", n_loans), "id", "_slice").groupBy("_slice", "user_id")
+             .agg(F.count("*").alias("loans"),
+                  F.count("returned_at").alias("returned"),
+                  F.count_if(_late()).alias("late_returns"),
+                  F.count_if(F.col("returned_at").isNull()).alias("open_loans"),
+                  F.min("loan_date").alias("first_loan"),
+                  F.max("loan_date").alias("last_loan")))
+    return (dealt_by(parts, "user_id", n_rows=n_loans).groupBy("user_id")
+            .agg(*[F.sum(c).alias(c) for c in ("loans", "returned", "late_returns", "open_loans")],
+                 F.min("first_loan").alias("first_loan"),
+                 F.max("last_loan").alias("last_loan")))
 
 
 def monthly_loan_activity(loans: DataFrame) -> DataFrame:

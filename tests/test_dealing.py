@@ -55,7 +55,8 @@ def test_overdue_replacement_exposure(spark, loans, dealt_out):
 
 
 def test_user_loan_summary(loans, dealt_out):
-    dealt_out(lambda: L.user_loan_summary(loans), 1)
+    # loans by id, then what each task counted by user
+    dealt_out(lambda: L.user_loan_summary(loans), 2)
 
 
 def test_top_books_by_loans(spark, loans, dealt_out):
